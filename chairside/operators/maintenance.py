@@ -159,7 +159,7 @@ def add_services(log: DataFrame, salons: DataFrame) -> DataFrame:
         "seq", F.col("actor_salon").alias("salon_id"), field("name").alias("name"),
         F.when(non_empty(cat), cat).otherwise(F.lit("Hair")).alias("category"),
         price.alias("price"), minutes.alias("duration_min"),
-        ~F.coalesce(F.lower(F.trim(field("is_active"))) == "false", F.lit(False)).alias("is_active"),
+        (~F.coalesce(F.lower(F.trim(field("is_active"))) == "false", F.lit(False))).alias("is_active"),
         field("description").alias("description"), "requested_at", "actor_id",
     )
 

@@ -420,3 +420,55 @@ def plan_catalog(plans: DataFrame, salons: DataFrame | None = None) -> DataFrame
         p = p.join(subs, "name", "left").withColumn("salons", F.coalesce("salons", F.lit(0)))
     w = Window.orderBy(F.col("price").asc_nulls_last(), F.col("id").asc())
     return p.withColumn("rank", F.row_number().over(w))
+
+
+def admin_salon_overview(salons, users, bookings, reviews, status: str | None = None) -> DataFrame:
+    """Salons newest first with owner name and email, all-time booking count and mean rating."""
+    from chairside.functions.ranking import dimension_rank
+
+    s = salons if status is None else salons.filter(F.col("status") == F.lit(status))
+    owners = users.select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name"), F.col("email").alias("owner_email"))
+    nb = bookings.groupBy("salon_id").agg(F.count(F.lit(1)).alias("_n"))
+    rv = reviews.groupBy("salon_id").agg(F.avg("rating").alias("avg_rating"))
+    j = (
+        s.select(F.col("id").alias("salon_id"), "owner_id", "created_at")
+        .join(owners, "owner_id", "left")
+        .join(nb, "salon_id", "left")
+        .join(rv, "salon_id", "left")
+        .withColumn("total_bookings", F.coalesce("_n", F.lit(0)).cast("long"))
+    )
+    return dimension_rank(j, [F.col("created_at").desc_nulls_last(), F.col("salon_id").asc()]).select(
+        "salon_id", "owner_name", "owner_email", "total_bookings", "avg_rating", "rank"
+    )
+
+
+ADMIN_SALON_OVERVIEW_SQL = """
+WITH nb AS (SELECT salon_id, COUNT(*) AS n FROM bookings GROUP BY salon_id),
+rv AS (SELECT salon_id, AVG(rating) AS a FROM reviews GROUP BY salon_id)
+SELECT s.id AS salon_id, u.name AS owner_name, u.email AS owner_email, CAST(COALESCE(nb.n, 0) AS BIGINT) AS total_bookings,
+       rv.a AS avg_rating, CAST(ROW_NUMBER() OVER (ORDER BY s.created_at DESC NULLS LAST, s.id) AS INTEGER) AS rank
+FROM salons s LEFT JOIN users u ON u.id = s.owner_id LEFT JOIN nb ON nb.salon_id = s.id LEFT JOIN rv ON rv.salon_id = s.id
+"""
+
+
+def admin_shortlists(salons: DataFrame, bookings: DataFrame, newest: int = 5, top: int = 6) -> DataFrame:
+    """The newest pending salons and the highest-revenue approved salons, ranked within each list."""
+    from chairside.operators.analytics import approved_salon_revenue
+
+    pending = salons.filter(F.col("status") == "pending").select(F.col("id").alias("salon_id"), "created_at")
+    wp = Window.orderBy(F.col("created_at").desc_nulls_last(), F.col("salon_id").asc())
+    p = pending.select(F.lit("pending").alias("list"), F.row_number().over(wp).alias("rank"), "salon_id").filter(F.col("rank") <= newest)
+    rev = approved_salon_revenue(salons, bookings)
+    wr = Window.orderBy(F.col("revenue").desc(), F.col("salon_id").asc())
+    r = rev.select(F.lit("top_revenue").alias("list"), F.row_number().over(wr).alias("rank"), "salon_id").filter(F.col("rank") <= top)
+    return p.unionByName(r)
+
+
+ADMIN_SHORTLISTS_SQL = """
+(SELECT 'pending' AS list, CAST(ROW_NUMBER() OVER (ORDER BY created_at DESC NULLS LAST, id) AS INTEGER) AS rank, id AS salon_id
+ FROM salons WHERE status = 'pending' QUALIFY rank <= 5)
+UNION ALL
+(WITH rev AS (SELECT salon_id, SUM(total_price_snapshot) AS r FROM bookings WHERE status <> 'cancelled' GROUP BY salon_id)
+ SELECT 'top_revenue', CAST(ROW_NUMBER() OVER (ORDER BY COALESCE(rev.r, 0) DESC, s.id) AS INTEGER) AS rank, s.id
+ FROM salons s LEFT JOIN rev ON rev.salon_id = s.id WHERE s.status = 'approved' QUALIFY rank <= 6)
+"""

@@ -136,6 +136,6 @@ def kept_in_stream(log: DataFrame, lateness_minutes: int = 60, block: int = 1 <<
     blocks = blocks.withColumn("_carry", F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)))
     w = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     j = d.join(F.broadcast(blocks.select("_blk", "_carry")), "_blk")
-    before = F.greatest(F.max("requested_at").over(w), F.col("_carry"))
-    late = before.isNotNull() & (F.col("requested_at") < before - F.expr(f"INTERVAL {lateness_minutes} MINUTES"))
-    return j.filter(~late).drop("_blk", "_carry")
+    j = j.withColumn("_before", F.greatest(F.max("requested_at").over(w), F.col("_carry")))
+    late = F.col("_before").isNotNull() & (F.col("requested_at") < F.col("_before") - F.expr(f"INTERVAL {lateness_minutes} MINUTES"))
+    return j.filter(~late).drop("_blk", "_carry", "_before")

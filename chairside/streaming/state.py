@@ -1,0 +1,41 @@
+"""Micro-batch state kept as versioned Parquet tables.
+
+A ``foreachBatch`` job reads the state written by the previous batch id and
+writes its own version and its output under its batch id, overwriting. A
+replayed batch (after a failure, or a restart from the checkpoint) reads the
+same previous version and so writes the same output.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def version_path(root: str, name: str, batch_id: int) -> str:
+    return os.path.join(root, name, f"v={batch_id}")
+
+
+def read_version(spark: SparkSession, root: str, name: str, batch_id: int, schema) -> DataFrame:
+    """State ``name`` as left by ``batch_id``; empty before the first batch."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, name, batch_id))
+
+
+def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, name, batch_id))
+
+
+def last_version(root: str, name: str) -> int:
+    """Highest batch id with a completed version of ``name``, or -1."""
+    folder = os.path.join(root, name).removeprefix("file:")
+    if not os.path.isdir(folder):
+        return -1
+    done = [
+        int(d.split("=", 1)[1])
+        for d in os.listdir(folder)
+        if d.startswith("v=") and os.path.exists(os.path.join(folder, d, "_SUCCESS"))
+    ]
+    return max(done, default=-1)
