@@ -517,3 +517,7 @@ def reload_tables(spark, path):
         "staff_leaves": M.delete_leaves(log, t.staff_leaves, t.staff, t.salons),
     }
     return X.reload_tables(spark, nxt, scratch(spark, "tables"))
+
+
+def request_quota(spark, path):
+    return Q.request_quota(_t(spark, path).api_requests)
