@@ -277,12 +277,25 @@ def admit_bookings_full(requests, salons, services, staff, staff_leaves, booking
         checks = checks.checkpoint()
     cutoffs: dict[str, int] = {}
     contested = _contested_codes(checks)
-    while True:
+    if contested:
+        # A group's fold depends only on the cut-offs of the codes it holds, so groups (and unstaffed
+        # requests) without a contested code are decided once; only the others are refolded.
+        touch = checks.filter(F.col("has_code") & F.col("code").isin(*contested) & F.col("early_reason").isNull())
+        keys = touch.filter(F.col("resolved_staff").isNotNull()).select("resolved_staff", "booking_date").distinct()
+        loose = touch.filter(F.col("resolved_staff").isNull()).select("seq")
+        in_groups = checks.join(keys, ["resolved_staff", "booking_date"], "left_semi")
+        hot = in_groups.unionByName(checks.join(loose, "seq", "left_semi"))
+        rest = checks.join(hot.select("seq"), "seq", "left_anti")
+        if checkpoint:
+            hot = hot.checkpoint()
+        while True:
+            hit = _first_overshoot(hot, _fold(hot, cutoffs), contested)
+            if hit is None:
+                break
+            cutoffs[hit[0]] = hit[1]
+        decided = _fold(rest, {}).unionByName(_fold(hot, cutoffs))
+    else:
         decided = _fold(checks, cutoffs)
-        hit = _first_overshoot(checks, decided, contested) if contested else None
-        if hit is None:
-            break
-        cutoffs[hit[0]] = hit[1]
     d = checks.join(decided, "seq", "left")
     accepted_coded = d.filter(F.col("ok") & F.col("has_code")).groupBy("code").agg(
         F.count(F.lit(1)).alias("_used"), F.max("seq").alias("_last")
