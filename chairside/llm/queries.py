@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm import decontamination, line_cleaning, line_dedup, mixing
+from chairside.llm import decontamination, language_model, line_cleaning, line_dedup, mixing, quality_model, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix with sources weighted 1, 2, 3 in turn, at most three epochs."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document's text is, learnt from two thirds of the quality labels; the rest is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(fold(F.col("doc_id"), 3) != 1)
+    model = quality_model.train_quality(docs.withColumnRenamed("doc_id", "id"), labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
+    scored = quality_model.score_quality(docs, model)
+    return scored.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is by its nearest labelled examples, with them; a quarter of the labels is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(fold(F.col("doc_id"), 4) != 2)
+    model = toxicity.train_toxicity(docs.withColumnRenamed("doc_id", "id"), labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select(
+        "doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under a model learnt from nine tenths of all documents, and under word counts alone."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model, counts = language_model.train(docs.where(fold(F.col("doc_id"), 10) != 0))
+    scored = language_model.score_texts(docs, model, counts)
+    return scored.select("doc_id", (fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
