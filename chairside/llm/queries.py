@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm import decontamination, language_model, line_cleaning, line_dedup, mixing, quality_model, toxicity
+from chairside.llm import decontamination, language_model, line_cleaning, line_dedup, mixing, near_duplicates, quality_model, secrets, toxicity, warc
+from chairside.llm.storage import new_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +74,28 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     model, counts = language_model.train(docs.where(fold(F.col("doc_id"), 10) != 0))
     scored = language_model.score_texts(docs, model, counts)
     return scored.select("doc_id", (fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document under links between texts that share three quarters of their five-word shingles."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, equal ones once, and return what reading the archives gives for each page."""
+    path = new_folder(spark, "warc")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    records = warc.read_archives(spark, path)
+    page = lambda column: F.regexp_extract(column, r"^<urn:x-page:(.*)>$", 1).try_cast("long")
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.coalesce(F.sha1("payload"), F.substring_index("digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Possible credentials in all documents, each with its probability of being real."""
+    return secrets.scan_secrets(_table(spark, folder, "documents"))
