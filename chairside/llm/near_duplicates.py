@@ -62,14 +62,30 @@ def _set_keys(grams: np.ndarray, of: np.ndarray) -> np.ndarray:
 def _lone_shingles(parts: DataFrame) -> DataFrame:
     """(set_key, lone): how many of each set's (shingle, set_key) rows no other set has; 0 as set_key marks a shared shingle."""
 
+    buckets = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts by set, packed into one row for each bucket of sets."""
         held = [(np.asarray(b.column(0)), np.asarray(b.column(1))) for b in batches]
         if held:
             shingle, owner = _alone(np.concatenate([a for a, _ in held]), np.concatenate([b for _, b in held]))
             keys, lone = np.unique(owner[owner != 0], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"set_key": keys, "lone": lone})
+            bucket = (keys >> 1) % buckets
+            order = np.argsort(bucket)
+            found, first = np.unique(bucket[order], return_index=True)
+            packed = [np.column_stack([keys[x], lone[x]]).tobytes() for x in np.split(order, first[1:])] if len(found) else []
+            yield pa.RecordBatch.from_pydict({"bucket": found, "counts": pa.array(packed, pa.binary())})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 2) for b in batches for x in b.column(1)]
+        if held:
+            rows = np.concatenate(held)
+            rows = rows[np.argsort(rows[:, 0])]
+            keys, first = np.unique(rows[:, 0], return_index=True)
+            yield pa.RecordBatch.from_pydict({"set_key": keys, "lone": np.add.reduceat(rows[:, 1], first)})
 
-    return parts.repartition("shingle").mapInArrow(count, "set_key long, lone long").groupBy("set_key").agg(F.sum("lone").alias("lone"))
+    counted = parts.repartition("shingle").mapInArrow(count, "bucket long, counts binary")
+    return counted.repartition("bucket").mapInArrow(add_up, "set_key long, lone long")
 
 
 def _alone(shingle: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
