@@ -10,7 +10,7 @@ leave the automaton at its root, so their counts are joined in afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,7 +44,7 @@ def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys[first], np.add.reduceat(n, first) if len(first) else n
 
 
-def _counted(docs: DataFrame, keys_of, most: int = 4_000_000) -> DataFrame:
+def _counted(docs: DataFrame, keys_of: Callable[[Texts], np.ndarray], most: int = 4_000_000) -> DataFrame:
     """Counts of the 64-bit keys that ``keys_of`` finds in texts; a task adds them up until it holds ``most``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +77,9 @@ def _most_frequent(counts: DataFrame, most: int, least: int = 1) -> pd.DataFrame
 class Automaton:
     """Listed words (sorted keys; word 0 is any other) and the states of frequent n-grams.
 
-    State 0 is the root. ``arcs[state << WORD_BITS | word]`` is the next state and
-    a log10 probability; ``fail`` and ``backoff`` lead to shorter contexts.
+    State 0 is the root, ``start`` the state after a word alone. ``arc`` holds
+    ``state << WORD_BITS | word`` with the next state in ``follow`` and a log10
+    probability in ``chance``; ``fail`` and ``backoff`` lead to shorter contexts.
     """
 
     keys: np.ndarray
@@ -87,9 +88,11 @@ class Automaton:
     n_words: int
     singles: int
     start: np.ndarray
-    arcs: dict[int, tuple[int, float]]
-    fail: list[int]
-    backoff: list[float]
+    fail: np.ndarray
+    backoff: np.ndarray
+    arc: np.ndarray
+    follow: np.ndarray
+    chance: np.ndarray
 
     @property
     def discount(self) -> float:
@@ -97,31 +100,42 @@ class Automaton:
         return min(max(self.singles / max(self.n_words, 1), 0.01), 0.99)
 
     def words(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at + 1, 0)
+        return _place(self.keys, keys)
 
     def root(self) -> np.ndarray:
         """log10 probabilities of the listed words alone; 0 for the others, which are added later."""
         return np.concatenate([[0.0], np.log10(np.maximum(self.counts - self.discount, 1e-9) / max(self.n_tokens, 1))])
 
-    def traverse(self, words: list[int], alone: list[float]) -> float:
-        """The log-probability of one text, without its unlisted words' own."""
-        total, state, arcs, fail, backoff, start = 0.0, 0, self.arcs, self.fail, self.backoff, self.start
-        for word, single in zip(words, alone, strict=True):
-            while state:
-                arc = arcs.get(state << WORD_BITS | word)
-                if arc:
-                    state = arc[0]
-                    total += arc[1]
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                state = start[word]
-                total += single
-        return total
+    def reader(self) -> Callable[[list[int], list[float]], float]:
+        """The log-probability of a text, given its words and what each has alone; unlisted words' own share is left out."""
+        arcs = dict(zip(self.arc.tolist(), zip(self.follow.tolist(), self.chance.tolist(), strict=True), strict=True))
+        fail, backoff, start = self.fail.tolist(), self.backoff.tolist(), self.start.tolist()
+
+        def read(words: list[int], alone: list[float]) -> float:
+            total, state = 0.0, 0
+            for word, single in zip(words, alone, strict=True):
+                while state:
+                    arc = arcs.get(state << WORD_BITS | word)
+                    if arc:
+                        state = arc[0]
+                        total += arc[1]
+                        break
+                    total += backoff[state]
+                    state = fail[state]
+                else:
+                    state = start[word]
+                    total += single
+            return total
+
+        return read
+
+
+def _place(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Positions from 1 on in sorted keys, 0 for those not there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at + 1, 0)
 
 
 def build_automaton(model: Automaton, pairs: pd.DataFrame, triples: pd.DataFrame) -> Automaton:
@@ -131,39 +145,41 @@ def build_automaton(model: Automaton, pairs: pd.DataFrame, triples: pd.DataFrame
     the rest over the words without an arc, so each state's probabilities sum to one.
     """
     mask, off = (1 << WORD_BITS) - 1, 0.75
-    alone = 10 ** model.root()
-    count = np.concatenate([[0], model.counts])
-    second = dict(zip(pairs["key"].tolist(), pairs["n"].tolist(), strict=True))
-    third = {k: n for k, n in zip(triples["key"].tolist(), triples["n"].tolist(), strict=True) if k >> WORD_BITS in second}
-    contexts = sorted({k >> WORD_BITS for k in second}) + sorted({k >> WORD_BITS for k in third})
-    single = len({k >> WORD_BITS for k in second})
-    state = {context: k + 1 for k, context in enumerate(contexts)}
-    words, deep = {c: s for c, s in state.items() if s <= single}, {c: s for c, s in state.items() if s > single}
-    fail, given, lower = [0] * (len(contexts) + 1), np.zeros(len(contexts) + 1), np.zeros(len(contexts) + 1)
-    for context, s in deep.items():
-        fail[s] = words.get(context & mask, 0)
-    chance: dict[int, float] = {}
-    for pair, n in second.items():
-        s, word = words[pair >> WORD_BITS], pair & mask
-        chance[pair] = (n - off) / count[pair >> WORD_BITS]
-        given[s] += chance[pair]
-        lower[s] += alone[word]
-    weight = np.maximum(1 - given, 1e-9) / np.maximum(1 - lower, 1e-9)
-    for pair, p in chance.items():
-        model.arcs[words[pair >> WORD_BITS] << WORD_BITS | (pair & mask)] = (deep.get(pair) or words.get(pair & mask, 0), float(np.log10(p)))
-    longer = []
-    for triple, n in third.items():
-        context, word = triple >> WORD_BITS, triple & mask
-        s, p = deep[context], (n - off) / second[context]
-        tail = triple & ((1 << 2 * WORD_BITS) - 1)
-        given[s] += p
-        lower[s] += chance[tail] if tail in chance else weight[fail[s]] * alone[word] if fail[s] else alone[word]
-        longer.append((s << WORD_BITS | word, deep.get(tail) or words.get(word, 0), p))
-    weight = np.maximum(1 - given, 1e-9) / np.maximum(1 - lower, 1e-9)
-    for arc, follow, p in longer:
-        model.arcs[arc] = (follow, float(np.log10(p)))
-    model.fail, model.backoff = fail, np.log10(weight).tolist()
-    model.start = np.array([0, *(words.get(k + 1, 0) for k in range(len(model.keys)))])
+    alone, count = 10 ** model.root(), np.concatenate([[0], model.counts])
+    pairs, triples = pairs.sort_values("key"), triples.sort_values("key")
+    pair, n_pair = pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
+    triple, n_triple = triples["key"].to_numpy(np.int64), triples["n"].to_numpy(np.int64)
+    known = _place(pair, triple >> WORD_BITS) > 0
+    triple, n_triple = triple[known], n_triple[known]
+    single, double = np.unique(pair >> WORD_BITS), np.unique(triple >> WORD_BITS)
+    n_states = 1 + len(single) + len(double)
+    model.start = _place(single, np.arange(len(model.keys) + 1))
+
+    def after(last_two: np.ndarray) -> np.ndarray:
+        """The state of the last two words, or of the last."""
+        deep = _place(double, last_two)
+        return np.where(deep > 0, deep + len(single), model.start[last_two & mask])
+
+    def weights(state: np.ndarray, given: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        rest = [np.maximum(1 - np.bincount(state, x, n_states), 1e-9) for x in (given, lower)]
+        return rest[0] / rest[1]
+
+    one = model.start[pair >> WORD_BITS]
+    p_pair = (n_pair - off) / count[pair >> WORD_BITS]
+    weight = weights(one, p_pair, alone[pair & mask])
+    two = _place(double, triple >> WORD_BITS) + len(single)
+    p_triple = (n_triple - off) / n_pair[_place(pair, triple >> WORD_BITS) - 1]
+    tail = triple & ((1 << 2 * WORD_BITS) - 1)
+    held, state = _place(pair, tail), model.start[tail >> WORD_BITS]
+    backed_off = np.where(state > 0, weight[state], 1.0) * alone[triple & mask]
+    shorter = np.where(held > 0, np.append(p_pair, 0.0)[held - 1], backed_off)
+    weight[1 + len(single) :] = weights(two, p_triple, shorter)[1 + len(single) :]
+    weight[0] = 1.0
+    model.fail = np.concatenate([np.zeros(1 + len(single), np.int64), model.start[double & mask]])
+    model.backoff = np.log10(weight)
+    model.arc = np.concatenate([one << WORD_BITS | (pair & mask), two << WORD_BITS | (triple & mask)])
+    model.follow = np.concatenate([after(pair), after(tail)])
+    model.chance = np.log10(np.concatenate([p_pair, p_triple]))
     return model
 
 
@@ -180,7 +196,7 @@ def train(docs: DataFrame, max_listed: int = 1_000_000, pair_words: int = 4096,
     listed = _most_frequent(counts, min(max_listed, (1 << WORD_BITS) - 2))
     keys, n = listed["key"].to_numpy(np.int64).view(np.uint64), listed["n"].to_numpy(np.int64)
     order = np.argsort(keys)
-    model = Automaton(keys[order], n[order], n_tokens, n_words, singles, np.zeros(len(keys) + 1, np.int64), {}, [0], [0.0])
+    model = Automaton(keys[order], n[order], n_tokens, n_words, singles, *(np.zeros(0, np.int64) for _ in range(6)))
     ranks = np.empty(len(keys) + 1, np.int64)
     ranks[0] = 1 << 40
     ranks[1:][np.lexsort((model.keys, -model.counts))] = np.arange(len(keys))
@@ -225,7 +241,7 @@ def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame, id_col: st
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        alone = model.root()
+        alone, read = model.root(), model.reader()
         base = np.concatenate([[0.0], np.log10((model.counts + 0.1) / bottom)])
         for part, texts in slices(batches, "__text"):
             keys, of = tokens(texts)
@@ -234,7 +250,7 @@ def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame, id_col: st
             out = {"__id": part.column(0), "__row": part.column(2), "n_tokens": np.diff(of)}
             out["n_known"] = np.diff(np.searchsorted(np.flatnonzero(words), of))
             out["base_score"] = np.add.reduceat(base[words], of[:-1])
-            out["score"] = [model.traverse(words[a:b].tolist(), single[a:b].tolist()) for a, b in zip(of[:-1], of[1:], strict=True)]
+            out["score"] = [read(words[a:b].tolist(), single[a:b].tolist()) for a, b in zip(of[:-1], of[1:], strict=True)]
             rare = np.flatnonzero(words == 0)
             cuts = np.searchsorted(rare, of).astype(np.int32)
             # the row's own number follows as a key used no times, so that every row has a key
