@@ -183,7 +183,7 @@ def build_automaton(model: Automaton, pairs: pd.DataFrame, triples: pd.DataFrame
     return model
 
 
-def train(docs: DataFrame, max_listed: int = 1_000_000, pair_words: int = 4096, triple_words: int = 512, max_ngrams: int = 500_000, least: int = 4) -> tuple[Automaton, DataFrame]:
+def train(docs: DataFrame, max_listed: int = 150_000, pair_words: int = 4096, triple_words: int = 512, max_ngrams: int = 150_000, least: int = 4) -> tuple[Automaton, DataFrame]:
     """The automaton and the exact counts (key, n) of all tokens in ``docs``, which has a column text.
 
     The ``max_listed`` most frequent words go to every task. Pairs are counted
