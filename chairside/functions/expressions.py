@@ -92,9 +92,10 @@ def json_object(text: Column) -> Column:
     """Top-level fields of a JSON object as text; NULL when it is not one.
 
     Scalars become their text, nested values their JSON text, JSON null a
-    SQL NULL. A duplicated key keeps its last value, as JSON.parse does.
+    SQL NULL. A repeated key gives its first value. Names and texts in single
+    quotes aren't JSON.
     """
-    return F.from_json(text, JSON_OBJECT)
+    return F.from_json(text, JSON_OBJECT, {"allowSingleQuotes": "false"})
 
 
 def _try_cast(c: Column, dtype: str) -> Column:

@@ -55,7 +55,7 @@ def two_level_row_number(
     o = offsets.select(*[F.col(k).alias(f"__o_{k}") for k in keys], "__off")
     cond = [inner[k].eqNullSafe(o[f"__o_{k}"]) for k in keys]
     joined = inner.join(o, cond, "inner")
-    return joined.withColumn(name, (F.col("__inner") + F.col("__off")).cast("int")).drop(
+    return joined.withColumn(name, (F.col("__inner") + F.col("__off")).cast("long")).drop(
         *[f"__o_{k}" for k in keys], "__off", "__inner", bucket
     )
 

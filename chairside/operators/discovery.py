@@ -392,8 +392,13 @@ def _photo_lists(photos: DataFrame | None) -> DataFrame | None:
 _PHOTO_T = "array<struct<display_order:int,id:bigint,url:string,caption:string>>"
 
 
-def profile_preview(services: DataFrame, photos: DataFrame | None = None, n_services: int = 3, n_photos: int = 5) -> DataFrame:
-    """Per salon: the first active services in catalogue order, the first photos, the lowest active price."""
+def profile_preview(
+    salons: DataFrame, services: DataFrame, photos: DataFrame | None = None, n_services: int = 3, n_photos: int = 5
+) -> DataFrame:
+    """Per salon: the first active services in catalogue order, the first photos, the lowest active price.
+
+    A salon without active services has an empty list and no price.
+    """
     active = services.filter(F.col("is_active"))
     lists = active.groupBy("salon_id").agg(
         F.array_sort(F.collect_list(F.struct(
@@ -401,9 +406,10 @@ def profile_preview(services: DataFrame, photos: DataFrame | None = None, n_serv
         ))).alias("_svc"),
         F.min("price").alias("min_price"),
     )
-    out = lists.select(
+    no_services = F.array().cast(lists.schema["_svc"].dataType)
+    out = salons.select(F.col("id").alias("salon_id")).join(lists, "salon_id", "left").select(
         "salon_id",
-        F.transform(F.slice("_svc", 1, n_services), lambda s: F.struct(s["id"].alias("id"), s["name"].alias("name"), s["price"].alias("price"))).alias("popular_services"),
+        F.transform(F.slice(F.coalesce("_svc", no_services), 1, n_services), lambda s: F.struct(s["id"].alias("id"), s["name"].alias("name"), s["price"].alias("price"))).alias("popular_services"),
         F.col("min_price").cast("decimal(10,2)").alias("min_price"),
     )
     ph = _photo_lists(photos)

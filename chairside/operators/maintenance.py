@@ -514,7 +514,7 @@ def audit_events(log, salons, services, bookings, users) -> DataFrame:
             "seq", "actor_id", (action if isinstance(action, Column) else F.lit(action)).alias("action"),
             F.lit(entity).alias("entity_type"), entity_id.cast("long").alias("entity_id"),
             (ip if ip is not None else F.lit(None).cast("string")).alias("ip_address"),
-            F.col("requested_at").alias("created_at"), F.to_json(meta).alias("metadata_json"),
+            F.col("requested_at").alias("created_at"), F.to_json(meta, {"ignoreNullFields": "false"}).alias("metadata_json"),
         )
 
     nul = F.lit(None).cast("long")

@@ -26,7 +26,7 @@ def _booking_order_inner() -> list[Column]:
 
 def rank_bookings(df: DataFrame, by: str, name: str = "rank") -> DataFrame:
     """Rank bookings per ``by`` by date descending, start descending, then id."""
-    return two_level_row_number(df, [by], F.col("booking_date"), True, _booking_order_inner(), name)
+    return two_level_row_number(df, [by], F.col("booking_date"), True, _booking_order_inner(), name).withColumn(name, F.col(name).cast("int"))
 
 
 def review_of_booking(reviews: DataFrame) -> DataFrame:
@@ -376,9 +376,10 @@ def user_directory(users: DataFrame, role: str | None = None) -> DataFrame:
     """Users (optionally of one role), newest first, without any credential column."""
     u = users if role is None else users.filter(F.col("role") == F.lit(role))
     u = u.select("id", "name", "email", "role", "phone", "created_at")
-    return two_level_row_number(
+    ranked = two_level_row_number(
         u, [], F.to_date("created_at"), True, [F.col("created_at").desc_nulls_last(), F.col("id").asc()], "rank"
     )
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 USER_DIRECTORY_SQL = """
@@ -392,7 +393,8 @@ def staff_leave_list(staff_leaves: DataFrame, staff: DataFrame) -> DataFrame:
     """Leave rows of each salon's staff (repeats kept), ranked per salon by date then id."""
     st = staff.select(F.col("id").alias("staff_id"), "salon_id")
     j = staff_leaves.join(st, "staff_id").select(F.col("id").alias("leave_id"), "salon_id", "staff_id", "leave_date")
-    return two_level_row_number(j, ["salon_id"], F.col("leave_date"), False, [F.col("leave_id").asc()], "rank")
+    ranked = two_level_row_number(j, ["salon_id"], F.col("leave_date"), False, [F.col("leave_id").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 STAFF_LEAVE_LIST_SQL = """

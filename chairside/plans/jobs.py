@@ -27,7 +27,7 @@ from chairside.session import checkpoint_dir
 from chairside.sources import export as X
 from chairside.sources import requests as R
 from chairside.sources.schemas import OPERATIONAL_TABLES
-from chairside.sources.tables import Tables, scan_tables as _scan_report
+from chairside.sources.tables import Tables, scan_tables as _scan_report, table_path
 from chairside.streaming import quota as Q
 
 # A representative search used by the single-search jobs.
@@ -40,6 +40,11 @@ def _t(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
 
 
+def _stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table that isn't among the operational ones with a declared schema."""
+    return spark.read.parquet(table_path(path, name))
+
+
 def _log(t: Tables) -> DataFrame:
     return R.request_log(t.api_requests)
 
@@ -202,7 +207,16 @@ def staff_roster(spark, path):
 
 
 def profile_preview(spark, path):
-    return D.profile_preview(_t(spark, path).services)
+    t = _t(spark, path)
+    return D.profile_preview(t.salons, t.services, _stored(spark, path, "salon_photos"))
+
+
+def primary_photo(spark, path):
+    return D.primary_photo(_stored(spark, path, "salon_photos").where("salon_id is not null"))
+
+
+def plan_catalog(spark, path):
+    return P.plan_catalog(_stored(spark, path, "subscription_plans"), _t(spark, path).salons)
 
 
 # --- reports -----------------------------------------------------------------------------
@@ -459,7 +473,7 @@ def replace_staff_services(spark, path):
 
 def audit_events(spark, path):
     t = _t(spark, path)
-    return M.audit_events(_log(t), t.salons, t.services, t.bookings, t.users)
+    return M.audit_events(_log(t), t.salons, t.services, t.bookings, t.users).drop("metadata_json")
 
 
 def insert_missing(spark, path):

@@ -51,8 +51,12 @@ def _bare_path(path: Column) -> Column:
 
 
 def request_log(raw: DataFrame) -> DataFrame:
-    """One row per distinct ``seq`` with route, path ids, body map and body validity."""
-    d = raw.dropDuplicates(["seq"])
+    """One row per distinct ``seq`` with route, path ids, body map and body validity.
+
+    Repeated deliveries are equal in every column. Naming method and path among
+    the keys changes no row, but lets filters on them reach the scan.
+    """
+    d = raw.dropDuplicates(["seq", "method", "path"])
     bare = _bare_path(F.col("path"))
     ids = F.transform(F.regexp_extract_all(bare, F.lit(_ID_SEGMENT), F.lit(1)), lambda x: x.try_cast(LongType()))
     parsed = json_object(F.col("body"))
@@ -97,7 +101,8 @@ def write_request_log(log: DataFrame, path: str, quarantine_path: str) -> None:
 
 
 def for_route(log: DataFrame, route: str) -> DataFrame:
-    return log.filter(F.col("route") == route)
+    method, path = route.split(" ", 1)
+    return log.filter((F.col("method") == method) & F.col("path").startswith(path.split("{")[0]) & (F.col("route") == route))
 
 
 def field(name: str) -> Column:
@@ -127,7 +132,7 @@ def booking_requests(log: DataFrame) -> DataFrame:
         strict_date(F.trim(field("booking_date"))).alias("booking_date"),
         field("start_time").alias("start_time"),
         clock_to_minutes(field("start_time")).alias("start_min"),
-        F.coalesce(F.size(raw_ids), F.lit(0)).alias("listed_services"),
+        F.coalesce(F.array_size(raw_ids), F.lit(0)).alias("listed_services"),
         F.array_distinct(json_id_list(field("service_ids"))).alias("service_ids"),
         field("coupon_code").alias("coupon_code"),
         field("notes").alias("notes"),

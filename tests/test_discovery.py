@@ -16,10 +16,10 @@ POINTS = StructType([StructField("seq", LongType()), StructField("lat", DoubleTy
 
 def _salons(spark):
     rows = [
-        (1, None, "Coastal 100% Cuts", "a", None, None, "Port", Decimal("19.0596"), Decimal("72.8295"), "Hair", None, None, None, "approved", None, None, None, T0),
-        (2, None, "Hill Spa", "b", None, None, None, Decimal("12.9279"), Decimal("77.6271"), None, None, None, None, "approved", None, None, None, T0),
+        (1, None, "Coastal 100% Cuts", "a", None, None, "Port", Decimal("10.5"), Decimal("20.25"), "Hair", None, None, None, "approved", None, None, None, T0),
+        (2, None, "Hill Spa", "b", None, None, None, Decimal("41.3"), Decimal("-8.6"), None, None, None, None, "approved", None, None, None, T0),
         (3, None, "Null Island", "c", None, None, "X", Decimal("0"), Decimal("0"), "Nails", None, None, None, "approved", None, None, None, T0),
-        (4, None, "Pending Place", "d", None, None, "Port", Decimal("19.1136"), Decimal("72.8697"), "Hair", None, None, None, "pending", None, None, None, T0),
+        (4, None, "Pending Place", "d", None, None, "Port", Decimal("10.8"), Decimal("20.4"), "Hair", None, None, None, "pending", None, None, None, T0),
         (5, None, "Dateline", "e", None, None, "Fiji", Decimal("-17.7"), Decimal("179.99"), "Spa", None, None, None, "approved", None, None, None, T0),
     ]
     return spark.createDataFrame(rows, SALONS)
@@ -27,7 +27,7 @@ def _salons(spark):
 
 def test_grid_join_equals_brute_force(spark):
     pts = spark.createDataFrame(
-        [(1, 19.0, 72.8, 50.0), (2, 0.0, 0.0, 1.0), (3, -17.7, -179.99, 10.0), (4, 15.0, 75.0, 20000.0), (5, 90.0, 0.0, 0.5), (6, 19.0596, 72.8295, 0.0)],
+        [(1, 10.45, 20.2, 50.0), (2, 0.0, 0.0, 1.0), (3, -17.7, -179.99, 10.0), (4, 15.0, 35.0, 20000.0), (5, 90.0, 0.0, 0.5), (6, 10.5, 20.25, 0.0)],
         POINTS,
     )
     salons = _salons(spark)
