@@ -112,6 +112,21 @@ def slot_summary(availability: DataFrame) -> DataFrame:
     )
 
 
-def request_has_free_slot(availability: DataFrame) -> DataFrame:
-    """Per request: whether any slot is free for anyone."""
-    return availability.groupBy("seq").agg(F.bool_or("available").alias("any_free"))
+def slot_search_answers(slot_requests: DataFrame, salons: DataFrame, grid: DataFrame, availability: DataFrame) -> DataFrame:
+    """One row per slot request: the free starts with the staff member offered, and whether the salon is closed.
+
+    ``closed`` is NULL when the salon isn't an approved one or the date isn't a date.
+    """
+    free = slot_summary(availability).filter("any_free").groupBy("seq").agg(
+        F.sort_array(F.collect_list(F.struct("start_min", F.col("first_free_staff").alias("staff_id")))).alias("free")
+    )
+    shut = grid.filter("closed").select("seq", F.lit(True).alias("_shut"))
+    approved = salons.filter(F.col("status") == "approved").select(F.col("id").alias("salon_id"), F.lit(True).alias("_open"))
+    j = slot_requests.join(approved, "salon_id", "left").join(shut, "seq", "left").join(free, "seq", "left")
+    valid = F.col("_open").isNotNull() & F.col("date").isNotNull()
+    nothing = F.array().cast(free.schema["free"].dataType)
+    return j.select(
+        "seq", "salon_id", F.col("staff_id").alias("staff_choice"),
+        F.when(valid, F.col("_shut").isNotNull()).alias("closed"),
+        F.when(valid, F.coalesce("free", nothing)).otherwise(nothing).alias("free"),
+    )

@@ -6,7 +6,6 @@ salon before they meet the salon row, so no join multiplies another.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -200,14 +199,43 @@ def salons_near(points: DataFrame, salons: DataFrame) -> DataFrame:
     return near.select("seq", "salon_id", "distance_km", F.row_number().over(w).alias("rank"))
 
 
-def salons_near_brute_force(points: DataFrame, salons: DataFrame) -> DataFrame:
-    """The same answer by comparing every point with every salon; for testing small inputs only."""
-    s = _approved(salons).select(F.col("id").alias("salon_id"), F.col("lat").cast("double").alias("s_lat"), F.col("lng").cast("double").alias("s_lng"))
-    pairs = points.crossJoin(s).select(
-        "seq", "salon_id", haversine_km(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng")).alias("distance_km"), "radius_km"
-    ).filter(F.col("distance_km") <= F.col("radius_km"))
-    w = Window.partitionBy("seq").orderBy(F.col("distance_km").asc(), F.col("salon_id").asc())
-    return pairs.select("seq", "salon_id", "distance_km", F.row_number().over(w).alias("rank"))
+def _beginnings(text: Column, length: int = 3) -> Column:
+    """Every part of ``text`` of up to ``length`` characters, and the empty one."""
+    text = F.lower(F.coalesce(text, F.lit("")))
+    places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    return F.flatten(F.transform(places, lambda i: F.array(*[F.substring(text, i, F.lit(n)) for n in range(length + 1)])))
+
+
+def salon_search_log(searches: DataFrame, salons: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The salons that each logged search finds, in the order asked for.
+
+    Equal query strings are searched once. A search without a location meets
+    only salons that contain the first three characters of its text; one with
+    a location meets the salons around it. All conditions are then checked.
+    """
+    once = searches.groupBy("query").agg(F.min_by(F.struct(*searches.columns), "seq").alias("r")).select("r.*")
+    ratings = review_stats(reviews).select("salon_id", "avg_rating")
+    s = _approved(salons).select(F.col("id").alias("salon_id"), "name", "city", F.col("category").alias("salon_category"))
+    located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    parts = F.array_distinct(F.concat(*[_beginnings(F.col(c)) for c in ("name", "city", "salon_category")]))
+    by_text = once.filter(~located).withColumn("_part", F.substring(F.lower("search"), 1, 3)).join(
+        s.withColumn("_part", F.explode(parts)), "_part"
+    ).drop("_part").withColumn("distance_km", F.lit(None).cast("double"))
+    by_place = once.join(salons_near(once.filter(located), salons).drop("rank"), "seq").join(s, "salon_id")
+    found = by_text.unionByName(by_place)
+    hit = [F.lower(F.coalesce(c, F.lit(""))).contains(F.lower("search")) for c in (F.col("name"), F.col("city"), F.col("salon_category"))]
+    right = F.col("category").isin("", "All") | (F.col("category") == F.col("salon_category"))
+    first = (
+        F.when(F.col("sort") == "rating", -F.coalesce("avg_rating", F.lit(0.0)))
+        .when(F.col("sort") == "nearest", F.coalesce("distance_km", F.lit(0.0)))
+        .otherwise(F.lit(0.0))
+    )
+    lists = found.filter((hit[0] | hit[1] | hit[2]) & right).join(ratings, "salon_id", "left").groupBy("query").agg(
+        F.sort_array(F.collect_list(F.struct(first.alias("first"), "name", "salon_id"))).alias("_found")
+    )
+    return searches.select("seq", "query").join(lists, "query", "left").select(
+        "seq", F.coalesce(F.col("_found.salon_id"), F.array().cast("array<bigint>")).alias("salon_ids")
+    )
 
 
 # --- owners, hours, reviews ------------------------------------------------------------
@@ -476,8 +504,3 @@ def salon_profile(
         F.coalesce("photos", F.array().cast(_PHOTO_T)).alias("photos"),
         F.coalesce("recent_reviews", F.array().cast("array<struct<rank:int,review_id:bigint,rating:int,customer_name:string>>")).alias("recent_reviews"),
     )
-
-
-def unit_cell_edge_km(radius_km: float) -> float:
-    """Edge of the grid cell a search of ``radius_km`` probes (for plan inspection)."""
-    return 2.0 ** max(0, min(_MAX_LEVEL, math.ceil(math.log2(max(radius_km, 1.0)))))

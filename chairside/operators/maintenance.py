@@ -48,13 +48,26 @@ def _latest(value: Column, name: str) -> Column:
     return F.max(F.when(value.isNotNull(), F.struct(F.col("seq").alias("s"), value.alias("v")))).getField("v").alias(name)
 
 
-def new_ids(rows: DataFrame, table: DataFrame, name: str = "id") -> DataFrame:
-    """Ids after the table's largest id, in seq order (exact ranks, no single-task sort)."""
+def new_ids(rows: DataFrame, table: DataFrame, name: str = "id", order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Ids after the table's largest id, in the given order (exact ranks, no single-task sort)."""
     top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    ranked = two_level_row_number(rows, [], seq_block(F.col("seq")), False, [F.col("seq").asc()], "_n")
+    ranked = two_level_row_number(rows, [], seq_block(F.col(order[0])), False, [F.col(c).asc() for c in order], "_n")
     return ranked.crossJoin(F.broadcast(top)).withColumn(name, (F.col("_top") + F.col("_n")).cast("long")).drop("_top", "_n")
 
 
+def new_rows(rows: DataFrame, table: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Rows to append to ``table``: new ids, and NULL in the columns that ``rows`` lacks."""
+    numbered = new_ids(rows, table, order=order)
+    return numbered.select(*[
+        (F.col(f.name) if f.name in numbered.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema
+    ])
+
+
+def rejects(log: DataFrame, route: str, valid: DataFrame, reason: Column) -> DataFrame:
+    """Requests of a route that aren't among the valid ones, with the reason."""
+    return for_route(log, route).join(valid.select("seq"), "seq", "left_anti").select("seq", reason.alias("reason"))
+
+
 # --- accounts and salons -------------------------------------------------------------------
 
 
@@ -74,19 +87,8 @@ def register_users(log: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def register_user_rejects(log: DataFrame, users: DataFrame) -> DataFrame:
-    r = for_route(log, R.REGISTER).select("seq", field("name").alias("name"), field("email").alias("email"))
-    accepted = register_users(log, users).select("seq")
-    return r.join(accepted, "seq", "left_anti").select(
-        "seq",
-        F.when(~(non_empty(F.col("name")) & non_empty(F.col("email"))), F.lit("missing_fields")).otherwise(F.lit("email_taken")).alias("reason"),
-    )
-
-
-def next_users(log: DataFrame, users: DataFrame) -> DataFrame:
-    acc = new_ids(register_users(log, users), users)
-    return users.unionByName(
-        acc.select("id", "name", "email", "role", F.lit(None).cast("string").alias("phone"), F.col("requested_at").alias("created_at"))
-    )
+    named = non_empty(field("name")) & non_empty(field("email"))
+    return rejects(log, R.REGISTER, register_users(log, users), F.when(named, F.lit("email_taken")).otherwise(F.lit("missing_fields")))
 
 
 def register_salons(log: DataFrame, users: DataFrame) -> DataFrame:
@@ -111,34 +113,28 @@ def register_salons(log: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def default_hours(salon_ids: DataFrame) -> DataFrame:
-    """Seven rows per salon: Mon-Fri 09:00-20:00, Sat 10:00-19:00, Sun closed (stored as 10:00-17:00)."""
-    d = salon_ids.select("salon_id", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("day_of_week"))
+def default_hours(salons: DataFrame) -> DataFrame:
+    """Seven rows per row of ``salons``: Mon-Fri 09:00-20:00, Sat 10:00-19:00, Sun closed (stored as 10:00-17:00)."""
+    d = salons.select("*", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("day_of_week"))
     sunday, saturday = F.col("day_of_week") == 0, F.col("day_of_week") == 6
     return d.select(
-        "salon_id", "day_of_week",
+        "*",
         F.when(sunday | saturday, F.lit(600)).otherwise(F.lit(540)).alias("open_min"),
         F.when(sunday, F.lit(1020)).when(saturday, F.lit(1140)).otherwise(F.lit(1200)).alias("close_min"),
         sunday.alias("is_closed"),
     )
 
 
-def next_salons_after_registration(log, users, salons, salon_hours):
-    """(next salons, next hours) with the new salons appended and their default hours."""
-    acc = new_ids(register_salons(log, users), salons)
-    new_rows = acc.select(
-        "id", "owner_id", "name", "slug", "description", "address", "city", "lat", "lng", "category", "phone",
-        F.lit(None).cast("string").alias("email"), F.lit(None).cast("string").alias("website"), "status",
-        F.lit(10).cast("decimal(5,2)").alias("commission_rate"), F.lit("basic").alias("subscription_plan"),
-        F.lit(None).cast("string").alias("rejection_reason"), F.col("requested_at").alias("created_at"),
-    )
-    hours = default_hours(acc.select(F.col("id").alias("salon_id")))
-    top = salon_hours.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    hours = hours.crossJoin(F.broadcast(top)).select(
-        (F.col("_top") + F.col("salon_id") * 7 + F.col("day_of_week") + 1).alias("id"), "salon_id", "day_of_week",
-        "open_min", "close_min", "is_closed",
-    )
-    return salons.unionByName(new_rows), salon_hours.unionByName(hours.select(*salon_hours.columns))
+def new_salons(accepted: DataFrame, salons: DataFrame) -> DataFrame:
+    """Rows to append to ``salons`` for accepted registrations."""
+    return new_rows(accepted.withColumns({
+        "commission_rate": F.lit(10), "subscription_plan": F.lit("basic"), "created_at": F.col("requested_at"),
+    }), salons)
+
+
+def new_salon_hours(accepted: DataFrame, salons: DataFrame, salon_hours: DataFrame) -> DataFrame:
+    """Default hours to append for accepted registrations, under the ids that ``new_salons`` gives them."""
+    return new_rows(default_hours(new_ids(accepted, salons, "salon_id")), salon_hours, ("salon_id", "day_of_week"))
 
 
 def _owner_scoped(log: DataFrame, route: str, salons: DataFrame) -> DataFrame:
@@ -146,19 +142,23 @@ def _owner_scoped(log: DataFrame, route: str, salons: DataFrame) -> DataFrame:
     return for_route(log, route).join(_owner_salon_of_actor(salons), "actor_id", "left")
 
 
+def complete_service() -> Column:
+    """Whether a request names a new service with a price and a duration other than zero."""
+    return (
+        non_empty(field("name")) & F.coalesce(json_decimal(field("price")) != 0, F.lit(False))
+        & F.coalesce(json_int(field("duration_min")) != 0, F.lit(False))
+    )
+
+
 def add_services(log: DataFrame, salons: DataFrame) -> DataFrame:
     """New services in owners' salons: name, non-zero price and duration required; Hair and active by default."""
     r = _owner_scoped(log, R.SERVICE_CREATE, salons)
-    price, minutes = json_decimal(field("price")), json_int(field("duration_min"))
-    ok = r.filter(
-        F.col("actor_salon").isNotNull() & non_empty(field("name"))
-        & F.coalesce(price != 0, F.lit(False)) & F.coalesce(minutes != 0, F.lit(False))
-    )
+    ok = r.filter(F.col("actor_salon").isNotNull() & complete_service())
     cat = field("category")
     return ok.select(
         "seq", F.col("actor_salon").alias("salon_id"), field("name").alias("name"),
         F.when(non_empty(cat), cat).otherwise(F.lit("Hair")).alias("category"),
-        price.alias("price"), minutes.alias("duration_min"),
+        json_decimal(field("price")).alias("price"), json_int(field("duration_min")).alias("duration_min"),
         (~F.coalesce(F.lower(F.trim(field("is_active"))) == "false", F.lit(False))).alias("is_active"),
         field("description").alias("description"), "requested_at", "actor_id",
     )
@@ -285,6 +285,44 @@ def patch_salons(log, salons, users) -> DataFrame:
     return nxt.select(F.col("id").alias("salon_id"), "name", "city", "phone", "category")
 
 
+STAFF_PATCH_COLUMNS = ("name", "phone", "email", "bio", "avatar_url", "is_active")
+
+
+def valid_staff_patches(log: DataFrame, staff: DataFrame, salons: DataFrame) -> DataFrame:
+    """Owners' updates to their own salon's staff; ``skills`` is NULL when the request names no skill list."""
+    st = staff.select(F.col("id").alias("target_id"), F.col("salon_id").alias("_staff_salon"))
+    values = {c: field(c) for c in STAFF_PATCH_COLUMNS} | {"is_active": F.when(has_field("is_active"), json_truthy(field("is_active")))}
+    listed = F.coalesce(json_id_list(field("service_ids")), F.array().cast("array<bigint>"))
+    return _owner_scoped(log, R.STAFF_UPDATE, salons).join(st, "target_id").filter(F.col("_staff_salon") == F.col("actor_salon")).select(
+        "seq", F.col("target_id").alias("staff_id"), *[v.alias(f"new_{c}") for c, v in values.items()],
+        F.when(has_field("service_ids"), listed).alias("skills"),
+    )
+
+
+def next_staff(patches: DataFrame, staff: DataFrame) -> DataFrame:
+    """The whole staff table; each column takes its latest non-NULL value."""
+    latest = patches.groupBy(F.col("staff_id").alias("id")).agg(*[_latest(F.col(f"new_{c}"), f"set_{c}") for c in STAFF_PATCH_COLUMNS])
+    return staff.join(latest, "id", "left").select(*[
+        F.coalesce(f"set_{c}", c).alias(c) if c in STAFF_PATCH_COLUMNS else F.col(c) for c in staff.columns
+    ])
+
+
+def next_staff_skills(patches: DataFrame, skills: DataFrame, services: DataFrame) -> DataFrame:
+    """The whole skill table; the latest list given for a staff member replaces theirs, without unknown services."""
+    latest = patches.filter(F.col("skills").isNotNull()).groupBy("staff_id").agg(F.max_by("skills", "seq").alias("skills"))
+    listed = latest.select("staff_id", F.explode(F.array_distinct("skills")).alias("service_id"))
+    known = listed.join(services.select(F.col("id").alias("service_id")), "service_id", "left_semi")
+    return skills.join(latest, "staff_id", "left_anti").select("staff_id", "service_id").unionByName(known)
+
+
+def patch_staff(patches: DataFrame, staff: DataFrame, skills: DataFrame) -> DataFrame:
+    """Staff members with a valid update, from the next tables."""
+    touched = patches.select("staff_id").distinct()
+    held = skills.join(touched, "staff_id", "left_semi").groupBy("staff_id").agg(F.sort_array(F.collect_set("service_id")).alias("skills"))
+    rows = staff.select(F.col("id").alias("staff_id"), *STAFF_PATCH_COLUMNS).join(touched, "staff_id", "left_semi")
+    return rows.join(held, "staff_id", "left").withColumn("skills", F.coalesce("skills", F.array().cast("array<bigint>")))
+
+
 # --- deletes ------------------------------------------------------------------------------------
 
 
@@ -308,6 +346,20 @@ def apply_soft_deletes(table: DataFrame, deleted: DataFrame, entity: str) -> Dat
     ).select(*table.columns)
 
 
+def last_active(log: DataFrame, table: DataFrame, salons: DataFrame, update_route: str, delete_route: str) -> DataFrame:
+    """Whether the latest update or delete request leaves a row active, for rows that one of them touches."""
+    updates = _owner_scoped(log, update_route, salons).filter(has_field("is_active"))
+    r = updates.select("seq", "actor_salon", "target_id", json_truthy(field("is_active")).alias("_active")).unionByName(
+        _owner_scoped(log, delete_route, salons).select("seq", "actor_salon", "target_id", F.lit(False).alias("_active"))
+    )
+    mine = table.select(F.col("id").alias("target_id"), F.col("salon_id").alias("actor_salon"))
+    return r.join(mine, ["target_id", "actor_salon"]).groupBy(F.col("target_id").alias("id")).agg(F.max_by("_active", "seq").alias("_active"))
+
+
+def with_last_active(table: DataFrame, last: DataFrame) -> DataFrame:
+    return table.join(last, "id", "left").withColumn("is_active", F.coalesce("_active", "is_active")).select(*table.columns)
+
+
 def delete_leaves(log: DataFrame, staff_leaves: DataFrame, staff: DataFrame, salons: DataFrame) -> DataFrame:
     """Next staff_leaves: rows removed when asked by an owner of the leave's staff member's salon."""
     r = for_route(log, R.LEAVE_DELETE).select("actor_id", path_id(2).alias("id"))
@@ -374,19 +426,18 @@ def set_commission(log, salons, users) -> DataFrame:
     return v.groupBy("salon_id").agg(F.max_by("commission_rate", "seq").alias("commission_rate"))
 
 
-def next_salons_after_admin(log, salons, users) -> DataFrame:
-    """Salons with the latest moderation and commission decisions applied."""
-    m = moderate_salons(log, salons, users).select(F.col("salon_id").alias("id"), F.col("status").alias("_st"),
-                                                   F.col("rejection_reason").alias("_rr"), F.lit(True).alias("_m"))
-    c = set_commission(log, salons, users).select(F.col("salon_id").alias("id"), F.col("commission_rate").alias("_cr"),
-                                                  F.lit(True).alias("_c"))
-    j = salons.join(m, "id", "left").join(c, "id", "left")
-    repl = {
-        "status": F.when(F.col("_m").isNotNull(), F.col("_st")).otherwise(F.col("status")),
-        "rejection_reason": F.when(F.col("_m").isNotNull(), F.col("_rr")).otherwise(F.col("rejection_reason")),
-        "commission_rate": F.when(F.col("_c").isNotNull(), F.col("_cr")).otherwise(F.col("commission_rate")),
-    }
-    return j.select(*[repl[c].alias(c) if c in repl else F.col(c) for c in salons.columns])
+def next_salons_after_moderation(log, salons, users) -> DataFrame:
+    m = moderate_salons(log, salons, users).select(F.col("salon_id").alias("id"), F.struct("status", "rejection_reason").alias("_m"))
+    return salons.join(m, "id", "left").withColumns({
+        c: F.when(F.col("_m").isNotNull(), F.col(f"_m.{c}")).otherwise(F.col(c)) for c in ("status", "rejection_reason")
+    }).select(*salons.columns)
+
+
+def next_salons_after_commission(log, salons, users) -> DataFrame:
+    c = set_commission(log, salons, users).select(F.col("salon_id").alias("id"), F.struct("commission_rate").alias("_c"))
+    return salons.join(c, "id", "left").withColumn(
+        "commission_rate", F.when(F.col("_c").isNotNull(), F.col("_c.commission_rate")).otherwise(F.col("commission_rate"))
+    ).select(*salons.columns)
 
 
 # --- hours ------------------------------------------------------------------------------------
@@ -418,6 +469,14 @@ def upsert_hours(log: DataFrame, salon_hours: DataFrame, salons: DataFrame) -> D
     return kept.unionByName(last)
 
 
+def next_salon_hours(hours: DataFrame, salon_hours: DataFrame) -> DataFrame:
+    """The result of ``upsert_hours`` with ids: overwritten weekdays keep theirs, new ones get new ids."""
+    keys = ["salon_id", "day_of_week"]
+    known = one_hours_row(salon_hours).select(*keys, "id")
+    old = hours.join(known, keys).select(*salon_hours.columns)
+    return old.unionByName(new_rows(hours.join(known, keys, "left_anti"), salon_hours, tuple(keys)))
+
+
 # --- bookings and reviews ---------------------------------------------------------------------
 
 
@@ -460,13 +519,6 @@ def next_bookings_after_status(log, bookings, salons, users) -> DataFrame:
     return bookings.join(a, "id", "left").withColumn("status", F.coalesce("status_after", "status")).select(*bookings.columns)
 
 
-def status_change_rejects(log, bookings, salons, users) -> DataFrame:
-    r = for_route(log, R.STATUS_CHANGE).select("seq")
-    return r.join(valid_status_changes(log, bookings, salons, users).select("seq"), "seq", "left_anti").withColumn(
-        "reason", F.lit("invalid_change")
-    )
-
-
 def admit_reviews(log: DataFrame, bookings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews in seq order: rating 1-5, the customer's own booking, completed, one review per booking."""
     r = for_route(log, R.REVIEW_CREATE).select(
@@ -496,19 +548,18 @@ def admit_reviews(log: DataFrame, bookings: DataFrame, reviews: DataFrame) -> Da
     )
 
 
-def next_reviews(log, bookings, reviews) -> DataFrame:
-    acc = new_ids(admit_reviews(log, bookings, reviews).filter("accepted"), reviews)
-    return reviews.unionByName(acc.select(
-        "id", "booking_id", F.col("actor_id").alias("customer_id"), "salon_id", "rating", "comment",
-        F.col("requested_at").alias("created_at"),
-    ))
+def new_reviews(admitted: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Rows to append to ``reviews`` for accepted requests."""
+    return new_rows(admitted.filter("accepted").withColumns({
+        "customer_id": F.col("actor_id"), "created_at": F.col("requested_at"),
+    }), reviews)
 
 
 # --- audit ------------------------------------------------------------------------------------
 
 
-def audit_events(log, salons, services, bookings, users) -> DataFrame:
-    """Audit rows for the eight audited writes, with their metadata as JSON text."""
+def audit_parts(log, salons, services, bookings, users) -> dict[str, DataFrame]:
+    """Audit rows of the eight audited writes, by write, with their metadata as JSON text."""
     def row(df, action, entity, entity_id, meta, ip=None):
         return df.select(
             "seq", "actor_id", (action if isinstance(action, Column) else F.lit(action)).alias("action"),
@@ -518,22 +569,31 @@ def audit_events(log, salons, services, bookings, users) -> DataFrame:
         )
 
     nul = F.lit(None).cast("long")
-    parts = [
-        row(register_salons(log, users).withColumn("actor_id", F.col("owner_id")), "create", "salon", nul, F.struct("name")),
-        row(valid_salon_patches(log, salons, users), "update", "salon", F.col("salon_id"),
-            F.struct(F.array_sort(F.map_keys("fields")).alias("fields"))),
-        row(valid_moderation(log, salons, users), F.concat(F.lit("salon_"), F.col("status")), "salon", F.col("salon_id"),
-            F.struct("salon_name", F.col("rejection_reason").alias("reason")), F.col("client")),
-        row(valid_commission_changes(log, salons, users), "update_commission", "salon", F.col("salon_id"),
-            F.struct(F.col("commission_rate").alias("rate"))),
-        row(status_change_trail(log, bookings, salons, users), "update", "booking", F.col("booking_id"),
-            F.struct("status_from", "status_to")),
-        row(add_services(log, salons), "create", "service", nul, F.struct("name", "price")),
-        row(_service_price_trail(log, services, salons), "update", "service", F.col("service_id"),
-            F.struct("old_price", "new_price")),
-        row(add_staff(log, salons, services), "create", "staff", nul, F.struct("name")),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return {
+        "new salons": row(register_salons(log, users).withColumn("actor_id", F.col("owner_id")), "create", "salon", nul, F.struct("name")),
+        "salons": row(valid_salon_patches(log, salons, users), "update", "salon", F.col("salon_id"),
+                      F.struct(F.array_sort(F.map_keys("fields")).alias("fields"))),
+        "moderation": row(valid_moderation(log, salons, users), F.concat(F.lit("salon_"), F.col("status")), "salon", F.col("salon_id"),
+                          F.struct("salon_name", F.col("rejection_reason").alias("reason")), F.col("client")),
+        "commission": row(valid_commission_changes(log, salons, users), "update_commission", "salon", F.col("salon_id"),
+                          F.struct(F.col("commission_rate").alias("rate"))),
+        "bookings": row(status_change_trail(log, bookings, salons, users), "update", "booking", F.col("booking_id"),
+                        F.struct("status_from", "status_to")),
+        "new services": row(add_services(log, salons), "create", "service", nul, F.struct("name", "price")),
+        "services": row(_service_price_trail(log, services, salons), "update", "service", F.col("service_id"),
+                        F.struct("old_price", "new_price")),
+        "new staff": row(add_staff(log, salons, services), "create", "staff", nul, F.struct("name")),
+    }
+
+
+def audit_events(log, salons, services, bookings, users) -> DataFrame:
+    return reduce(DataFrame.unionByName, audit_parts(log, salons, services, bookings, users).values())
+
+
+def new_audit_rows(events: DataFrame, users: DataFrame, audit_logs: DataFrame) -> DataFrame:
+    """Rows to append to ``audit_logs``, with the names of their actors."""
+    names = users.select(F.col("id").alias("actor_id"), F.col("name").alias("actor_name"))
+    return new_rows(events.join(names, "actor_id", "left"), audit_logs)
 
 
 def _service_price_trail(log, services, salons) -> DataFrame:

@@ -4,8 +4,10 @@ A job loads only the tables it needs (typed, with declared schemas), runs
 one operator pipeline over the whole tables and returns the DataFrame.
 Parameters take the reporting defaults (``as_of`` 2024-12-31, 30-day
 windows, 10 per page); call the operators directly for other values.
-Jobs that write (exports, reloads, next-state tables) write beneath the
-session's checkpoint folder.
+Jobs that change tables write them as folders named after the tables into
+``out``, by default a new folder beneath the session's checkpoint folder:
+the whole next table where stored rows change, only the rows to append where
+rows are added. ``rejects`` holds refused requests with the reason.
 """
 
 from __future__ import annotations
@@ -13,10 +15,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.functions.expressions import DEFAULT_AS_OF
+from chairside.functions.expressions import DEFAULT_AS_OF, SALON_STATUSES, STATUS_CHANGE_TARGETS
 from chairside.operators import analytics as A
 from chairside.operators import availability as V
 from chairside.operators import discovery as D
@@ -26,6 +28,7 @@ from chairside.operators import reports as P
 from chairside.session import checkpoint_dir
 from chairside.sources import export as X
 from chairside.sources import requests as R
+from chairside.sources.files import saved
 from chairside.sources.schemas import OPERATIONAL_TABLES
 from chairside.sources.tables import Tables, scan_tables as _scan_report, table_path
 from chairside.streaming import quota as Q
@@ -303,6 +306,16 @@ def json_export(spark, path):
     return spark.read.schema(df.schema).json(out)
 
 
+def _write(folder: str, **tables: DataFrame) -> None:
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+
+def _audit(t: Tables, write: str) -> DataFrame:
+    """Rows for the audit log about one kind of write."""
+    return M.new_audit_rows(M.audit_parts(_log(t), t.salons, t.services, t.bookings, t.users)[write], t.users, t.audit_logs)
+
+
 # --- availability and intake ----------------------------------------------------------------
 
 def _slots(t):
@@ -328,6 +341,17 @@ def slot_summary(spark, path):
     return V.slot_summary(slot_availability(spark, path))
 
 
+def slot_search_answers(spark, path):
+    t = _t(spark, path)
+    grid = V.slot_grid(_slots(t), t.services, t.salons, t.salon_hours)
+    return V.slot_search_answers(_slots(t), t.salons, grid, slot_availability(spark, path))
+
+
+def salon_search_log(spark, path):
+    t = _t(spark, path)
+    return D.salon_search_log(R.salon_searches(_log(t)), t.salons, t.reviews)
+
+
 def _breq(t):
     return R.booking_requests(_log(t))
 
@@ -365,16 +389,30 @@ def coupon_discount(spark, path):
     return I.coupon_discount(_checked(_t(spark, path)))
 
 
-def coupon_redemption(spark, path):
-    return I.coupon_redemption(_checked(_t(spark, path)))
+def coupon_redemption(spark, path, out=None):
+    t = _t(spark, path)
+    out = out or scratch(spark, "coupon-redemption")
+    grants = saved(I.coupon_redemption(_checked(t)), f"{out}/grants")
+    _write(out, coupons=I.coupon_uses(t.coupons, grants))
+    return grants
 
 
 def _decisions(t):
     return I.admit_bookings_full(_breq(t), t.salons, t.services, t.staff, t.staff_leaves, t.bookings, t.coupons)
 
 
-def admit_bookings(spark, path):
-    return _decisions(_t(spark, path)).select(*I.DECISION_COLUMNS)
+def admit_bookings(spark, path, out=None):
+    """Decide all booking requests; write the new bookings, their lines, the coupons and the rejects."""
+    t = _t(spark, path)
+    out = out or scratch(spark, "admit-bookings")
+    decided = saved(_decisions(t), f"{out}/decisions")
+    new = I.append_bookings(decided, t.bookings)
+    lines = I.snapshot_lines(decided, t.services).join(new.select("seq", F.col("id").alias("booking_id")), "seq")
+    _write(
+        out, bookings=new.select(*t.bookings.columns), booking_services=M.new_rows(lines, t.booking_services, ("seq", "service_id")),
+        coupons=I.admitted_coupon_uses(t.coupons, decided), rejects=I.booking_rejects(decided),
+    )
+    return decided.select(*I.DECISION_COLUMNS)
 
 
 def snapshot_lines(spark, path):
@@ -382,82 +420,165 @@ def snapshot_lines(spark, path):
     return I.snapshot_lines(_decisions(t), t.services)
 
 
-def append_bookings(spark, path):
+def append_bookings(spark, path, out=None):
     t = _t(spark, path)
-    return I.append_bookings(_decisions(t), t.bookings).select(
-        "id", "seq", "customer_id", "status", "payment_status", "payment_method", "total_price_snapshot", "discount_amount"
-    )
+    out = out or scratch(spark, "append-bookings")
+    new = saved(I.append_bookings(_decisions(t), t.bookings), f"{out}/inserted")
+    _write(out, bookings=new.select(*t.bookings.columns))
+    return new.select("id", "seq", "customer_id", "status", "payment_status", "payment_method", "total_price_snapshot", "discount_amount")
 
 
-def admit_reviews(spark, path):
+def admit_reviews(spark, path, out=None):
     t = _t(spark, path)
-    return M.admit_reviews(_log(t), t.bookings, t.reviews).select("seq", "booking_id", "accepted", "reason", "salon_id", "rating")
+    out = out or scratch(spark, "admit-reviews")
+    admitted = saved(M.admit_reviews(_log(t), t.bookings, t.reviews), f"{out}/decisions")
+    _write(out, reviews=M.new_reviews(admitted, t.reviews), rejects=admitted.filter("not accepted").select("seq", "reason"))
+    return admitted.select("seq", "booking_id", "accepted", "reason", "salon_id", "rating")
 
 
 # --- maintenance ----------------------------------------------------------------------------
 
-def ingest_api_requests(spark, path):
-    return R.ingest_api_requests(_t(spark, path).api_requests)
+def ingest_api_requests(spark, path, out=None):
+    t = _t(spark, path)
+    out = out or scratch(spark, "requests")
+    R.write_request_log(_log(t), f"{out}/requests", f"{out}/invalid_bodies")
+    return R.ingest_api_requests(t.api_requests)
 
 
-def apply_status_changes(spark, path):
+def apply_status_changes(spark, path, out=None):
     t = _t(spark, path)
-    return M.apply_status_changes(_log(t), t.bookings, t.salons, t.users)
+    out = out or scratch(spark, "status-changes")
+    log, known = _log(t), (t.bookings, t.salons, t.users)
+    wanted = R.field("status").isin(*STATUS_CHANGE_TARGETS)
+    _write(
+        out, bookings=M.next_bookings_after_status(log, *known), audit_logs=_audit(t, "bookings"),
+        rejects=M.rejects(log, R.STATUS_CHANGE, M.valid_status_changes(log, *known), _reason(wanted, "invalid_status", "not_found")),
+    )
+    return M.apply_status_changes(log, *known)
+
 
+def _reason(fine: Column, wrong: str, otherwise: str) -> Column:
+    """Why a request was refused: ``wrong`` unless its body is fine, then ``otherwise``."""
+    return F.when(F.coalesce(fine, F.lit(False)), F.lit(otherwise)).otherwise(F.lit(wrong))
 
-def moderate_salons(spark, path):
+
+def moderate_salons(spark, path, out=None):
     t = _t(spark, path)
-    return M.moderate_salons(_log(t), t.salons, t.users)
+    out = out or scratch(spark, "moderation")
+    log = _log(t)
+    wanted = R.field("status").isin(*SALON_STATUSES)
+    _write(
+        out, salons=M.next_salons_after_moderation(log, t.salons, t.users), audit_logs=_audit(t, "moderation"),
+        rejects=M.rejects(log, R.MODERATION, M.valid_moderation(log, t.salons, t.users), _reason(wanted, "invalid_status", "not_allowed")),
+    )
+    return M.moderate_salons(log, t.salons, t.users)
 
 
-def set_commission(spark, path):
+def set_commission(spark, path, out=None):
     t = _t(spark, path)
+    out = out or scratch(spark, "commission")
+    _write(out, salons=M.next_salons_after_commission(_log(t), t.salons, t.users), audit_logs=_audit(t, "commission"))
     return M.set_commission(_log(t), t.salons, t.users)
 
 
-def upsert_hours(spark, path):
+def upsert_hours(spark, path, out=None):
+    t = _t(spark, path)
+    out = out or scratch(spark, "hours")
+    hours = M.upsert_hours(_log(t), t.salon_hours, t.salons)
+    return saved(M.next_salon_hours(hours, t.salon_hours), f"{out}/salon_hours").drop("id")
+
+
+def register_users(spark, path, out=None):
     t = _t(spark, path)
-    return M.upsert_hours(_log(t), t.salon_hours, t.salons)
+    out = out or scratch(spark, "new-users")
+    accepted = saved(M.register_users(_log(t), t.users), f"{out}/accepted")
+    _write(out, users=M.new_rows(accepted.withColumnRenamed("requested_at", "created_at"), t.users),
+           rejects=M.register_user_rejects(_log(t), t.users))
+    return accepted.select("seq", "name", "email", "role")
 
 
-def register_users(spark, path):
+def register_salons(spark, path, out=None):
     t = _t(spark, path)
-    return M.register_users(_log(t), t.users).select("seq", "name", "email", "role")
+    out = out or scratch(spark, "new-salons")
+    accepted = saved(M.register_salons(_log(t), t.users), f"{out}/accepted")
+    _write(out, salons=M.new_salons(accepted, t.salons), salon_hours=M.new_salon_hours(accepted, t.salons, t.salon_hours),
+           audit_logs=_audit(t, "new salons"))
+    return accepted.select("seq", "owner_id", "name", "slug", "city", "category", "status")
 
 
-def register_salons(spark, path):
+def default_hours(spark, path, out=None):
+    """Opening hours for every salon registered in the log."""
     t = _t(spark, path)
-    return M.register_salons(_log(t), t.users).select("seq", "owner_id", "name", "slug", "city", "category", "status")
+    accepted = M.register_salons(_log(t), t.users)
+    _write(out or scratch(spark, "default-hours"), salon_hours=M.new_salon_hours(accepted, t.salons, t.salon_hours))
+    return M.default_hours(accepted.select("seq"))
 
 
-def add_services(spark, path):
+def add_services(spark, path, out=None):
     t = _t(spark, path)
-    return M.add_services(_log(t), t.salons).select("seq", "salon_id", "name", "category", "price", "duration_min", "is_active")
+    out = out or scratch(spark, "new-services")
+    accepted = saved(M.add_services(_log(t), t.salons), f"{out}/accepted")
+    _write(
+        out, services=M.new_rows(accepted.withColumnRenamed("requested_at", "created_at"), t.services), audit_logs=_audit(t, "new services"),
+        rejects=M.rejects(_log(t), R.SERVICE_CREATE, accepted, _reason(M.complete_service(), "missing_fields", "no_salon")),
+    )
+    return accepted.select("seq", "salon_id", "name", "category", "price", "duration_min", "is_active")
 
 
-def add_staff(spark, path):
+def add_staff(spark, path, out=None):
     t = _t(spark, path)
-    return M.add_staff(_log(t), t.salons, t.services).select("seq", "salon_id", "name", "skills")
+    out = out or scratch(spark, "new-staff")
+    accepted = saved(M.add_staff(_log(t), t.salons, t.services), f"{out}/accepted")
+    rows = accepted.select("seq", "salon_id", "name", F.lit(True).alias("is_active"), F.col("requested_at").alias("created_at"))
+    skills = M.new_ids(accepted, t.staff, "staff_id").select("staff_id", F.explode("skills").alias("service_id"))
+    _write(out, staff=M.new_rows(rows, t.staff), staff_services=skills, audit_logs=_audit(t, "new staff"))
+    return accepted.select("seq", "salon_id", "name", "skills")
 
 
-def add_leaves(spark, path):
+def add_leaves(spark, path, out=None):
     t = _t(spark, path)
-    return M.add_leaves(_log(t), t.salons, t.staff)
+    out = out or scratch(spark, "new-leaves")
+    accepted = saved(M.add_leaves(_log(t), t.salons, t.staff), f"{out}/accepted")
+    times = R.for_route(_log(t), R.LEAVE_CREATE).select("seq", F.col("requested_at").alias("created_at"))
+    _write(out, staff_leaves=M.new_rows(accepted.join(times, "seq"), t.staff_leaves))
+    return accepted
 
 
-def patch_services(spark, path):
+def patch_services(spark, path, out=None):
     t = _t(spark, path)
-    return M.patch_services(_log(t), t.services, t.salons)
+    out = out or scratch(spark, "services")
+    log = _log(t)
+    _write(
+        out, services=M.next_services(log, t.services, t.salons), audit_logs=_audit(t, "services"),
+        rejects=M.rejects(log, R.SERVICE_UPDATE, M.valid_service_patches(log, t.services, t.salons), F.lit("not_found")),
+    )
+    return M.patch_services(log, t.services, t.salons)
 
 
-def patch_salons(spark, path):
+def patch_salons(spark, path, out=None):
     t = _t(spark, path)
+    out = out or scratch(spark, "salons")
+    _write(out, salons=M.next_salons_after_patches(_log(t), t.salons, t.users), audit_logs=_audit(t, "salons"))
     return M.patch_salons(_log(t), t.salons, t.users)
 
 
-def soft_delete_rows(spark, path):
+def patch_staff(spark, path, out=None):
+    """Apply owners' updates to staff members and their skills."""
+    t = _t(spark, path)
+    out = out or scratch(spark, "staff")
+    patches = saved(M.valid_staff_patches(_log(t), t.staff, t.salons), f"{out}/patches")
+    staff = saved(M.next_staff(patches, t.staff), f"{out}/staff")
+    skills = saved(M.next_staff_skills(patches, t.staff_services, t.services), f"{out}/staff_services")
+    _write(out, rejects=M.rejects(_log(t), R.STAFF_UPDATE, patches, F.lit("not_found")))
+    return M.patch_staff(patches, staff, skills)
+
+
+def soft_delete_rows(spark, path, out=None):
     t = _t(spark, path)
-    return M.soft_delete_rows(_log(t), t.services, t.staff, t.salons)
+    out = out or scratch(spark, "soft-deletes")
+    deleted = saved(M.soft_delete_rows(_log(t), t.services, t.staff, t.salons), f"{out}/deleted")
+    _write(out, services=M.apply_soft_deletes(t.services, deleted, "service"), staff=M.apply_soft_deletes(t.staff, deleted, "staff"))
+    return deleted
 
 
 def delete_leaves(spark, path):
@@ -471,9 +592,12 @@ def replace_staff_services(spark, path):
     return M.replace_staff_services(_log(t), t.staff, skills, t.salons)
 
 
-def audit_events(spark, path):
+def audit_events(spark, path, out=None):
     t = _t(spark, path)
-    return M.audit_events(_log(t), t.salons, t.services, t.bookings, t.users).drop("metadata_json")
+    out = out or scratch(spark, "audit-events")
+    events = saved(M.audit_events(_log(t), t.salons, t.services, t.bookings, t.users), f"{out}/events")
+    _write(out, audit_logs=M.new_audit_rows(events, t.users, t.audit_logs))
+    return events.drop("metadata_json")
 
 
 def insert_missing(spark, path):
@@ -514,23 +638,23 @@ def cascade_delete(spark, path):
     return kept.join(blocked, "table_name", "left").fillna(0, ["blockers"]) if blocked is not None else kept
 
 
-def reload_tables(spark, path):
+def reload_tables(spark, path, out=None):
     """Write the next state of the maintained tables to new folders and switch readers to them."""
     t = _t(spark, path)
     log = _log(t)
-    salons_next = M.next_salons_after_admin(log, M.next_salons_after_patches(log, t.salons, t.users), t.users)
-    deleted = M.soft_delete_rows(log, t.services, t.staff, t.salons)
+    salons = M.next_salons_after_patches(log, t.salons, t.users)
+    salons = M.next_salons_after_commission(log, M.next_salons_after_moderation(log, salons, t.users), t.users)
+    services = M.last_active(log, t.services, t.salons, R.SERVICE_UPDATE, R.SERVICE_DELETE)
+    staff = M.last_active(log, t.staff, t.salons, R.STAFF_UPDATE, R.STAFF_DELETE)
     nxt = {
         "bookings": M.next_bookings_after_status(log, t.bookings, t.salons, t.users),
-        "salons": salons_next,
-        "salon_hours": M.upsert_hours(log, t.salon_hours, t.salons).join(
-            t.salon_hours.select("salon_id", "day_of_week", "id"), ["salon_id", "day_of_week"], "left"
-        ).select("id", "salon_id", "day_of_week", "open_min", "close_min", "is_closed"),
-        "services": M.apply_soft_deletes(M.next_services(log, t.services, t.salons), deleted, "service"),
-        "staff": M.apply_soft_deletes(t.staff, deleted, "staff"),
+        "salons": salons,
+        "salon_hours": M.next_salon_hours(M.upsert_hours(log, t.salon_hours, t.salons), t.salon_hours),
+        "services": M.with_last_active(M.next_services(log, t.services, t.salons), services),
+        "staff": M.with_last_active(M.next_staff(M.valid_staff_patches(log, t.staff, t.salons), t.staff), staff),
         "staff_leaves": M.delete_leaves(log, t.staff_leaves, t.staff, t.salons),
     }
-    return X.reload_tables(spark, nxt, scratch(spark, "tables"))
+    return X.reload_tables(spark, nxt, out or scratch(spark, "tables"))
 
 
 def request_quota(spark, path):

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from chairside.sources.files import names_in, saved, write_text
+
 
 def json_export(df: DataFrame, path: str) -> None:
     """Write one JSON object per line, keeping NULL fields as null and empty lists as []."""
@@ -20,40 +20,32 @@ def reload_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str)
     """Write each table whole to a new folder, then switch readers to the new set at once.
 
     All tables are written first, each to ``root/<name>/<version>``; only
-    then is the manifest ``root/CURRENT.json`` written (to a temporary name
-    and renamed), so a reader that resolves tables through the manifest sees
-    either the old set or the new one, never a mix. Returns the rows written
+    then does the next numbered file appear in ``root/manifests``. Readers
+    follow the latest one, so they see the old set or the new one, never a
+    mix; a failed write leaves them on the old set. Returns the rows written
     per table.
     """
     version = uuid.uuid4().hex
     counts = []
     locations = {}
     for name, df in tables.items():
-        loc = os.path.join(root, name, version)
-        df.write.mode("errorifexists").parquet(loc)
-        locations[name] = loc
-        counts.append((name, spark.read.parquet(loc).count()))
-    manifest = os.path.join(root, "CURRENT.json")
-    local = manifest.removeprefix("file:")
-    if "://" not in local:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        tmp = f"{local}.{version}.tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"version": version, "tables": locations}, fh)
-        os.replace(tmp, local)
-    else:
-        spark.createDataFrame([(json.dumps({"version": version, "tables": locations}),)], "manifest string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(manifest)
+        locations[name] = f"{root}/{name}/{version}"
+        counts.append((name, saved(df, locations[name]).count()))
+    manifests = f"{root}/manifests"
+    number = max((int(n.removesuffix(".json")) for n in _manifests(spark, root)), default=0) + 1
+    write_text(spark, manifests, f"{number:012d}.json", json.dumps({"version": version, "tables": locations}))
     schema = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
     return spark.createDataFrame(counts, schema)
 
 
+def _manifests(spark: SparkSession, root: str) -> list[str]:
+    return sorted(n for n in names_in(spark, f"{root}/manifests") if n[0].isdigit() and n.endswith(".json"))
+
+
 def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table through the manifest written by ``reload_tables``."""
-    with open(os.path.join(root, "CURRENT.json").removeprefix("file:")) as fh:
-        locations = json.load(fh)["tables"]
-    return spark.read.parquet(locations[name])
+    """Read a table through the latest manifest written by ``reload_tables``."""
+    text = spark.read.text(f"{root}/manifests/{_manifests(spark, root)[-1]}", wholetext=True).first()[0]
+    return spark.read.parquet(json.loads(text)["tables"][name])
 
 
 def jdbc_scan(
@@ -83,4 +75,4 @@ def jdbc_scan(
         return reader.load()
     return reader.options(
         partitionColumn=column, lowerBound=str(lo), upperBound=str(int(hi) + 1), numPartitions=str(partitions)
-    ).load().withColumn("_unused", F.lit(None)).drop("_unused")
+    ).load()

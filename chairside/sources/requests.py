@@ -89,10 +89,10 @@ def invalid_bodies(log: DataFrame) -> DataFrame:
 
 
 def write_request_log(log: DataFrame, path: str, quarantine_path: str) -> None:
-    """Write typed requests partitioned by route, and the invalid bodies beside them."""
+    """Write typed requests partitioned by route (busy routes over several tasks), and the invalid bodies beside them."""
     (
         log.drop("fields", "path_ids")
-        .repartition("route")
+        .hint("rebalance", "route")
         .write.mode("overwrite")
         .partitionBy("route")
         .parquet(path)
@@ -152,6 +152,20 @@ def slot_requests(log: DataFrame) -> DataFrame:
     )
 
 
+def salon_searches(log: DataFrame, default_radius_km: float = 50.0) -> DataFrame:
+    """GET /api/salons requests with their decoded search, category, sort and location, and the whole query string."""
+    def given(key):
+        raw = query_param(F.col("path"), key)
+        return F.coalesce(F.try_url_decode(raw), raw)
+
+    return for_route(log, SALON_SEARCH).select(
+        "seq", F.regexp_extract("path", r"\?(.*)", 1).alias("query"),
+        *[given(key).alias(key) for key in ("search", "category", "sort")],
+        *[given(key).try_cast("double").alias(key) for key in ("lat", "lng")],
+        F.coalesce(given("radius_km").try_cast("double"), F.lit(default_radius_km)).alias("radius_km"),
+    )
+
+
 def search_points(log: DataFrame, default_radius_km: float = 50.0) -> DataFrame:
     """GET /api/salons requests that carry a numeric location, with their radius."""
     p = F.col("path")

@@ -8,8 +8,8 @@ so they are applied to each client's windows in event-time order, and the
 rest wait in a pending table. Per-client state (window starts and counts)
 lives in versioned tables keyed by batch id; a client whose windows have
 both closed before the watermark is dropped from it, since its next hit
-opens fresh windows anyway. ``flush_quota_stream`` finalises what is still
-pending once the input is exhausted.
+opens fresh windows anyway. ``flush_quota_stream`` decides what still waits
+once the input has ended.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from chairside.sources.files import names_in
 from chairside.sources.schemas import API_REQUESTS
 from chairside.streaming.quota import AUTH_LIMIT, FLAGS_SCHEMA, GLOBAL_LIMIT, WINDOW_MINUTES, quota_hits
 from chairside.streaming.state import last_version, read_version, write_version
@@ -106,19 +107,26 @@ def quota_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root
               window_minutes * 60_000_000, limit, auth_limit)
 
 
-def _finalise(spark, final, clients, still, new_seen, new_max, watermark, batch_id, state_root, out_root, window_us, limit, auth_limit):
-    touched = final.select("client").distinct()
-    st = clients.join(touched, "client", "left_semi")
+def _limited(final: DataFrame, clients: DataFrame, window_us: int, limit: int, auth_limit: int) -> DataFrame:
+    """Flags of the given hits, and the windows that they leave their clients with."""
+    st = clients.join(final.select("client").distinct(), "client", "left_semi")
     mixed = final.select(
         "seq", "client", "ts", "is_auth", *[F.lit(None).cast("long").alias(c) for c in ("w", "c", "aw", "ac")], F.lit("hit").alias("kind")
     ).unionByName(st.select(
         F.lit(None).cast("long").alias("seq"), "client", F.lit(None).cast("long").alias("ts"), F.lit(None).cast("boolean").alias("is_auth"),
         "w", "c", "aw", "ac", F.lit("state").alias("kind"),
     ))
-    res = mixed.groupBy("client").applyInPandas(_apply(window_us, limit, auth_limit), RESULT_SCHEMA).checkpoint()
-    res.filter(F.col("kind") == "flag").select(*[f.name for f in FLAGS_SCHEMA.fields]).write.mode("overwrite").parquet(
-        os.path.join(out_root, f"batch={batch_id}")
-    )
+    return mixed.groupBy("client").applyInPandas(_apply(window_us, limit, auth_limit), RESULT_SCHEMA)
+
+
+def _write_flags(limited: DataFrame, path: str) -> None:
+    limited.filter(F.col("kind") == "flag").select(*FLAGS_SCHEMA.names).write.mode("overwrite").parquet(path)
+
+
+def _finalise(spark, final, clients, still, new_seen, new_max, watermark, batch_id, state_root, out_root, window_us, limit, auth_limit):
+    res = _limited(final, clients, window_us, limit, auth_limit).checkpoint()
+    _write_flags(res, os.path.join(out_root, f"batch={batch_id}"))
+    touched = final.select("client").distinct()
     new_states = res.filter(F.col("kind") == "state").select("client", "w", "c", "aw", "ac")
     nxt = clients.join(touched, "client", "left_anti").unionByName(new_states)
     if watermark is not None:
@@ -149,16 +157,24 @@ def run_quota_stream(spark: SparkSession, source_dir: str, work_dir: str, max_fi
 
 def flush_quota_stream(spark: SparkSession, work_dir: str, window_minutes: int = WINDOW_MINUTES,
                        limit: int = GLOBAL_LIMIT, auth_limit: int = AUTH_LIMIT) -> None:
-    """Finalise the hits still pending after the input is exhausted (written as batch 'final')."""
-    state_root, out_root = os.path.join(work_dir, "state"), os.path.join(work_dir, "out")
-    last = last_version(state_root, "meta")
+    """Decide the hits that still wait when the input has ended.
+
+    The stream's state stays as it is. If the stream goes on later, it decides
+    these hits itself, and the flushed decisions no longer count.
+    """
+    state_root = os.path.join(work_dir, "state")
+    last = last_version(spark, state_root, "meta")
     pending = read_version(spark, state_root, "pending", last, PENDING_SCHEMA)
     clients = read_version(spark, state_root, "clients", last, CLIENT_SCHEMA)
-    meta = read_version(spark, state_root, "meta", last, META_SCHEMA).collect()
-    m = meta[0] if meta else {"max_seq": None, "max_ts": None}
-    _finalise(spark, pending, clients, pending.limit(0), m["max_seq"], m["max_ts"], None, 10**9 + last, state_root, out_root,
-              window_minutes * 60_000_000, limit, auth_limit)
+    _write_flags(_limited(pending, clients, window_minutes * 60_000_000, limit, auth_limit), _flushed(work_dir, last))
+
+
+def _flushed(work_dir: str, batch_id: int) -> str:
+    return os.path.join(work_dir, "flushed", f"after={batch_id}")
 
 
-def quota_stream_output(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(FLAGS_SCHEMA).parquet(out_root).select(*[f.name for f in FLAGS_SCHEMA.fields])
+def quota_stream_output(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All decisions so far: those of the batches, and those flushed after the latest batch."""
+    flushed = _flushed(work_dir, last_version(spark, os.path.join(work_dir, "state"), "meta"))
+    paths = [os.path.join(work_dir, "out", "batch=*"), *([flushed] if names_in(spark, flushed) else [])]
+    return spark.read.schema(FLAGS_SCHEMA).parquet(*paths)

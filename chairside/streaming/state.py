@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chairside.sources.files import names_in
+
 
 def version_path(root: str, name: str, batch_id: int) -> str:
     return os.path.join(root, name, f"v={batch_id}")
@@ -28,14 +30,8 @@ def write_version(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, name, batch_id))
 
 
-def last_version(root: str, name: str) -> int:
+def last_version(spark: SparkSession, root: str, name: str) -> int:
     """Highest batch id with a completed version of ``name``, or -1."""
-    folder = os.path.join(root, name).removeprefix("file:")
-    if not os.path.isdir(folder):
-        return -1
-    done = [
-        int(d.split("=", 1)[1])
-        for d in os.listdir(folder)
-        if d.startswith("v=") and os.path.exists(os.path.join(folder, d, "_SUCCESS"))
-    ]
+    versions = [v for v in names_in(spark, f"{root}/{name}") if v.startswith("v=")]
+    done = [int(v[2:]) for v in versions if "_SUCCESS" in names_in(spark, f"{root}/{name}/{v}")]
     return max(done, default=-1)

@@ -3,8 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from chairside.functions.expressions import haversine_km
 from chairside.operators import discovery as D
 from chairside.sources.schemas import SALON_HOURS, SALONS
 from oracle import rows_of_spark
@@ -14,6 +17,16 @@ POINTS = StructType([StructField("seq", LongType()), StructField("lat", DoubleTy
                      StructField("radius_km", DoubleType())])
 
 
+def salons_near_brute_force(points: DataFrame, salons: DataFrame) -> DataFrame:
+    """The same answer by comparing every point with every salon."""
+    s = salons.filter("status = 'approved'").select(F.col("id").alias("salon_id"), F.col("lat").cast("double").alias("s_lat"), F.col("lng").cast("double").alias("s_lng"))
+    pairs = points.crossJoin(s).select(
+        "seq", "salon_id", haversine_km(F.col("lat"), F.col("lng"), F.col("s_lat"), F.col("s_lng")).alias("distance_km"), "radius_km"
+    ).filter(F.col("distance_km") <= F.col("radius_km"))
+    w = Window.partitionBy("seq").orderBy(F.col("distance_km").asc(), F.col("salon_id").asc())
+    return pairs.select("seq", "salon_id", "distance_km", F.row_number().over(w).alias("rank"))
+
+
 def _salons(spark):
     rows = [
         (1, None, "Coastal 100% Cuts", "a", None, None, "Port", Decimal("10.5"), Decimal("20.25"), "Hair", None, None, None, "approved", None, None, None, T0),
@@ -31,7 +44,7 @@ def test_grid_join_equals_brute_force(spark):
         POINTS,
     )
     salons = _salons(spark)
-    assert rows_of_spark(D.salons_near(pts, salons)) == rows_of_spark(D.salons_near_brute_force(pts, salons))
+    assert rows_of_spark(D.salons_near(pts, salons)) == rows_of_spark(salons_near_brute_force(pts, salons))
 
 
 def test_text_search_is_literal_and_ignores_case(spark):
