@@ -16,8 +16,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chairside.llm.samples import labelled_sample
+from chairside.llm.storage import materialised
 from chairside.llm.text import ALPHANUMERIC, Spans, Texts, repeated, slices, within
 
 #: Bytes of the word beginnings that are terms of their own, besides whole words.
@@ -38,19 +40,22 @@ def terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(index), np.concatenate(found)
 
 
-def marking_terms(text: np.ndarray, term: np.ndarray, labels: np.ndarray, most: int) -> np.ndarray:
-    """Terms found at least three times as often in toxic examples, with a log-likelihood ratio that chance gives to few of so many terms."""
-    _, later = repeated(within(term, text))
-    text, term = text[~later], term[~later]
-    known, place = np.unique(term, return_inverse=True)
-    total, toxic = len(labels), int(labels.sum())
-    a = np.bincount(place, labels[text], len(known))
-    n = np.bincount(place, minlength=len(known))
-    cells = ((a, toxic * n / total), (n - a, (total - toxic) * n / total), (toxic - a, toxic * (total - n) / total), (total - toxic - n + a, (total - toxic) * (total - n) / total))
-    g = 2 * sum(x * np.log(np.maximum(x, 1e-12) / np.maximum(e, 1e-12)) for x, e in cells)
-    good = (g >= 2 * np.log(len(known))) & (a * max(total - toxic, 1) >= 3 * (n - a) * max(toxic, 1))
-    order = np.flatnonzero(good)[np.argsort(-g[good], kind="stable")][:most]
-    return np.sort(known[order])
+def marking_terms(counts: DataFrame, total: int, toxic: int, most: int) -> np.ndarray:
+    """Terms found at least three times as often in toxic examples, with a log-likelihood ratio that chance gives to few of so many terms.
+
+    ``counts`` has, for each term, how many examples (n) and toxic examples (a) hold it.
+    """
+    n, a, size = F.col("n").cast("double"), F.col("a").cast("double"), float(max(total, 1))
+    cells = (
+        (a, n * toxic / size), (n - a, n * (total - toxic) / size),
+        (toxic - a, (total - n) * toxic / size), (total - toxic - n + a, (total - n) * (total - toxic) / size),
+    )
+    least = F.lit(1e-12)
+    g = sum(2 * x * F.log(F.greatest(x, least) / F.greatest(e, least)) for x, e in cells)
+    often = a * max(total - toxic, 1) >= (n - a) * 3 * max(toxic, 1)
+    chance = 2 * float(np.log(max(counts.count(), 1)))
+    best = counts.withColumn("g", g).where(often & (F.col("g") >= chance)).orderBy(F.desc("g"), "term").limit(most)
+    return np.sort(np.array([r.term for r in best.select("term").collect()], np.int64).view(np.uint64))
 
 
 def vectors(text: np.ndarray, term: np.ndarray, n_texts: int, vocabulary: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -146,25 +151,22 @@ def build_model(ids: list, rows: list[tuple[np.ndarray, np.ndarray]], labels: np
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, neighbours: int = 15, max_terms: int = 4096) -> ToxicityModel:
     """Fit on at most ``per_label`` documents of each label (1: toxic); ``docs`` has id and text, ``labels`` id and label.
 
-    Terms are chosen on the sample; their document frequencies count all of ``docs``.
+    Terms are chosen on the sample, by tasks that count them; only the chosen ones reach the driver. Their document frequencies count all of ``docs``.
     """
     spark, kind = docs.sparkSession, docs.schema["id"].dataType.simpleString()
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
             text, term = terms(texts)
-            order = np.argsort(text, kind="stable")
-            own = np.split(term[order], np.searchsorted(text[order], np.arange(1, len(texts))))
-            packed = [np.column_stack([found, n.astype(np.uint64)]).tobytes() for found, n in (np.unique(x, return_counts=True) for x in own)]
-            yield pa.RecordBatch.from_pydict({"id": part.column(0), "label": part.column(2), "terms": packed})
-
-    sample = labelled_sample(docs, labels.withColumn("label", labels["label"].cast("int")), per_label).select("id", "text", "label")
-    rows = sample.mapInArrow(extract, f"id {kind}, label int, terms binary").toPandas().sort_values("id", kind="stable")
-    held = [np.frombuffer(x, np.uint64).reshape(-1, 2) for x in rows["terms"]]
-    marks = rows["label"].to_numpy(np.int64)
-    text = np.repeat(np.arange(len(held)), [len(x) for x in held])
-    everything = np.concatenate(held) if held else np.zeros((0, 2), np.uint64)
-    vocabulary = marking_terms(text, everything[:, 0], marks, max_terms) if len(text) else np.zeros(0, np.uint64)
+            _, later = repeated(within(term, text))
+            known, place = np.unique(term[~later], return_inverse=True)
+            toxic = np.bincount(place, part.column(2).to_numpy()[text[~later]], len(known)).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"term": known.view(np.int64), "a": toxic, "n": np.bincount(place, minlength=len(known))})
+
+    sample = materialised(labelled_sample(docs, labels.withColumn("label", labels["label"].cast("int")), per_label).select("id", "text", "label"))
+    counts = materialised(sample.mapInArrow(tally, "term long, a long, n long").groupBy("term").agg(F.sum("a").alias("a"), F.sum("n").alias("n")))
+    total, toxic = sample.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    vocabulary = marking_terms(counts, total, toxic, max_terms)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,12 +181,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, ne
     counted = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").sum("n").toPandas().sort_values("term")
     n_docs = counted["sum(n)"].to_numpy()
     idf = np.log((1 + n_docs[-1]) / (1 + n_docs[:-1])) + 1 if len(n_docs) else np.zeros(0)
-    examples = []
-    for x in held:
-        at = np.searchsorted(vocabulary, x[:, 0])
-        good = np.isin(x[:, 0], vocabulary)
-        examples.append((at[good], x[good, 1].astype(float)))
-    return build_model(rows["id"].tolist(), examples, marks, vocabulary, idf, neighbours)
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in slices(batches):
+            found = vectors(*terms(texts), len(texts), shared.value)
+            yield pa.RecordBatch.from_pydict({
+                "id": part.column(0), "label": part.column(2),
+                "terms": pa.array([t for t, _ in found], pa.list_(pa.int64())), "counts": pa.array([n for _, n in found], pa.list_(pa.float64())),
+            })
+
+    rows = sample.mapInArrow(extract, f"id {kind}, label int, terms array<long>, counts array<double>").toPandas().sort_values("id", kind="stable")
+    examples = [(np.asarray(t, np.int64), np.asarray(n, float)) for t, n in zip(rows["terms"], rows["counts"], strict=True)]
+    return build_model(rows["id"].tolist(), examples, rows["label"].to_numpy(np.int64), vocabulary, idf, neighbours)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
