@@ -22,6 +22,7 @@ from chairside.functions.expressions import DEFAULT_AS_OF, SALON_STATUSES, STATU
 from chairside.operators import analytics as A
 from chairside.operators import availability as V
 from chairside.operators import discovery as D
+from chairside.operators import insights as N
 from chairside.operators import intake as I
 from chairside.operators import maintenance as M
 from chairside.operators import reports as P
@@ -428,6 +429,23 @@ def append_bookings(spark, path, out=None):
     return new.select("id", "seq", "customer_id", "status", "payment_status", "payment_method", "total_price_snapshot", "discount_amount")
 
 
+def price_audit(spark, path):
+    t = _t(spark, path)
+    return N.price_audit(t.booking_services, t.bookings, t.services, t.audit_logs)
+
+
+def booking_funnel(spark, path):
+    t = _t(spark, path)
+    decided = saved(_decisions(t).select("seq", "accepted"), f"{scratch(spark, 'booking-funnel')}/decisions")
+    return N.booking_funnel(t.api_requests, t.salons, decided)
+
+
+def rebooking_offers(spark, path):
+    t = _t(spark, path)
+    decided = saved(_decisions(t), f"{scratch(spark, 'rebooking-offers')}/decisions")
+    return N.rebooking_offers(decided, t.salon_hours, t.staff, t.staff_leaves, t.bookings)
+
+
 def admit_reviews(spark, path, out=None):
     t = _t(spark, path)
     out = out or scratch(spark, "admit-reviews")

@@ -26,6 +26,7 @@ from chairside.functions.expressions import (
 BOOKING_CREATE = "POST /api/bookings"
 SLOT_SEARCH = "GET /api/salons/{id}/slots"
 SALON_SEARCH = "GET /api/salons"
+SALON_PROFILE = "GET /api/salons/{id}"
 REVIEW_CREATE = "POST /api/bookings/{id}/review"
 STATUS_CHANGE = "PATCH /api/bookings/{id}/status"
 MODERATION = "PATCH /api/admin/salons/{id}/status"

@@ -42,13 +42,12 @@ def quota_hits(log: DataFrame) -> DataFrame:
     )
 
 
-def burst_ids(hits: DataFrame, gap_minutes: int = WINDOW_MINUTES, bucket_minutes: int = 60) -> DataFrame:
-    """Tag each hit with its burst: the seq of the first hit after a gap of at least ``gap_minutes``.
+def burst_ids(hits: DataFrame, gap_us: int, bucket_minutes: int = 60) -> DataFrame:
+    """Tag each hit with its burst: the seq of the first hit after a gap of at least ``gap_us`` microseconds.
 
     Lags and running maxima are taken inside (client, hour bucket) windows;
     the carry between buckets comes from a small per-bucket summary.
     """
-    gap = gap_minutes * 60_000_000
     h = hits.withColumn("_b", F.floor(F.col("ts") / F.lit(bucket_minutes * 60_000_000)))
     order = [F.col("ts").asc(), F.col("seq").asc()]
     w_in = Window.partitionBy("client", "_b").orderBy(*order)
@@ -58,7 +57,7 @@ def burst_ids(hits: DataFrame, gap_minutes: int = WINDOW_MINUTES, bucket_minutes
     # First pass: which hits open a burst.
     j = h.join(summary.select("client", "_b", "_prev_ts"), ["client", "_b"])
     prev = F.coalesce(F.lag("ts").over(w_in), F.col("_prev_ts"))
-    j = j.withColumn("_start", prev.isNull() | (F.col("ts") - prev >= F.lit(gap)))
+    j = j.withColumn("_start", prev.isNull() | (F.col("ts") - prev >= F.lit(gap_us)))
     # Second pass: the latest burst start at or before each hit.
     starts = j.filter("_start").groupBy("client", "_b").agg(F.max(F.struct("ts", "seq")).alias("_s"))
     buckets = summary.select("client", "_b").join(starts, ["client", "_b"], "left")
@@ -119,7 +118,7 @@ def request_quota(
     Bursts are hash-partitioned, so a hot client's bursts spread over many
     tasks; each task streams its sorted hits through the sequential rule.
     """
-    tagged = burst_ids(quota_hits(log), window_minutes)
+    tagged = burst_ids(quota_hits(log), window_minutes * 60_000_000)
     parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = tagged.repartition(parts, "client", "burst").sortWithinPartitions("client", "burst", "ts", "seq")
     return ordered.mapInPandas(_limit_sorted(window_minutes * 60_000_000, limit, auth_limit), FLAGS_SCHEMA)

@@ -13,6 +13,7 @@ KEYED = {
     "booking_detail": ["booking_id"], "booking_tabs": ["booking_id"], "admit_bookings": ["seq"],
     "ingest_api_requests": ["seq"], "slot_summary": ["seq", "start_min"], "upsert_hours": ["salon_id", "day_of_week"],
     "request_quota": ["seq"], "admit_reviews": ["seq"], "audit_page": ["id"],
+    "price_audit": ["line_id"], "booking_funnel": ["salon_id"], "rebooking_offers": ["seq"],
 }
 
 
