@@ -1,30 +1,33 @@
-"""Log-probabilities of texts under a weighted backoff automaton.
-
-Word counts come from the whole training corpus and are exact. Frequent words
-also form longer n-grams, and those seen often enough become states: a state
-knows its next words, and has a failure arc to the state of its shorter context,
-which costs the backoff weight. One pass from left to right carries the state
-and adds up log-probabilities. Words too rare to be sent to every task always
-leave the automaton at its root, so their counts are joined in afterwards.
+"""Log-probabilities of texts under a backoff model of up to three words.
+
+All words of the training corpus are counted, and all word pairs and triples
+seen often enough. A text's log-probability is a sum of one weight for each of
+its words, pairs and triples: an n-gram's weight is what it adds to backing off
+to its last words, and what it costs to back off from it later. The weights are a
+Spark table joined to the texts' n-grams by key. The most frequent ones are also
+sent to every task, so that common n-grams needn't be shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chairside.llm.storage import materialised
-from chairside.llm.text import WHITESPACE, Texts, slices
+from chairside.llm.text import WHITESPACE, Texts, mix, slices
 
 #: The key of the token that ends every text.
 END = np.uint64(0x0E0D0F7E87000001)
-WORD_BITS = 20
+ORDER = 3
+#: What each pair and triple gives up to the words not seen after its context.
+DISCOUNT = 0.75
+FILTER_BITS = 26
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -35,99 +38,126 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return out, words.of + np.arange(len(texts) + 1)
 
 
-def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of the counts of equal keys."""
-    keys, n = np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts])
+def joined(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Keys of n-grams from the keys of all their words but the last, and of all but the first."""
+    return mix(mix(head) + tail)
+
+
+def ngrams(keys: np.ndarray, of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one token, two and so on up to ``ORDER``: the key from each position on, and whether it lies within one text."""
+    last, whole = np.zeros(len(keys), bool), np.ones(len(keys), bool)
+    last[of[1:] - 1] = True
+    yield keys, whole
+    for k in range(1, ORDER):
+        keys, whole = joined(keys[:-1], keys[1:]), whole[:-1] & ~last[k - 1 : len(last) - 1]
+        yield keys, whole
+
+
+def _tally(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Equal rows once, with the sums of their counts, which come last."""
+    *columns, n = (np.concatenate(c) for c in zip(*parts, strict=True))
+    keys = joined(*columns) if len(columns) > 1 else columns[0]
     order = np.argsort(keys)
-    keys, n = keys[order], n[order]
+    keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return keys[first], np.add.reduceat(n, first) if len(first) else n
+    return *(c[order[first]] for c in columns), np.add.reduceat(n[order], first) if len(first) else n
 
 
-def _counted(docs: DataFrame, keys_of: Callable[[Texts], np.ndarray], most: int = 4_000_000) -> DataFrame:
-    """Counts of the 64-bit keys that ``keys_of`` finds in texts; a task adds them up until it holds ``most``."""
+def _counted(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, ...]], names: list[str], most: int = 3_000_000) -> DataFrame:
+    """Counts of the rows of 64-bit keys that ``find`` gives for texts; a task adds them up until it holds ``most``."""
+
+    def batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        *columns, n = _tally(held)
+        return pa.RecordBatch.from_pydict({k: c.view(np.int64) for k, c in zip(names, columns, strict=True)} | {"n": n})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
         for _, texts in slices(batches):
-            keys = np.sort(keys_of(texts))
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-            held.append((keys[first], np.diff(np.append(first, len(keys)))))
-            if sum(len(k) for k, _ in held) > most:
-                keys, n = _tally(held)
-                yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
+            found = find(texts)
+            held.append(_tally([(*found, np.ones(len(found[0]), np.int64))]))
+            if sum(len(x[0]) for x in held) > most:
+                yield batch(held)
                 held = []
         if held:
-            keys, n = _tally(held)
-            yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
+            yield batch(held)
+
+    return docs.select("text").mapInArrow(count, ", ".join(f"{k} long" for k in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A Bloom filter of fixed size over the column key; the fuller it is, the more other keys it lets through."""
+    mask = (1 << FILTER_BITS) - 1
+    places = F.explode(F.array(*[F.shiftrightunsigned("key", k * FILTER_BITS).bitwiseAND(F.lit(mask)) for k in range(2)]))
+    bits = keys.select(places.alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow()
+    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    out[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    return out.view(np.uint8)
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for all keys in the filter, and for few others."""
+    out = np.ones(len(keys), bool)
+    for k in range(2):
+        at = (keys >> np.uint64(k * FILTER_BITS)).view(np.int64) & ((1 << FILTER_BITS) - 1)
+        out &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+    return out
+
+
+def _count_ngrams(docs: DataFrame, size: int, shorter: DataFrame, least: int) -> DataFrame:
+    """All n-grams of ``size`` tokens seen ``least`` times or more: key, head, tail and n.
+
+    Their heads and tails are seen as often at least, so n-grams with others aren't counted.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(shorter))
 
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    def find(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        levels = list(islice(ngrams(*tokens(texts)), size))
+        parts, whole = levels[size - 2][0], levels[size - 1][1]
+        often = may_hold(shared.value, parts)
+        good = whole & often[:-1] & often[1:]
+        return parts[:-1][good], parts[1:][good]
 
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            head, tail = (batch.column(k).to_numpy().view(np.uint64) for k in range(2))
+            yield pa.RecordBatch.from_arrays([pa.array(joined(head, tail).view(np.int64)), *batch.columns], ["key", "head", "tail", "n"])
 
-def _most_frequent(counts: DataFrame, most: int, least: int = 1) -> pd.DataFrame:
-    """The rows of all counts from some power of two on, ``least`` or higher, at most ``most`` rows."""
-    tiers = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("tier")).count().toPandas().sort_values("tier", ascending=False)
-    fitting = tiers["tier"][tiers["count"].cumsum() <= most]
-    if not len(fitting):
-        return pd.DataFrame({"key": np.zeros(0, np.int64), "n": np.zeros(0, np.int64)})
-    return counts.where((F.col("n") >= (1 << int(fitting.min()))) & (F.col("n") >= least)).toPandas()
+    counts = _counted(docs, find, ["head", "tail"]).where(F.col("n") >= least)
+    return materialised(counts.mapInArrow(add_keys, "key long, head long, tail long, n long"))
+
+
+def _weigh(grams: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(key, n, p, score) of n-grams, and (key, backoff) of the contexts they follow.
+
+    ``p`` is the last word's probability after the others, ``score`` its log10 less that of backing off. A context's
+    backoff weight spreads what the discount leaves over the words not seen after it, so probabilities sum to one.
+    """
+    least = F.lit(1e-12)
+    met = materialised(grams.join(shorter.select(F.col("key").alias("tail"), F.col("p").alias("lower")), "tail").drop("tail"))
+    after = met.groupBy("head").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"), F.sum("lower").alias("covered"))
+    left = (F.col("times") - F.col("followed") + DISCOUNT * F.col("kinds")) / F.col("times")
+    backoff = F.log10(F.greatest(left, least) / F.greatest(1 - F.col("covered"), least))
+    contexts = materialised(after.join(shorter.select(F.col("key").alias("head"), F.col("n").alias("times")), "head").select("head", "times", backoff.alias("backoff")))
+    p = (F.col("n") - DISCOUNT) / F.col("times")
+    weighed = met.join(contexts, "head").select("key", "n", p.alias("p"), (F.log10(p) - F.col("backoff") - F.log10("lower")).alias("score"))
+    return materialised(weighed), contexts.select(F.col("head").alias("key"), "backoff")
 
 
 @dataclass
-class Automaton:
-    """Listed words (sorted keys; word 0 is any other) and the states of frequent n-grams.
+class LanguageModel:
+    """Totals of the training corpus, the weights of its most frequent n-grams by sorted key, and a filter of all pairs and triples.
 
-    State 0 is the root, ``start`` the state after a word alone. ``arc`` holds
-    ``state << WORD_BITS | word`` with the next state in ``follow`` and a log10
-    probability in ``chance``; ``fail`` and ``backoff`` lead to shorter contexts.
+    ``seen`` is a word's count, 0 for longer n-grams; the weights of n-grams seen less than ``listed_from`` times are only in the table.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
     n_tokens: int
     n_words: int
-    singles: int
-    start: np.ndarray
-    fail: np.ndarray
-    backoff: np.ndarray
-    arc: np.ndarray
-    follow: np.ndarray
-    chance: np.ndarray
-
-    @property
-    def discount(self) -> float:
-        """What each known word gives up so that unknown ones get as much as words seen once had."""
-        return min(max(self.singles / max(self.n_words, 1), 0.01), 0.99)
-
-    def words(self, keys: np.ndarray) -> np.ndarray:
-        return _place(self.keys, keys)
-
-    def root(self) -> np.ndarray:
-        """log10 probabilities of the listed words alone; 0 for the others, which are added later."""
-        return np.concatenate([[0.0], np.log10(np.maximum(self.counts - self.discount, 1e-9) / max(self.n_tokens, 1))])
-
-    def reader(self) -> Callable[[list[int], list[float]], float]:
-        """The log-probability of a text, given its words and what each has alone; unlisted words' own share is left out."""
-        arcs = dict(zip(self.arc.tolist(), zip(self.follow.tolist(), self.chance.tolist(), strict=True), strict=True))
-        fail, backoff, start = self.fail.tolist(), self.backoff.tolist(), self.start.tolist()
-
-        def read(words: list[int], alone: list[float]) -> float:
-            total, state = 0.0, 0
-            for word, single in zip(words, alone, strict=True):
-                while state:
-                    arc = arcs.get(state << WORD_BITS | word)
-                    if arc:
-                        state = arc[0]
-                        total += arc[1]
-                        break
-                    total += backoff[state]
-                    state = fail[state]
-                else:
-                    state = start[word]
-                    total += single
-            return total
-
-        return read
+    unseen: float
+    listed_from: int
+    keys: np.ndarray
+    seen: np.ndarray
+    score: np.ndarray
+    bits: np.ndarray
 
 
 def _place(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -138,145 +168,95 @@ def _place(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at + 1, 0)
 
 
-def build_automaton(model: Automaton, pairs: pd.DataFrame, triples: pd.DataFrame) -> Automaton:
-    """States and arcs from counts of word pairs and triples, packed ``WORD_BITS`` to a word, with absolute discounting.
+def _listed_from(weights: DataFrame, most: int) -> int:
+    """The lowest count that at most ``most`` n-grams reach."""
+    sizes = weights.groupBy(F.least("n", F.lit(1_000_000)).alias("n")).count().toPandas().sort_values("n", ascending=False)
+    fitting = sizes["n"][sizes["count"].cumsum() <= most]
+    return int(fitting.min()) if len(fitting) else 1 << 62
 
-    A context's arcs share what the discount leaves; its backoff weight spreads
-    the rest over the words without an arc, so each state's probabilities sum to one.
-    """
-    mask, off = (1 << WORD_BITS) - 1, 0.75
-    alone, count = 10 ** model.root(), np.concatenate([[0], model.counts])
-    pairs, triples = pairs.sort_values("key"), triples.sort_values("key")
-    pair, n_pair = pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
-    triple, n_triple = triples["key"].to_numpy(np.int64), triples["n"].to_numpy(np.int64)
-    known = _place(pair, triple >> WORD_BITS) > 0
-    triple, n_triple = triple[known], n_triple[known]
-    single, double = np.unique(pair >> WORD_BITS), np.unique(triple >> WORD_BITS)
-    n_states = 1 + len(single) + len(double)
-    model.start = _place(single, np.arange(len(model.keys) + 1))
-
-    def after(last_two: np.ndarray) -> np.ndarray:
-        """The state of the last two words, or of the last."""
-        deep = _place(double, last_two)
-        return np.where(deep > 0, deep + len(single), model.start[last_two & mask])
-
-    def weights(state: np.ndarray, given: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        rest = [np.maximum(1 - np.bincount(state, x, n_states), 1e-9) for x in (given, lower)]
-        return rest[0] / rest[1]
-
-    one = model.start[pair >> WORD_BITS]
-    p_pair = (n_pair - off) / count[pair >> WORD_BITS]
-    weight = weights(one, p_pair, alone[pair & mask])
-    two = _place(double, triple >> WORD_BITS) + len(single)
-    p_triple = (n_triple - off) / n_pair[_place(pair, triple >> WORD_BITS) - 1]
-    tail = triple & ((1 << 2 * WORD_BITS) - 1)
-    held, state = _place(pair, tail), model.start[tail >> WORD_BITS]
-    backed_off = np.where(state > 0, weight[state], 1.0) * alone[triple & mask]
-    shorter = np.where(held > 0, np.append(p_pair, 0.0)[held - 1], backed_off)
-    weight[1 + len(single) :] = weights(two, p_triple, shorter)[1 + len(single) :]
-    weight[0] = 1.0
-    model.fail = np.concatenate([np.zeros(1 + len(single), np.int64), model.start[double & mask]])
-    model.backoff = np.log10(weight)
-    model.arc = np.concatenate([one << WORD_BITS | (pair & mask), two << WORD_BITS | (triple & mask)])
-    model.follow = np.concatenate([after(pair), after(tail)])
-    model.chance = np.log10(np.concatenate([p_pair, p_triple]))
-    return model
-
-
-def train(docs: DataFrame, max_listed: int = 150_000, pair_words: int = 4096, triple_words: int = 512, max_ngrams: int = 150_000, least: int = 4) -> tuple[Automaton, DataFrame]:
-    """The automaton and the exact counts (key, n) of all tokens in ``docs``, which has a column text.
-
-    The ``max_listed`` most frequent words go to every task. Pairs are counted
-    among the ``pair_words`` most frequent, triples among the ``triple_words``
-    most frequent; of each, those seen ``least`` times or more become arcs, the
-    most frequent ``max_ngrams`` at most. Everything else backs off.
+
+def train(docs: DataFrame, max_listed: int = 1_000_000, least: int = 4) -> tuple[LanguageModel, DataFrame]:
+    """The model and its weights (key, n, seen, score) from ``docs``, which has a column text.
+
+    All words count, and all pairs and triples seen ``least`` times or more. The
+    ``max_listed`` most frequent go to every task, which changes no result.
     """
-    counts = materialised(_counted(docs, lambda texts: tokens(texts)[0]))
-    n_tokens, n_words, singles = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    listed = _most_frequent(counts, min(max_listed, (1 << WORD_BITS) - 2))
-    keys, n = listed["key"].to_numpy(np.int64).view(np.uint64), listed["n"].to_numpy(np.int64)
+    words = materialised(_counted(docs, lambda texts: (tokens(texts)[0],), ["key"]))
+    total, known, singles = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    # each known word gives up so much that unknown ones get as much as words seen once had
+    discount = min(max(singles / max(known, 1), 0.01), 0.99)
+    unseen = float(np.log10(max(discount * known / total, 1e-12))) if total else 0.0
+    p = (F.col("n") - discount) / max(total, 1)
+    shorter = words.select("key", "n", p.alias("p"), (F.log10(p) - unseen).alias("score"))
+    levels = []
+    for size in range(2, ORDER + 1):
+        grams, contexts = _weigh(_count_ngrams(docs, size, shorter.where(F.col("n") >= least), least), shorter)
+        levels.append(shorter.join(contexts, "key", "left").withColumn("score", F.col("score") + F.coalesce("backoff", F.lit(0.0))))
+        shorter = grams
+    levels.append(shorter)
+    weights = levels[0].select("key", "n", F.col("n").alias("seen"), "score")
+    for level in levels[1:]:
+        weights = weights.unionByName(level.select("key", "n", F.lit(0).cast("long").alias("seen"), "score"))
+    weights = materialised(weights)
+    listed_from = _listed_from(weights, max_listed)
+    listed = weights.where(F.col("n") >= listed_from).select("key", "seen", "score").toArrow()
+    keys = listed["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    model = Automaton(keys[order], n[order], n_tokens, n_words, singles, *(np.zeros(0, np.int64) for _ in range(6)))
-    ranks = np.empty(len(keys) + 1, np.int64)
-    ranks[0] = 1 << 40
-    ranks[1:][np.lexsort((model.keys, -model.counts))] = np.arange(len(keys))
-    shared = docs.sparkSession.sparkContext.broadcast((model, ranks))
-
-    def grams(size: int, most: int):
-        def find(texts: Texts) -> np.ndarray:
-            model, ranks = shared.value
-            keys, of = tokens(texts)
-            words = model.words(keys)
-            good = ranks[words] < most
-            ends = np.zeros(len(words), bool)
-            ends[of[1:] - 1] = True
-            n = max(len(words) - size + 1, 0)
-            whole, packed = np.ones(n, bool), np.zeros(n, np.int64)
-            for k in range(size):
-                whole &= good[k : k + n]
-                if k < size - 1:
-                    whole &= ~ends[k : k + n]
-                packed = (packed << WORD_BITS) | words[k : k + n]
-            return packed[whole].view(np.uint64)
-
-        return find
-
-    found = []
-    for size, most in ((2, pair_words), (3, triple_words)):
-        found.append(_most_frequent(materialised(_counted(docs, grams(size, most)).where(F.col("n") >= least)), max_ngrams, least))
-    return build_automaton(model, *found), counts
-
-
-def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    seen, score = (np.concatenate([[0], listed[c].to_numpy()[order]]) for c in ("seen", "score"))
+    return LanguageModel(total, known, unseen, listed_from, keys[order], seen, score, key_filter(weights.where("seen = 0"))), weights
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, n_tokens, n_known, train_tokens, base_score and score.
 
     ``base_score`` adds log10 of each token's count plus 0.1, over all tokens plus
-    0.1 for every known word and one unknown; ``score`` is the automaton's. Null
+    0.1 for every known word and one unknown; ``score`` is the backoff model's. Null
     and empty texts consist of the end token. Repeated rows score alike, each by itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    total, known = model.n_tokens, model.n_words
-    bottom = total + 0.1 * (known + 1)
     rows = docs.select(docs[id_col].alias("__id"), docs[text_col].alias("__text"), F.monotonically_increasing_id().alias("__row"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        alone, read = model.root(), model.reader()
-        base = np.concatenate([[0.0], np.log10((model.counts + 0.1) / bottom)])
+        values = {"known": (model.seen > 0).astype(float), "base": np.log10(10 * model.seen + 1.0), "score": model.score}
         for part, texts in slices(batches, "__text"):
             keys, of = tokens(texts)
-            words = model.words(keys)
-            single = alone[words]
-            out = {"__id": part.column(0), "__row": part.column(2), "n_tokens": np.diff(of)}
-            out["n_known"] = np.diff(np.searchsorted(np.flatnonzero(words), of))
-            out["base_score"] = np.add.reduceat(base[words], of[:-1])
-            out["score"] = [read(words[a:b].tolist(), single[a:b].tolist()) for a, b in zip(of[:-1], of[1:], strict=True)]
-            rare = np.flatnonzero(words == 0)
-            cuts = np.searchsorted(rare, of).astype(np.int32)
-            # the row's own number follows as a key used no times, so that every row has a key
-            at = np.arange(len(rare)) + np.repeat(np.arange(len(texts)), np.diff(cuts))
-            listed, times = np.empty(len(rare) + len(texts), np.int64), np.zeros(len(rare) + len(texts), np.int64)
-            listed[cuts[1:] + np.arange(len(texts))] = np.asarray(part.column(2))
-            listed[at], times[at] = keys[rare].view(np.int64), 1
-            cuts = pa.array(cuts + np.arange(len(texts) + 1, dtype=np.int32), pa.int32())
-            out["rare"] = pa.ListArray.from_arrays(cuts, pa.array(listed))
-            out["times"] = pa.ListArray.from_arrays(cuts, pa.array(times))
+            text_of = np.repeat(np.arange(len(texts)), np.diff(of))
+            sums = {k: np.zeros(len(texts)) for k in values}
+            row = np.asarray(part.column(2))
+            # the row's own number is a key too, so that every row has one
+            others, owners = [row], [row]
+            for size, (found, whole) in enumerate(ngrams(keys, of), 1):
+                at = np.flatnonzero(whole & may_hold(model.bits, found) if size > 1 else whole)
+                found, text = found[at], text_of[at]
+                place = _place(model.keys, found)
+                for k, value in values.items():
+                    sums[k] += np.bincount(text, value[place], len(texts))
+                others.append(found[place == 0].view(np.int64))
+                owners.append(row[text[place == 0]])
+            more = sum(map(len, others)) - len(texts)
+            out = {"__id": pa.concat_arrays([part.column(0), pa.nulls(more, part.column(0).type)]), "__row": np.concatenate(owners), "key": np.concatenate(others)}
+            out |= {k: np.concatenate([v, np.zeros(more, v.dtype)]) for k, v in ({"n_tokens": np.diff(of)} | sums).items()}
             yield pa.RecordBatch.from_pydict(out)
 
-    schema = f"__id {rows.schema['__id'].dataType.simpleString()}, __row long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>"
-    scored = rows.mapInArrow(score, schema).withColumn("one", F.explode(F.arrays_zip("rare", "times"))).drop("rare", "times")
-    least = int(model.counts.min()) if len(model.counts) else 1 << 62
-    others = counts.where(F.col("n") <= least).withColumnRenamed("n", "seen")
-    joined = scored.join(others, F.col("one.rare") == F.col("key"), "left")
-    times, seen = F.col("one.times"), F.coalesce(F.col("seen"), F.lit(0))
-    unseen = max(model.discount * known / max(total, 1), 1e-12) if total else 1.0
-    own = F.when(seen > 0, F.log10((seen - model.discount) / max(total, 1))).otherwise(F.lit(float(np.log10(unseen))))
-    parts = joined.groupBy("__row").agg(
-        F.any_value("__id").alias(id_col),
-        F.any_value("n_tokens").alias("n_tokens"),
-        (F.any_value("n_known") + F.sum(times * (seen > 0).cast("long"))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.any_value("base_score") + F.sum(times * F.log10((seen + 0.1) / bottom))).alias("base_score"),
-        (F.any_value("score") + F.sum(times * own)).alias("score"),
+    schema = f"__id {rows.schema['__id'].dataType.simpleString()}, __row long, key long, n_tokens long, known double, base double, score double"
+    others = weights.where(F.col("n") < model.listed_from).select("key", "seen", F.col("score").alias("weight"))
+    found = rows.mapInArrow(score, schema).join(others, "key", "left")
+    seen = F.coalesce("seen", F.lit(0))
+    parts = found.groupBy("__row").agg(
+        F.any_value("__id", True).alias("__id"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.col("known") + (seen > 0).cast("double")).cast("long").alias("n_known"),
+        F.sum(F.col("base") + F.log10(10 * seen + 1)).alias("base"),
+        F.sum(F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"),
+    )
+    # the sums are relative to texts of unknown words
+    unseen_base = float(np.log10(0.1 / (model.n_tokens + 0.1 * (model.n_words + 1))))
+    return parts.select(
+        F.col("__id").alias(id_col),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        (F.col("base") + F.col("n_tokens") * unseen_base).alias("base_score"),
+        (F.col("score") + F.col("n_tokens") * model.unseen).alias("score"),
     )
-    return parts.drop("__row")

@@ -188,16 +188,37 @@ def test_word_counts_and_probabilities(docs, listed):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
 
 
-def test_next_word_probabilities_sum_to_one(docs):
-    model, _ = language_model.train(docs, least=2)
-    read, alone = model.reader(), model.root().tolist()
-    unknown = model.discount * model.n_words / model.n_tokens
-    for history in ([], [1], [2, 3], model.arc[-1:].tolist()):
-        history = [h & ((1 << language_model.WORD_BITS) - 1) for h in history]
-        start = read(history, [alone[w] for w in history])
-        after = lambda w: read([*history, w], [alone[x] for x in [*history, w]]) - start
-        total = sum(10 ** after(w) for w in range(1, len(model.keys) + 1)) + unknown * 10 ** after(0)
-        assert math.isclose(total, 1, abs_tol=1e-6)
+@pytest.mark.parametrize("listed", [1_000_000, 20])
+def test_all_frequent_ngrams_count(spark, listed):
+    # more words, pairs and triples than go to every task, all equally frequent
+    texts = [None, "", "new words"] + [f"a{k} b{k} c{k} d{k % 7}" for k in range(300)] * 3 + [f"a{k} c{k} b{k}" for k in range(100)] * 2
+    own = [[*words(t), None] for t in texts]
+    seen = collections.Counter(tuple(ws[k : k + size]) for ws in own for size in (1, 2, 3) for k in range(len(ws) - size + 1))
+    known = [g[0] for g in seen if len(g) == 1]
+    total, discount = sum(seen[w,] for w in known), max(sum(seen[w,] == 1 for w in known) / len(known), 0.01)
+    after = collections.defaultdict(list)
+    for g, n in seen.items():
+        if len(g) > 1 and n >= 2:
+            after[g[:-1]].append(g[-1])
+
+    def chance(word, context):
+        if not context:
+            return (seen[word,] - discount) / total if (word,) in seen else discount * len(known) / total
+        if word in after[context]:
+            return (seen[*context, word] - 0.75) / seen[context]
+        if not after[context]:
+            return chance(word, context[1:])
+        left = [1 - sum(chance(w, c) for w in after[context]) for c in (context, context[1:])]
+        return left[0] / left[1] * chance(word, context[1:])
+
+    for context in [(), (b"a1",), (b"a1", b"b1"), (b"b1", b"c1"), (b"d3",), (b"x", b"a2")]:
+        assert math.isclose(sum(chance(w, context) for w in [*known, b"unknown"]), 1, abs_tol=1e-9)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    more = spark.createDataFrame([(-1, "a5 b5 unknown c5 d5 a5 c5 b5 x")], table.schema)
+    model, weights = language_model.train(table, max_listed=listed, least=2)
+    got = by_id(language_model.score_texts(table.union(more), model, weights))
+    for i, ws in [*enumerate(own), (-1, [*words("a5 b5 unknown c5 d5 a5 c5 b5 x"), None])]:
+        assert math.isclose(got[i].score, sum(math.log10(chance(w, tuple(ws[max(k - 2, 0) : k]))) for k, w in enumerate(ws)), rel_tol=1e-9)
 
 
 def test_archives_give_back_every_page(spark):
