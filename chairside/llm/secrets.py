@@ -1,7 +1,7 @@
 """Find credentials in texts and drop false alarms with a random forest.
 
 Candidates are long runs of letters, digits and key characters that hold a
-digit. Their length, character transitions, share of dictionary words, path and
+digit, and whatever is assigned to a name like password or token. Their length, character transitions, share of dictionary words, path and
 neighbouring words tell keys and passwords from order numbers and identifiers.
 Everything runs as DataFrame operations.
 """
@@ -16,25 +16,49 @@ from pyspark.sql import functions as F
 
 from chairside.llm.storage import materialised
 
-RUN = r"[A-Za-z0-9+/_\-]{16,}"
-KEY_WORDS = "key|token|secret|passw|pwd|auth|credential|bearer|akia"
+KEY_WORDS = "key|token|secret|passw|pwd|auth(?!or)|credential|bearer|akia"
+#: A long run with a digit, from its first character on.
+RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
+#: A name that holds a key word, and its assignment.
+NAME = rf"(?i:{KEY_WORDS})[\w\-]{{0,40}}"
+ASSIGNED = rf"{NAME}[\"'\]\\]{{0,3}}[ ]?[=:]{{1,2}}[\"'\\]{{0,3}}"
+VALUE = rf"(?<=[=:\"'])(?<={ASSIGNED})[^\s\"'`,;&<>(){{}}\[\]\\=:][^\s\"'`,;&<>(){{}}\[\]\\]*"
 HARMLESS_WORDS = "example|sample|dummy|test|sha1|sha256|md5|commit|phone|tel|card|iban|order|isbn|uuid"
 TEST_PATHS = "test|example|fixture|mock|sample|doc"
 FEATURES = ("length", "class_changes", "digits", "distinct", "rare_pairs", "dictionary", "test_path", "path_depth", "key_near", "harmless_near", "assigned")
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """One row per candidate: id, path, position (word number from 0), value and before (three words and what stands before it)."""
+    """One row per candidate: id, path, position (word number from 0), value and before.
+
+    ``before`` is what stands before the value in its word, after three more words for
+    the first value of a word, and after an earlier value's key word for the others.
+    """
     words = F.split(text_col, r"[\x20\x09-\x0D]+")
-    rows = docs.where(F.col(text_col).rlike("[0-9]")).select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), words.alias("words"))
-    hit = rf"(?=[^0-9]*[0-9]).*{RUN}"
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda k: (F.length(F.get("words", k)) >= 16) & F.get("words", k).rlike(hit))
-    rows = rows.select("id", "path", "words", F.explode(places).alias("position"))
-    word = F.get("words", F.col("position"))
-    value = F.regexp_extract(word, RUN, 0)
+    rows = docs.where(F.col(text_col).rlike(rf"[0-9]|{NAME}[^\w=:]*[=:]"))
+    rows = rows.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), words.alias("words"))
+
+    def opening(k: Column) -> Column:
+        """The end of an assignment that the words before word ``k`` begin, as one word."""
+        last, word = F.coalesce(F.get("words", k - 1), F.lit("")), F.get("words", k)
+        two = F.concat_ws(" ", F.get("words", k - 2), last)
+        assigned = last.rlike(r"[=:][\"'\\]*$") & two.rlike(f"{ASSIGNED}$")
+        return F.when(assigned, "key=").when(word.rlike("^[=:].") & last.rlike(rf"{NAME}[\"'\]\\]*$"), "key").otherwise("")
+
+    def hit(k: Column) -> Column:
+        word = F.get("words", k)
+        return ((F.length(word) >= 16) & word.rlike(RUN)) | (word.rlike("[=:].") & word.rlike(VALUE)) | ((word != "") & (opening(k) != "") & F.concat(opening(k), word).rlike(VALUE))
+
+    rows = rows.select("id", "path", "words", F.explode(F.filter(F.sequence(F.lit(0), F.size("words") - 1), hit)).alias("position"))
     near = F.slice("words", F.greatest(F.col("position") - 2, F.lit(1)), F.least(F.col("position"), F.lit(3)))
-    before = F.concat_ws(" ", near, F.regexp_extract(word, rf"^(.*?){RUN}", 1))
-    return rows.select("id", "path", "position", value.alias("value"), before.alias("before")).where(F.col("value").rlike("[0-9]"))
+    rows = rows.select("id", "path", "position", F.concat_ws(" ", near).alias("near"), opening(F.col("position")).alias("opening"), F.get("words", F.col("position")).alias("word"))
+    every = [F.regexp_extract_all(F.concat("opening", "word"), F.lit(rf"\G(.*?)({VALUE}|{RUN})"), F.lit(k)) for k in (1, 2)]
+    rows = rows.select("id", "path", "position", "near", "opening", every[0].alias("gaps"), every[1].alias("values"))
+    rows = rows.select("*", F.posexplode("values").alias("k", "value"))
+    gap = F.get("gaps", F.col("k"))
+    first = F.concat_ws(" ", F.when(F.col("near") != "", F.col("near")), F.expr("substring(gaps[0], length(opening) + 1)"))
+    later = F.concat(F.regexp_extract(F.get("values", F.col("k") - 1), f"{NAME}$", 0), gap)
+    return rows.select("id", "path", "position", "value", F.when(F.col("k") == 0, first).otherwise(later).alias("before"))
 
 
 def label_by_format(candidates: DataFrame) -> DataFrame:
@@ -43,7 +67,7 @@ def label_by_format(candidates: DataFrame) -> DataFrame:
     Use it where nobody has labelled findings by hand; the others are left out.
     """
     value, before = F.col("value"), F.lower("before")
-    secret = value.rlike("^AKIA[0-9A-Z]{16}$") | (before.rlike(rf"({KEY_WORDS})\w*\W*[=:]\W*$") & value.rlike("[a-zA-Z]"))
+    secret = value.rlike("^AKIA[0-9A-Z]{16}$") | (before.rlike(rf"({KEY_WORDS})\w*\W*[=:]\W*$") & value.rlike("[a-zA-Z]") & value.rlike("[0-9]"))
     harmless = value.rlike(r"^[0-9+/_\-]+$") | value.rlike("^[A-Za-z/_-]+[0-9]{1,2}$") | before.rlike(f"({HARMLESS_WORDS})")
     return candidates.withColumn("label", F.when(secret, 1).when(harmless, 0)).where("label is not null")
 

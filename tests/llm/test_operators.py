@@ -297,6 +297,27 @@ def test_secret_scan_tells_keys_from_numbers(spark):
     assert len(got) == 120 and all(r.is_secret == (r.doc_id < 60) for r in got)
 
 
+def test_every_credential_of_a_word_is_a_candidate(spark):
+    # made up for this test, no real credentials
+    a, b = "q7Zk2LmX9vB4nR8tY1wP5sD3fG6hJ0cAeUiOxKzM", "0f3a9c7e5b1d8246af90"
+    texts = {
+        f"aws_secret_access_key={a}": [a],
+        f'{{"id":"{b}","client_secret":"{a}","note":"x"}}': [b, a],
+        f"https://host.example/v1?sig={b}&token={a}": [b, a],
+        "DB_PASSWORD=hunter2": ["hunter2"],
+        'say password: "correcthorse" twice': ["correcthorse"],
+        'the secret ="sword$fish!" here': ["sword$fish!"],
+        f"oauth2_client_secret_name={a}": ["oauth2_client_secret_name", a],
+        "the author: nobody, at 10:30 in a plain sentence": [],
+    }
+    table = spark.createDataFrame([(k, t, "src/app") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = collections.defaultdict(list)
+    for r in secrets.find_candidates(table).collect():
+        got[r.id].append(r.value)
+        assert r.value == b or r.value.startswith("oauth2") or re.search("(?i)(key|secret|token|password)[a-z_]*\\W*$", r.before), r
+    assert {t: got[k] for k, t in enumerate(texts)} == texts
+
+
 def test_empty_tables(spark, nothing):
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "id long, label long")
