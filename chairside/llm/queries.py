@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm import decontamination, language_model, line_cleaning, line_dedup, mixing, near_duplicates, quality_model, secrets, toxicity, warc
+from chairside.llm import (
+    collocations,
+    decontamination,
+    language_model,
+    licenses,
+    line_cleaning,
+    line_dedup,
+    manifest,
+    mixing,
+    near_duplicates,
+    quality_model,
+    secrets,
+    toxicity,
+    warc,
+)
 from chairside.llm.storage import new_folder
 
 
@@ -99,3 +115,40 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Possible credentials in all documents, each with its probability of being real."""
     return secrets.scan_secrets(_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a hash tree over all documents, and whether a copy of the dataset still has its root.
+
+    In that copy, a third of the texts were lower-cased.
+    """
+    docs = _table(spark, folder, "documents")
+    fields = [docs[c] for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = manifest.row_digest(*fields, docs["text"])
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    claimed = F.when(fold(F.col("doc_id"), 3) == 0, manifest.row_digest(*fields, lowered)).otherwise(leaf)
+    proven = manifest.prove_rows(docs.select(docs["doc_id"].alias("id"), docs["lang"].alias("group"), leaf.alias("digest"), claimed.alias("claimed")))
+    return proven.withColumnsRenamed({"id": "doc_id", "digest": "leaf"})
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most often stand together for how often they occur at all."""
+    return collocations.top_phrases(_table(spark, folder, "documents"), min_count=100, most=2000)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names or grants, and where the first and last name stand."""
+    found = licenses.find_licenses(_table(spark, folder, "documents"))
+    names = F.filter("matches", lambda m: m["named"])
+    places = F.transform(names, lambda m: m["first_word"])
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        "score",
+    )
