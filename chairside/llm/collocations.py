@@ -33,6 +33,8 @@ PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
 IN_WORDS = ~PIECE_ENDS
 IN_WORDS[[9, 32]] = False
+#: Bytes of text, and places in sequences, that a task works on at once.
+TEXT_BYTES, PLACES = 4 << 20, 1 << 19
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -115,7 +117,7 @@ FILTER_TYPE = "bits int, quotient_bits int, runs binary, remainders binary, coun
 def _words(texts: Texts) -> tuple[Spans, np.ndarray]:
     """All words, and whether each begins a new piece or text."""
     words = texts.spans(IN_WORDS)
-    ends = np.cumsum(PIECE_ENDS[texts.data])
+    ends = np.cumsum(PIECE_ENDS[texts.data], dtype=np.int32)
     new = np.ones(len(words), bool)
     new[1:] = ends[words.starts[1:]] != ends[words.starts[:-1]]
     new[words.of[:-1][words.of[:-1] < len(words)]] = True
@@ -131,7 +133,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
     """(lang, word, n) for all words of ``docs`` (lang, text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in slices(batches):
+        for part, texts in slices(batches, most=TEXT_BYTES):
             words, _ = _words(texts)
             text = words.text_index()
             _, first, n = np.unique(words.fingerprints() ^ _language_keys(part.column(0))[text], return_index=True, return_counts=True)
@@ -142,76 +144,123 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _flat(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False)
+def _packed(values: np.ndarray, bounds: np.ndarray, most: int) -> pa.Array:
+    """Numbers up to ``most`` as one binary value per sequence, in as few bytes as they need."""
+    data = values.astype(np.min_scalar_type(most))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
 
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), pa.array(values, pa.int64())).cast(pa.list_(pa.int64()))
+def _unpacked(column: pa.Array, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``_packed`` was given."""
+    kind = np.min_scalar_type(most)
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(kind)
+    return values.astype(np.int64), (bounds - bounds[0]).astype(np.int64) // kind.itemsize
 
 
-def _bounds(column: pa.Array) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False))]).astype(np.int64)
+def _parts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Batches of sequences cut so that each part has at most ``PLACES`` places, or one sequence."""
+    size = np.min_scalar_type(most).itemsize
+    for batch in batches:
+        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column(0)).to_numpy(zero_copy_only=False), dtype=np.int64)])
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PLACES * size, "right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
 
 
-Keys = Callable[[pa.RecordBatch, Texts | None], tuple[np.ndarray, np.ndarray]]
+@dataclass(frozen=True)
+class Sequences:
+    """How to read texts stored as numbers of words and of the frequent phrases of ``size`` words that begin at each place.
+
+    Where neither is frequent, one 0 is left between the others. Single words have no phrases of their own.
+    """
+
+    size: int
+    n_words: int
+    n_phrases: int
+
+    def read(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words, phrases, and where each text begins."""
+        words, bounds = _unpacked(batch.column(0), self.n_words)
+        return words, words if self.size == 1 else _unpacked(batch.column(1), self.n_phrases)[0], bounds
+
+    def longer(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """At each place, the key of the phrase of one more word if both its parts of ``size`` words are frequent, else 0."""
+        words, phrases, bounds = self.read(batch)
+        out, n = np.zeros(len(words), np.uint64), len(words) - self.size
+        if n > 0:
+            good = (phrases[:n] > 0) & (phrases[1 : n + 1] > 0)
+            out[:n][good] = (phrases[:n] * (self.n_words + 1) + words[self.size :])[good].astype(np.uint64)
+        return out, bounds
+
+
+def _held(found: np.ndarray, size: int) -> np.ndarray:
+    """Places inside a phrase of ``size`` words that was found."""
+    out = found > 0
+    for k in range(1, size):
+        out[k:] |= found[: max(len(found) - k, 0)] > 0
+    return out
 
 
-def _labelled(rows: DataFrame, keys: Keys, listed: DataFrame, size: int, most_listed: int) -> DataFrame:
-    """Sequences (words, phrases) for the texts or sequences in ``rows``: at each place, the number of the word and of the frequent phrase of ``size`` words.
+def _labelled(rows: DataFrame, cut: Callable, keys: Callable, words_of: Callable | None, listed: DataFrame, size: int, n_words: int, most_listed: int) -> tuple[DataFrame, Sequences]:
+    """Sequences for the frequent phrases of ``size`` words.
 
-    ``keys`` gives a key for each place, ``listed`` (key, id) has those of frequent phrases. A task gets at most ``most_listed``
-    of them at once; longer lists come in turns. Places in no frequent phrase are cut out, and leave a 0 between the others.
+    ``cut`` gives bounded parts of the batches of ``rows``, ``keys`` a key for each place in them and the bounds of texts;
+    ``listed`` (key, id) has the keys of frequent phrases. A task gets at most ``most_listed`` of them at once; longer lists
+    come in turns.
     """
-    spark, turns = rows.sparkSession, max(1, -(-listed.count() // most_listed))
-    with_text = "text" in rows.columns
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + ", found array<long>"
-    rows = rows.withColumn("found", F.lit(None).cast("array<long>"))
+    spark, n_listed = rows.sparkSession, listed.count()
+    turns = max(1, -(-n_listed // most_listed))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + ", found binary"
     for turn in range(turns):
         part = listed.where(F.pmod("id", F.lit(turns)) == turn).toArrow()
-        order = np.argsort(part["key"].to_numpy().view(np.uint64))
-        shared = spark.sparkContext.broadcast((part["key"].to_numpy().view(np.uint64)[order], part["id"].to_numpy()[order]))
+        known, ids = part["key"].to_numpy().view(np.uint64), part["id"].to_numpy()
+        order = np.argsort(known)
+        shared = spark.sparkContext.broadcast((known[order], ids[order]))
 
-        def label(batches: Iterator[pa.RecordBatch], shared=shared, last=turn == turns - 1) -> Iterator[pa.RecordBatch]:
+        def label(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             known, ids = shared.value
-            for batch, texts in slices(batches) if with_text else ((b, None) for b in batches):
-                wanted, bounds = keys(batch, texts)
-                found = _flat(batch.column(batch.num_columns - 1)).copy() if turn else np.zeros(len(wanted), np.int64)
+            for args in cut(batches):
+                batch = args[0]
+                wanted, bounds = keys(*args)
+                found = np.zeros(len(wanted), np.int64) if not turn else _unpacked(batch.column(batch.num_columns - 1), n_listed)[0]
                 if len(known) and len(wanted):
                     at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
                     found = np.where((known[at] == wanted) & (wanted != 0), ids[at], found)
-                if not last:
-                    yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _lists(found, bounds)], batch.schema.names)
+                if turn < turns - 1:
+                    columns = batch.columns[:-1] if turn else batch.columns
+                    yield pa.RecordBatch.from_arrays([*columns, _packed(found, bounds, n_listed)], [f"c{k}" for k in range(len(columns) + 1)])
                     continue
-                words = found if with_text else _flat(batch.column(0))
-                held = reduce(np.logical_or, (np.concatenate([np.zeros(k, bool), found[: len(found) - k] > 0]) for k in range(size)))
+                held = _held(found, size)
                 kept = held.copy()
                 kept[1:] |= held[:-1]
-                sums = np.concatenate([[0], np.cumsum(kept)])
-                yield pa.RecordBatch.from_pydict({"words": _lists(np.where(held, words, 0)[kept], sums[bounds]), "phrases": _lists(found[kept], sums[bounds])})
+                ends = np.concatenate([[0], np.cumsum(kept)])[bounds]
+                out = {"words": _packed(np.where(held, words_of(batch), 0)[kept], ends, n_words)} if words_of else {}
+                yield pa.RecordBatch.from_pydict(out | {"phrases" if words_of else "words": _packed(found[kept], ends, n_listed)})
 
-        rows = rows.mapInArrow(label, "words array<long>, phrases array<long>" if turn == turns - 1 else schema)
-        rows = materialised(rows)
-    return rows
+        last = "words binary, phrases binary" if words_of else "words binary"
+        rows = materialised(rows.mapInArrow(label, last if turn == turns - 1 else schema))
+    return rows, Sequences(size, n_words, n_listed)
 
 
-def _pairs(words: np.ndarray, phrases: np.ndarray, size: int, n_words: int) -> np.ndarray:
-    """At each place, the key of the phrase of ``size`` words if both its parts of one word less are frequent, else 0."""
-    out = np.zeros(len(words), np.uint64)
-    n = len(words) - size + 1
-    if n > 0:
-        good = (phrases[:n] > 0) & (phrases[1 : n + 1] > 0)
-        out[:n][good] = (phrases[:n] * (n_words + 1) + words[size - 1 :])[good].astype(np.uint64)
-    return out
+def _relabelled(rows: DataFrame, sequences: Sequences, listed: DataFrame, most_listed: int) -> tuple[DataFrame, Sequences]:
+    """The sequences for phrases of one more word, of which ``listed`` has the frequent ones."""
+    cut = lambda batches: ((batch,) for batch in _parts(batches, sequences.n_words))
+    words_of = lambda batch: sequences.read(batch)[0]
+    return _labelled(rows, cut, sequences.longer, words_of, listed, sequences.size + 1, sequences.n_words, most_listed)
 
 
-def _count_phrases(rows: DataFrame, size: int, n_words: int, n_phrases: int, n_places: int, min_count: int, held_at_once: int = 3_000_000) -> DataFrame:
-    """(head, last, n): the frequent phrases of ``size`` words in ``rows``, as the numbers of their beginning and their last word."""
-    bits = ((n_phrases + 1) * (n_words + 1)).bit_length()
+def _count_longer(rows: DataFrame, sequences: Sequences, n_places: int, min_count: int, held_at_once: int = 2_000_000) -> DataFrame:
+    """(head, last, n): the frequent phrases of one more word, as the numbers of their beginning and their last word."""
+    n_words = sequences.n_words
+    bits = ((sequences.n_phrases + 1) * (n_words + 1)).bit_length()
     if bits > 63:
-        raise OverflowError(f"{n_phrases} phrases and {n_words} words don't fit into 63 bits; raise min_count")
+        raise OverflowError(f"{sequences.n_phrases} phrases and {n_words} words don't fit into 63 bits; raise min_count")
     # as many parts of the filters as keep each small enough to merge in one task
-    shelf_bits = min(bits, max(3, (n_places // 1_000_000).bit_length()))
+    shelf_bits = min(bits, max(3, (n_places // 500_000).bit_length()))
     below = np.uint64(bits - shelf_bits)
 
     def filters(tallies: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -227,8 +276,8 @@ def _count_phrases(rows: DataFrame, size: int, n_words: int, n_phrases: int, n_p
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            keys = _pairs(_flat(batch.column(0)), _flat(batch.column(1)), size, n_words)
+        for batch in _parts(batches, n_words):
+            keys, _ = sequences.longer(batch)
             hashes = permuted(keys[keys > 0], bits)
             held.append(summed(hashes, np.ones(len(hashes), np.int64)))
             if sum(len(k) for k, _ in held) > held_at_once:
@@ -282,26 +331,23 @@ def count_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, mos
 
     words, n_words, n_places = level(counts.where(F.col("n") >= min_count).select("lang", F.col("word").alias("phrase"), "n"))
     levels = [words.select("lang", F.array("id").alias("words"), "phrase", "n")]
-    rows = _labelled(docs, text_keys, words.select("lang", "phrase", "id").mapInArrow(word_keys, "key long, id long"), 1, most_listed)
-    shorter, n_phrases = words.withColumn("words", F.array("id")), n_words
+    listed = words.select("lang", "phrase", "id").mapInArrow(word_keys, "key long, id long")
+    rows, sequences = _labelled(docs, lambda batches: slices(batches, most=TEXT_BYTES), text_keys, None, listed, 1, n_words, most_listed)
+    shorter = words.withColumn("words", F.array("id"))
     for size in range(2, max_words + 1):
-        found = materialised(_count_phrases(rows, size, n_words, n_phrases, n_places, min_count))
+        found = materialised(_count_longer(rows, sequences, n_places, min_count))
         heads = shorter.select(F.col("id").alias("head"), "lang", F.col("words").alias("first"), F.col("phrase").alias("beginning"))
         lasts = words.select(F.col("id").alias("last"), F.col("phrase").alias("end"))
         phrases = found.join(heads, "head").join(lasts, "last").select(
             "lang", F.concat("first", F.array("last")).alias("words"), F.concat_ws(" ", "beginning", "end").alias("phrase"), "n", "head", "last"
         )
-        longer, n_longer, n_places = level(phrases)
-        levels.append(longer.select("lang", "words", "phrase", "n"))
-        if not n_longer:
+        shorter, n_phrases, n_places = level(phrases)
+        levels.append(shorter.select("lang", "words", "phrase", "n"))
+        if not n_phrases:
             break
         if size < max_words:
-
-            def sequence_keys(batch: pa.RecordBatch, texts: None, size: int = size) -> tuple[np.ndarray, np.ndarray]:
-                return _pairs(_flat(batch.column(0)), _flat(batch.column(1)), size, n_words), _bounds(batch.column(0))
-
-            rows = _labelled(rows, sequence_keys, longer.select((F.col("head") * (n_words + 1) + F.col("last")).alias("key"), "id"), size, most_listed)
-        shorter, n_phrases = longer, n_longer
+            listed = shorter.select((F.col("head") * (n_words + 1) + F.col("last")).alias("key"), "id")
+            rows, sequences = _relabelled(rows, sequences, listed, most_listed)
     return reduce(DataFrame.unionByName, levels), totals
 
 
