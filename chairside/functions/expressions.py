@@ -93,9 +93,12 @@ def json_object(text: Column) -> Column:
 
     Scalars become their text, nested values their JSON text, JSON null a
     SQL NULL. A repeated key gives its first value. Names and texts in single
-    quotes aren't JSON.
+    quotes aren't JSON, nor is an object with other text after it.
     """
-    return F.from_json(text, JSON_OBJECT, {"allowSingleQuotes": "false"})
+    # the parser stops after a first value; as the only item of a list, that value must be all there is
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(JSON_OBJECT), {"allowSingleQuotes": "false"})
+    alone = F.filter(F.array(listed), lambda items: F.size(items) == 1)
+    return F.get(F.get(alone, F.lit(0)), F.lit(0))
 
 
 def _try_cast(c: Column, dtype: str) -> Column:

@@ -35,7 +35,7 @@ from chairside.sources import requests as R
 from chairside.sources.requests import field, for_route, has_field, path_id
 
 
-def _roles(users: DataFrame) -> DataFrame:
+def roles(users: DataFrame) -> DataFrame:
     return users.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"))
 
 
@@ -43,7 +43,7 @@ def _owner_salon_of_actor(salons: DataFrame) -> DataFrame:
     return owner_salon(salons).select(F.col("owner_id").alias("actor_id"), F.col("salon_id").alias("actor_salon"))
 
 
-def _latest(value: Column, name: str) -> Column:
+def latest_value(value: Column, name: str) -> Column:
     """Value of the highest-seq row where ``value`` is not NULL (as an aggregate)."""
     return F.max(F.when(value.isNotNull(), F.struct(F.col("seq").alias("s"), value.alias("v")))).getField("v").alias(name)
 
@@ -93,7 +93,7 @@ def register_user_rejects(log: DataFrame, users: DataFrame) -> DataFrame:
 
 def register_salons(log: DataFrame, users: DataFrame) -> DataFrame:
     """New pending salons from owners, with derived slug and defaults."""
-    r = for_route(log, R.SALON_CREATE).join(_roles(users), "actor_id", "left")
+    r = for_route(log, R.SALON_CREATE).join(roles(users), "actor_id", "left")
     ok = r.filter((F.col("actor_role") == "owner") & non_empty(field("name")))
     cat = field("category")
     return ok.select(
@@ -238,7 +238,7 @@ def valid_service_patches(log: DataFrame, services: DataFrame, salons: DataFrame
 def patch_services(log: DataFrame, services: DataFrame, salons: DataFrame) -> DataFrame:
     """Final values of every service with a valid update; each column takes its latest non-NULL value."""
     v = valid_service_patches(log, services, salons)
-    latest = v.groupBy("service_id").agg(*[_latest(F.col(f"new_{c}"), f"set_{c}") for c in SERVICE_PATCH_COLUMNS])
+    latest = v.groupBy("service_id").agg(*[latest_value(F.col(f"new_{c}"), f"set_{c}") for c in SERVICE_PATCH_COLUMNS])
     cur = services.select(F.col("id").alias("service_id"), *SERVICE_PATCH_COLUMNS)
     return latest.join(cur, "service_id").select(
         "service_id", *[F.coalesce(F.col(f"set_{c}"), F.col(c)).alias(c) for c in SERVICE_PATCH_COLUMNS]
@@ -261,7 +261,7 @@ def salon_patch_values() -> dict[str, Column]:
 
 
 def valid_salon_patches(log: DataFrame, salons: DataFrame, users: DataFrame) -> DataFrame:
-    r = for_route(log, R.SALON_PATCH).join(_roles(users), "actor_id", "left")
+    r = for_route(log, R.SALON_PATCH).join(roles(users), "actor_id", "left")
     s = salons.select(F.col("id").alias("target_id"), F.col("owner_id").alias("_owner"))
     vals = salon_patch_values()
     allowed = (F.col("actor_role") == "admin") | ((F.col("actor_role") == "owner") & (F.col("_owner") == F.col("actor_id")))
@@ -274,7 +274,7 @@ def valid_salon_patches(log: DataFrame, salons: DataFrame, users: DataFrame) ->
 def next_salons_after_patches(log, salons, users) -> DataFrame:
     """The whole salons table with every valid patch applied column by column."""
     v = valid_salon_patches(log, salons, users)
-    latest = v.groupBy("salon_id").agg(*[_latest(F.col(f"new_{c}"), f"set_{c}") for c in SALON_PATCH_COLUMNS])
+    latest = v.groupBy("salon_id").agg(*[latest_value(F.col(f"new_{c}"), f"set_{c}") for c in SALON_PATCH_COLUMNS])
     j = salons.join(latest, salons.id == latest.salon_id, "left")
     return j.select(*[F.coalesce(F.col(f"set_{c}"), salons[c]).alias(c) if c in SALON_PATCH_COLUMNS else salons[c] for c in salons.columns])
 
@@ -301,7 +301,7 @@ def valid_staff_patches(log: DataFrame, staff: DataFrame, salons: DataFrame) ->
 
 def next_staff(patches: DataFrame, staff: DataFrame) -> DataFrame:
     """The whole staff table; each column takes its latest non-NULL value."""
-    latest = patches.groupBy(F.col("staff_id").alias("id")).agg(*[_latest(F.col(f"new_{c}"), f"set_{c}") for c in STAFF_PATCH_COLUMNS])
+    latest = patches.groupBy(F.col("staff_id").alias("id")).agg(*[latest_value(F.col(f"new_{c}"), f"set_{c}") for c in STAFF_PATCH_COLUMNS])
     return staff.join(latest, "id", "left").select(*[
         F.coalesce(f"set_{c}", c).alias(c) if c in STAFF_PATCH_COLUMNS else F.col(c) for c in staff.columns
     ])
@@ -370,28 +370,11 @@ def delete_leaves(log: DataFrame, staff_leaves: DataFrame, staff: DataFrame, sal
     return staff_leaves.join(removable, "id", "left_anti")
 
 
-def replace_staff_services(log: DataFrame, staff: DataFrame, skills: DataFrame, salons: DataFrame) -> DataFrame:
-    """Next staff_services: the latest valid list per staff member replaces its skills.
-
-    A request without a list keeps the skills; ``[]`` clears them; repeats collapse.
-    """
-    r = _owner_scoped(log, R.STAFF_UPDATE, salons)
-    st = staff.select(F.col("id").alias("target_id"), F.col("salon_id").alias("_staff_salon"))
-    ids = json_id_list(field("service_ids"))
-    v = r.join(st, "target_id").filter((F.col("_staff_salon") == F.col("actor_salon")) & ids.isNotNull()).select(
-        "seq", F.col("target_id").alias("staff_id"), ids.alias("ids")
-    )
-    latest = v.groupBy("staff_id").agg(F.max_by("ids", "seq").alias("ids"))
-    kept = skills.join(latest.select("staff_id"), "staff_id", "left_anti")
-    fresh = latest.select("staff_id", F.explode(F.array_distinct("ids")).alias("service_id"))
-    return kept.unionByName(fresh).distinct()
-
-
 # --- admin changes ---------------------------------------------------------------------------
 
 
 def valid_moderation(log: DataFrame, salons: DataFrame, users: DataFrame) -> DataFrame:
-    r = for_route(log, R.MODERATION).join(_roles(users), "actor_id", "left")
+    r = for_route(log, R.MODERATION).join(roles(users), "actor_id", "left")
     s = salons.select(F.col("id").alias("target_id"), F.col("name").alias("salon_name"))
     status = field("status")
     reason = field("reason")
@@ -410,7 +393,7 @@ def moderate_salons(log, salons, users) -> DataFrame:
 
 
 def valid_commission_changes(log, salons, users) -> DataFrame:
-    r = for_route(log, R.COMMISSION_CHANGE).join(_roles(users), "actor_id", "left")
+    r = for_route(log, R.COMMISSION_CHANGE).join(roles(users), "actor_id", "left")
     s = salons.select(F.col("id").alias("target_id"))
     raw = field("rate")
     num = json_decimal(raw, 12, 4)
@@ -482,7 +465,7 @@ def next_salon_hours(hours: DataFrame, salon_hours: DataFrame) -> DataFrame:
 
 def valid_status_changes(log: DataFrame, bookings: DataFrame, salons: DataFrame, users: DataFrame) -> DataFrame:
     """Status changes that pass the target check, existence and role scoping."""
-    r = for_route(log, R.STATUS_CHANGE).join(_roles(users), "actor_id", "left")
+    r = for_route(log, R.STATUS_CHANGE).join(roles(users), "actor_id", "left")
     b = bookings.select(F.col("id").alias("target_id"), "customer_id", "salon_id", F.col("status").alias("stored_status"))
     s = salons.select(F.col("id").alias("salon_id"), F.col("owner_id").alias("_owner"))
     status = field("status")
@@ -644,30 +627,6 @@ def expand_template(parents: DataFrame, template: DataFrame, key: str = "id", on
     return j.withColumn("child_id", (F.col(key) * F.lit(size) + F.col("_pos")).cast("long")).drop("_pos")
 
 
-def apply_photo_actions(photos: DataFrame, actions: DataFrame) -> DataFrame:
-    """Next photos table after add, delete and set_primary actions, in seq order per salon.
-
-    A new primary clears the others; set_primary with a photo of another
-    salon (or an unknown one) leaves the salon with none; deleting the
-    primary promotes no other photo.
-    """
-    adds = new_ids(actions.filter(F.col("action") == "add"), photos, "id").select(
-        "id", "salon_id", "url", "caption", F.coalesce("is_primary", F.lit(False)).alias("is_primary"),
-        F.lit(0).alias("display_order"), "seq",
-    )
-    stored = photos.select(*photos.columns, F.lit(0).cast("long").alias("seq"))
-    allp = stored.unionByName(adds.select(*stored.columns))
-    deleted = actions.filter(F.col("action") == "delete").select(F.col("photo_id").alias("id"), "salon_id")
-    alive = allp.join(deleted, ["id", "salon_id"], "left_anti")
-    setp = actions.filter(F.col("action") == "set_primary").select("seq", "salon_id", "photo_id")
-    primary_adds = adds.filter("is_primary").select("seq", "salon_id", F.col("id").alias("photo_id"))
-    last_primary = setp.unionByName(primary_adds).groupBy("salon_id").agg(F.max_by("photo_id", "seq").alias("_primary"),
-                                                                           F.max("seq").alias("_pseq"))
-    out = alive.join(last_primary, "salon_id", "left")
-    is_primary = F.when(F.col("_pseq").isNotNull(), F.coalesce(F.col("id") == F.col("_primary"), F.lit(False))).otherwise(F.col("is_primary"))
-    return out.withColumn("is_primary", is_primary).select(*photos.columns)
-
-
 # --- integrity ----------------------------------------------------------------------------------
 
 NOT_NULL_RULES = {

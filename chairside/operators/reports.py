@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chairside.functions.expressions import DEFAULT_AS_OF, as_date, minutes_to_clock
+from chairside.functions.expressions import DEFAULT_AS_OF, as_date, json_object, minutes_to_clock
 from chairside.functions.ranking import two_level_row_number
 
 LINE_T = "array<struct<name:string,price:decimal(10,2)>>"
@@ -360,7 +360,7 @@ FROM audit_logs WINDOW w AS (ORDER BY created_at DESC NULLS LAST, id DESC)
 
 def audit_metadata(audit_logs: DataFrame) -> DataFrame:
     """One (key, value) row per metadata entry; unparseable or NULL metadata gives one NULL row."""
-    m = F.from_json(F.col("metadata_json"), "map<string,string>")
+    m = json_object(F.col("metadata_json"))
     entries = F.coalesce(
         F.map_entries(m), F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from chairside.functions.expressions import DEFAULT_AS_OF, SALON_STATUSES, STATUS_CHANGE_TARGETS
 from chairside.operators import analytics as A
 from chairside.operators import availability as V
+from chairside.operators import console as C
 from chairside.operators import discovery as D
 from chairside.operators import insights as N
 from chairside.operators import intake as I
@@ -174,8 +175,7 @@ def salons_near(spark, path):
 
 def salon_profile(spark, path):
     t = _t(spark, path)
-    skills = M.assign_all_services(t.staff, t.services)
-    return D.salon_profile(t.salons, t.users, t.reviews, t.salon_hours, t.services, t.staff, skills)
+    return D.salon_profile(t.salons, t.users, t.reviews, t.salon_hours, t.services, t.staff, t.staff_services, _stored(spark, path, "salon_photos"))
 
 
 def owner_salon(spark, path):
@@ -207,7 +207,7 @@ def service_categories(spark, path):
 
 def staff_roster(spark, path):
     t = _t(spark, path)
-    return D.staff_roster(t.staff, t.services, M.assign_all_services(t.staff, t.services))
+    return D.staff_roster(t.staff, t.services, t.staff_services)
 
 
 def profile_preview(spark, path):
@@ -604,10 +604,32 @@ def delete_leaves(spark, path):
     return M.delete_leaves(_log(t), t.staff_leaves, t.staff, t.salons)
 
 
-def replace_staff_services(spark, path):
+def replace_staff_services(spark, path, out=None):
+    """The whole skill table once owners' lists have replaced their staff's skills."""
     t = _t(spark, path)
-    skills = M.assign_all_services(t.staff, t.services)
-    return M.replace_staff_services(_log(t), t.staff, skills, t.salons)
+    patches = M.valid_staff_patches(_log(t), t.staff, t.salons)
+    return saved(M.next_staff_skills(patches, t.staff_services, t.services), f"{out or scratch(spark, 'staff-skills')}/staff_services")
+
+
+def _console_log(spark, path):
+    return R.request_log(_stored(spark, path, "console_requests"))
+
+
+def patch_plans(spark, path, out=None):
+    """Apply admins' changes to the subscription plans; write the next plans and the refused requests."""
+    out = out or scratch(spark, "plans")
+    plans = _stored(spark, path, "subscription_plans")
+    patches = saved(C.plan_patches(_console_log(spark, path), plans, _t(spark, path).users), f"{out}/requests")
+    _write(out, rejects=patches.filter("reason is not null").select("seq", "reason"))
+    return saved(C.next_plans(patches, plans), f"{out}/subscription_plans")
+
+
+def apply_photo_actions(spark, path, out=None):
+    """Apply owners' changes to their salon's photos; write the next photos and the refused requests."""
+    out = out or scratch(spark, "photos")
+    actions = saved(C.photo_actions(_console_log(spark, path), _t(spark, path).salons), f"{out}/requests")
+    _write(out, rejects=actions.filter("reason is not null").select("seq", "reason"))
+    return saved(C.apply_photo_actions(_stored(spark, path, "salon_photos"), actions), f"{out}/salon_photos")
 
 
 def audit_events(spark, path, out=None):
@@ -643,13 +665,13 @@ def cascade_delete(spark, path):
     """Delete every rejected salon under the declared rules; report what each table keeps."""
     t = _t(spark, path)
     names = ("users", "salons", "salon_hours", "services", "staff", "staff_leaves", "bookings", "booking_services", "reviews")
-    tables = {n: t[n] for n in names}
+    tables = {n: t[n] for n in names} | {"staff_services": t.staff_services, "salon_photos": _stored(spark, path, "salon_photos")}
     keys = t.salons.filter(F.col("status") == "rejected").select("id")
     nxt, blockers = M.cascade_delete(tables, "salons", keys)
     from functools import reduce
 
     kept = reduce(DataFrame.unionByName, [
-        nxt[n].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n in names
+        nxt[n].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n in tables
     ])
     blocked = (blockers.groupBy(F.col("table_name")).agg(F.count(F.lit(1)).alias("blockers"))
                if blockers is not None else None)

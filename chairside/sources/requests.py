@@ -43,6 +43,8 @@ STAFF_UPDATE = "PUT /api/owner/staff/{id}"
 STAFF_DELETE = "DELETE /api/owner/staff/{id}"
 LEAVE_CREATE = "POST /api/owner/staff/{id}/leaves"
 LEAVE_DELETE = "DELETE /api/owner/staff/{id}/leaves/{id}"
+PHOTO_CHANGE = "PATCH /api/owner/salon/photos"
+PLAN_UPDATE = "PUT /api/admin/plans/{id}"
 
 _ID_SEGMENT = r"/([0-9]+)(?=/|$)"
 
