@@ -1,84 +1,56 @@
 """Booking admission as requests arrive, exactly as the whole-table job decides them.
 
-The stream delivers the request log in seq order. Each micro-batch keeps
-only rows with a seq above every seq already seen (a redelivered row is
-decided once), decides them with ``admit_bookings`` against the stored
-bookings plus everything accepted in earlier batches, and with coupon uses
-advanced by those acceptances. Because batches arrive in seq order and the
-batch job is exact within a batch, the union of the batch outputs equals
-the whole-table answer.
+Each micro-batch writes its decisions to a folder of its own, and these folders
+are all that the next ones need: a request decided before is left out, accepted
+bookings join the stored ones, and their coupons count as used. A replayed
+batch reads the same earlier decisions, so it writes the same ones again.
+Requests arrive in seq order, and the batch job is exact within a batch, so all
+decisions together equal the whole-table answer. A request that arrives behind
+later ones is decided when it comes.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from chairside.operators import intake as I
+from chairside.session import checkpoint_dir
 from chairside.sources import requests as R
+from chairside.sources.files import names_in
 from chairside.sources.schemas import API_REQUESTS
-from chairside.streaming.state import read_version, write_version
 
-ACCEPTED_SCHEMA = StructType([
-    StructField("staff_id", LongType()), StructField("booking_date", DateType()),
-    StructField("start_min", IntegerType()), StructField("end_min", IntegerType()),
-    StructField("code", StringType()),
-])
-META_SCHEMA = StructType([StructField("max_seq", LongType())])
 
+def _decided(spark: SparkSession, work_dir: str, before: int | None = None) -> DataFrame | None:
+    """Decisions of all micro-batches, or of those before one; None if there are none yet."""
+    done = [n for n in names_in(spark, f"{work_dir}/decisions") if n.startswith("batch=") and (before is None or int(n[6:]) < before)]
+    return spark.read.parquet(*[f"{work_dir}/decisions/{n}" for n in sorted(done)]) if done else None
 
-def admission_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: dict, state_root: str, out_root: str) -> None:
-    """Decide one micro-batch and write its output and the next state version."""
-    prev = batch_id - 1
-    meta = read_version(spark, state_root, "meta", prev, META_SCHEMA).collect()
-    seen = meta[0]["max_seq"] if meta and meta[0]["max_seq"] is not None else -1
-    fresh = batch.filter(F.col("seq") > F.lit(seen)).dropDuplicates(["seq"])
-    accepted_before = read_version(spark, state_root, "accepted", prev, ACCEPTED_SCHEMA)
-    bookings = tables["bookings"]
-    past = accepted_before.select(
-        F.lit(None).cast("long").alias("id"), "staff_id", "booking_date", "start_min", "end_min", F.lit("confirmed").alias("status")
-    )
-    bookings_now = bookings.select("id", "staff_id", "booking_date", "start_min", "end_min", "status").unionByName(past)
-    used = accepted_before.filter(F.col("code").isNotNull()).groupBy(F.col("code").alias("_code")).agg(F.count(F.lit(1)).alias("_u"))
-    coupons = tables["coupons"]
-    coupons_now = coupons.join(F.broadcast(used), coupons.code == F.col("_code"), "left").withColumn(
-        "uses_count", (F.coalesce(F.col("uses_count"), F.lit(0)) + F.coalesce(F.col("_u"), F.lit(0))).cast("int")
-    ).select(*coupons.columns)
-    reqs = R.booking_requests(R.request_log(fresh))
-    decided = I.admit_bookings_full(
-        reqs, tables["salons"], tables["services"], tables["staff"], tables["staff_leaves"], bookings_now, coupons_now
-    )
-    decided = decided.checkpoint()
-    decided.select(*I.DECISION_COLUMNS).write.mode("overwrite").parquet(os.path.join(out_root, f"batch={batch_id}"))
-    new_acc = decided.filter("accepted").select("staff_id", "booking_date", "start_min", "end_min", "code")
-    write_version(accepted_before.unionByName(new_acc), state_root, "accepted", batch_id)
-    top = fresh.agg(F.max("seq").alias("m")).collect()[0]["m"]
-    write_version(spark.createDataFrame([(max(seen, top) if top is not None else seen,)], META_SCHEMA), state_root, "meta", batch_id)
 
+def admission_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: dict[str, DataFrame], work_dir: str) -> None:
+    """Decide one micro-batch of the request log."""
+    earlier, tables = _decided(spark, work_dir, batch_id), dict(tables)
+    fresh = batch.dropDuplicates(["seq"])
+    if earlier is not None:
+        fresh = fresh.join(earlier.select("seq"), "seq", "left_anti")
+        taken = earlier.filter("accepted")
+        slots = taken.select(F.lit(None).cast("long").alias("id"), "staff_id", "booking_date", "start_min", "end_min", F.lit("confirmed").alias("status"))
+        tables["bookings"] = tables["bookings"].select(*slots.columns).unionByName(slots)
+        tables["coupons"] = I.admitted_coupon_uses(tables["coupons"], taken)
+    requests = R.booking_requests(R.request_log(fresh))
+    decided = I.admit_bookings_full(requests, *[tables[t] for t in ("salons", "services", "staff", "staff_leaves", "bookings", "coupons")])
+    decided.write.mode("overwrite").parquet(f"{work_dir}/decisions/batch={batch_id}")
 
-def run_admission_stream(spark: SparkSession, source_dir: str, tables: dict, work_dir: str, max_files: int = 1):
-    """Run the admission stream over Parquet files of the request log until they are all processed."""
-    from chairside.session import checkpoint_dir
 
+def run_admission_stream(spark: SparkSession, source_dir: str, tables: dict[str, DataFrame], work_dir: str, max_files: int = 1) -> None:
+    """Decide the booking requests in all files of the request log that have come since the last run."""
     checkpoint_dir(spark)
-    state_root = os.path.join(work_dir, "state")
-    out_root = os.path.join(work_dir, "out")
-    stream = spark.readStream.schema(API_REQUESTS).option("maxFilesPerTrigger", max_files).parquet(source_dir)
-    bookings_only = stream.filter((F.col("method") == "POST") & (F.split_part(F.col("path"), F.lit("?"), F.lit(1)) == "/api/bookings"))
-    q = (
-        bookings_only.writeStream.foreachBatch(lambda df, bid: admission_batch(spark, df, bid, tables, state_root, out_root))
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return out_root
-
+    log = spark.readStream.schema(API_REQUESTS).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+    asked = log.filter((F.col("method") == "POST") & (F.split_part("path", F.lit("?"), F.lit(1)) == "/api/bookings"))
+    query = asked.writeStream.foreachBatch(lambda batch, batch_id: admission_batch(spark, batch, batch_id, tables, work_dir))
+    query.option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
-def admission_output(spark: SparkSession, out_root: str) -> DataFrame:
-    from chairside.operators.intake import DECISION_COLUMNS
 
-    return spark.read.parquet(out_root).select(*DECISION_COLUMNS)
+def admission_output(spark: SparkSession, work_dir: str) -> DataFrame:
+    """All decisions so far."""
+    return _decided(spark, work_dir).select(*I.DECISION_COLUMNS)

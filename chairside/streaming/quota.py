@@ -9,12 +9,15 @@ client's hits, not the clock, so ``F.window`` does not apply.
 A gap of at least one window length between two hits of a client always
 opens fresh windows in both limiters. The batch job splits each client's
 hits at such gaps into bursts (found with two-level windows, so a hot
-client is never sorted in one task) and runs the short sequential rule per
-burst with ``applyInPandas``.
+client is never sorted in one task) and goes from window to window within
+those that have more hits than a window allows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -69,44 +72,68 @@ def burst_ids(hits: DataFrame, gap_us: int, bucket_minutes: int = 60) -> DataFra
     return out.select("seq", "client", "ts", "is_auth", F.col("_seg").alias("burst"))
 
 
-def _limit_sorted(window_us: int, limit: int, auth_limit: int):
-    """Apply both limiters to hits sorted by (client, burst, ts, seq), one Arrow batch at a time.
+class Limits(NamedTuple):
+    """How many hits, and how many logins and registrations, a client may send in a window."""
+
+    window_us: int = WINDOW_MINUTES * 60_000_000
+    hits: int = GLOBAL_LIMIT
+    auth_hits: int = AUTH_LIMIT
+
+
+class Windows(NamedTuple):
+    """A client's open windows: when they began and how many hits they have counted."""
+
+    start: int | None = None
+    hits: int = 0
+    auth_start: int | None = None
+    auth_hits: int = 0
 
-    State (the open windows and their counts) carries across batches and
-    resets at every new (client, burst), so a partition streams through
-    without materialising any group.
+
+def _places(ts: np.ndarray, window_us: int, start: int | None, hits: int) -> tuple[np.ndarray, int | None, int]:
+    """For hits in order, which one of its window each is, and the last window's start and size.
+
+    Each step finds the end of a window by binary search and goes on from there.
+    """
+    out, at = np.zeros(len(ts), np.int64), 0
+    while at < len(ts):
+        if start is None or ts[at] >= start + window_us:
+            start, hits = int(ts[at]), 0
+        end = int(np.searchsorted(ts, start + window_us))
+        out[at:end] = np.arange(hits + 1, hits + 1 + end - at)
+        hits, at = hits + end - at, end
+    return out, start, hits
+
+
+def limit_hits(ts: np.ndarray, is_auth: np.ndarray, limits: Limits, windows: Windows) -> tuple[np.ndarray, Windows]:
+    """Which limiter refuses each of a client's next hits (in time order), and the windows that they leave."""
+    place, start, hits = _places(ts, limits.window_us, windows.start, windows.hits)
+    limiter = np.where(place > limits.hits, "global", None).astype(object)
+    passed = np.flatnonzero(is_auth & (place <= limits.hits))
+    place, auth_start, auth_hits = _places(ts[passed], limits.window_us, windows.auth_start, windows.auth_hits)
+    limiter[passed[place > limits.auth_hits]] = "auth"
+    return limiter, Windows(start, hits, auth_start, auth_hits)
+
+
+def _limit_bursts(limits: Limits):
+    """Flags for hits sorted by (client, burst, ts, seq), one Arrow batch at a time; a burst may span several.
+
+    Bursts with no more hits than the limits allow pass without a look at their windows.
     """
-    def run(batches):
-        key = None
-        w = a_w = None
-        c = a_c = 0
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, windows = None, Windows()
         for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            clients = pdf["client"].to_numpy()
-            bursts = pdf["burst"].to_numpy()
-            ts = pdf["ts"].to_numpy()
-            auth = pdf["is_auth"].to_numpy()
-            g_ref = np.zeros(n, dtype=bool)
-            a_ref = np.zeros(n, dtype=bool)
-            for i in range(n):
-                k = (clients[i], bursts[i])
-                if k != key:
-                    key, w, a_w, c, a_c = k, None, None, 0, 0
-                t = ts[i]
-                if w is None or t >= w + window_us:
-                    w, c = t, 0
-                c += 1
-                if c > limit:
-                    g_ref[i] = True
-                elif auth[i]:
-                    if a_w is None or t >= a_w + window_us:
-                        a_w, a_c = t, 0
-                    a_c += 1
-                    a_ref[i] = a_c > auth_limit
-            limiter = np.where(g_ref, "global", np.where(a_ref, "auth", None))
-            yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "client": clients, "refused": g_ref | a_ref, "limiter": limiter})
+            limiter = np.full(len(pdf), None, object)
+            client, burst, ts, is_auth = (pdf[c].to_numpy() for c in ("client", "burst", "ts", "is_auth"))
+            crowded = np.flatnonzero(pdf["crowded"].to_numpy())
+            new = np.flatnonzero((client[crowded][1:] != client[crowded][:-1]) | (burst[crowded][1:] != burst[crowded][:-1])) + 1
+            for rows in np.split(crowded, new) if len(crowded) else []:
+                key = client[rows[0]], burst[rows[0]]
+                limiter[rows], windows = limit_hits(ts[rows], is_auth[rows], limits, windows if key == last else Windows())
+                last = key
+            refused = pd.notna(limiter)
+            yield pd.DataFrame({"seq": pdf["seq"], "client": client, "refused": refused, "limiter": limiter})
+
     return run
 
 
@@ -115,13 +142,15 @@ def request_quota(
 ) -> DataFrame:
     """Per hit: refused by the global or the login/register limiter, or not.
 
-    Bursts are hash-partitioned, so a hot client's bursts spread over many
-    tasks; each task streams its sorted hits through the sequential rule.
+    Bursts are hash-partitioned, so a busy client's bursts spread over many tasks.
     """
-    tagged = burst_ids(quota_hits(log), window_minutes * 60_000_000)
+    limits = Limits(window_minutes * 60_000_000, limit, auth_limit)
+    tagged = burst_ids(quota_hits(log), limits.window_us)
     parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tagged.repartition(parts, "client", "burst").sortWithinPartitions("client", "burst", "ts", "seq")
-    return ordered.mapInPandas(_limit_sorted(window_minutes * 60_000_000, limit, auth_limit), FLAGS_SCHEMA)
+    burst = Window.partitionBy("client", "burst")
+    crowded = (F.count("*").over(burst) > limit) | (F.count_if("is_auth").over(burst) > auth_limit)
+    ordered = tagged.repartition(parts, "client", "burst").withColumn("crowded", crowded).sortWithinPartitions("client", "burst", "ts", "seq")
+    return ordered.mapInPandas(_limit_bursts(limits), FLAGS_SCHEMA)
 
 
 def kept_in_stream(log: DataFrame, lateness_minutes: int = 60, block: int = 1 << 14) -> DataFrame:

@@ -1,180 +1,128 @@
 """Request quotas computed continuously over the request log.
 
-The log arrives in seq order. A row is dropped as too late when its
-requested_at is more than an hour before the largest requested_at of any
-row with a smaller seq. Every later kept row is therefore no earlier than
-(largest time so far - 1 hour): hits at or before that watermark are final,
-so they are applied to each client's windows in event-time order, and the
-rest wait in a pending table. Per-client state (window starts and counts)
-lives in versioned tables keyed by batch id; a client whose windows have
-both closed before the watermark is dropped from it, since its next hit
-opens fresh windows anyway. ``flush_quota_stream`` decides what still waits
-once the input has ended.
+The first query reads the log as it arrives and keeps hits that aren't too late:
+a row is, when its time is more than an hour before the largest time of any row
+with a smaller seq. The second keeps, for each client, the windows as they stood
+an hour ago and all hits since, in Spark's keyed state. A hit is decided as soon
+as it comes. If a slower one from before it turns up, the decisions that this
+changes are given again, and the latest one for each hit counts.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
+from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from chairside.session import checkpoint_dir
 from chairside.sources.files import names_in
 from chairside.sources.schemas import API_REQUESTS
-from chairside.streaming.quota import AUTH_LIMIT, FLAGS_SCHEMA, GLOBAL_LIMIT, WINDOW_MINUTES, quota_hits
-from chairside.streaming.state import last_version, read_version, write_version
+from chairside.streaming.quota import AUTH_LIMIT, FLAGS_SCHEMA, GLOBAL_LIMIT, WINDOW_MINUTES, Limits, Windows, limit_hits, quota_hits
 
 HOUR_US = 3_600_000_000
-CLIENT_SCHEMA = StructType([
-    StructField("client", StringType()), StructField("w", LongType()), StructField("c", LongType()),
-    StructField("aw", LongType()), StructField("ac", LongType()),
-])
-PENDING_SCHEMA = StructType([
-    StructField("seq", LongType()), StructField("client", StringType()), StructField("ts", LongType()), StructField("is_auth", BooleanType()),
-])
-META_SCHEMA = StructType([StructField("max_seq", LongType()), StructField("max_ts", LongType())])
-MIXED_SCHEMA = StructType([*PENDING_SCHEMA.fields, *[f for f in CLIENT_SCHEMA.fields if f.name != "client"], StructField("kind", StringType())])
-RESULT_SCHEMA = StructType([*FLAGS_SCHEMA.fields, StructField("kind", StringType()), *[f for f in CLIENT_SCHEMA.fields if f.name != "client"]])
-
-
-def _apply(window_us: int, limit: int, auth_limit: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        st = pdf[pdf["kind"] == "state"]
-        hits = pdf[pdf["kind"] == "hit"].sort_values(["ts", "seq"], kind="mergesort")
-        client = pdf["client"].iloc[0]
-        if len(st):
-            s = st.iloc[0]
-            w, c, aw, ac = (None if pd.isna(s.w) else int(s.w)), int(s.c), (None if pd.isna(s.aw) else int(s.aw)), int(s.ac)
-        else:
-            w, c, aw, ac = None, 0, None, 0
-        out = []
-        for seq, t, auth in zip(hits["seq"], hits["ts"], hits["is_auth"]):
-            t = int(t)
-            if w is None or t >= w + window_us:
-                w, c = t, 0
-            c += 1
-            lim = None
-            if c > limit:
-                lim = "global"
-            elif auth:
-                if aw is None or t >= aw + window_us:
-                    aw, ac = t, 0
-                ac += 1
-                if ac > auth_limit:
-                    lim = "auth"
-            out.append((int(seq), client, lim is not None, lim, "flag", None, None, None, None))
-        out.append((None, client, None, None, "state", w, c, aw, ac))
-        return pd.DataFrame(out, columns=[f.name for f in RESULT_SCHEMA.fields])
-    return run
-
-
-def _kept(fresh: DataFrame, carry_ts, lateness_us: int, block: int = 1 << 14) -> DataFrame:
-    """Rows not later than ``lateness`` behind the running maximum time (carry from earlier batches)."""
-    d = fresh.withColumn("_ts", F.unix_micros("requested_at")).withColumn("_blk", F.floor(F.col("seq") / F.lit(block)))
-    blocks = d.groupBy("_blk").agg(F.max("_ts").alias("_bmax"))
-    blocks = blocks.withColumn("_carry", F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)))
-    w = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    j = d.join(F.broadcast(blocks.select("_blk", "_carry")), "_blk")
-    j = j.withColumn("_before", F.greatest(F.max("_ts").over(w), F.col("_carry"), F.lit(carry_ts).cast("long")))
-    keep = F.col("_before").isNull() | (F.col("_ts") >= F.col("_before") - F.lit(lateness_us))
-    return j.filter(keep).drop("_blk", "_carry", "_ts", "_before")
-
-
-def quota_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str, out_root: str,
-                window_minutes: int = WINDOW_MINUTES, limit: int = GLOBAL_LIMIT, auth_limit: int = AUTH_LIMIT,
-                lateness_us: int = HOUR_US) -> None:
-    prev = batch_id - 1
-    meta = read_version(spark, state_root, "meta", prev, META_SCHEMA).collect()
-    seen = meta[0]["max_seq"] if meta else None
-    carry = meta[0]["max_ts"] if meta else None
-    fresh = batch if seen is None else batch.filter(F.col("seq") > F.lit(seen))
-    fresh = fresh.dropDuplicates(["seq"]).checkpoint()
-    agg = fresh.agg(F.max("seq").alias("s"), F.max(F.unix_micros("requested_at")).alias("t")).collect()[0]
-    new_seen = max(x for x in (seen, agg["s"]) if x is not None) if (seen is not None or agg["s"] is not None) else None
-    new_max = max(x for x in (carry, agg["t"]) if x is not None) if (carry is not None or agg["t"] is not None) else None
-    hits = quota_hits(_kept(fresh, carry, lateness_us))
-    pending = read_version(spark, state_root, "pending", prev, PENDING_SCHEMA).unionByName(hits)
-    watermark = None if new_max is None else new_max - lateness_us
-    final = pending if watermark is None else pending.filter(F.col("ts") <= F.lit(watermark))
-    still = pending.limit(0) if watermark is None else pending.filter(F.col("ts") > F.lit(watermark))
-    if watermark is None:
-        final = pending.limit(0)
-        still = pending
-    clients = read_version(spark, state_root, "clients", prev, CLIENT_SCHEMA)
-    _finalise(spark, final, clients, still, new_seen, new_max, watermark, batch_id, state_root, out_root,
-              window_minutes * 60_000_000, limit, auth_limit)
-
-
-def _limited(final: DataFrame, clients: DataFrame, window_us: int, limit: int, auth_limit: int) -> DataFrame:
-    """Flags of the given hits, and the windows that they leave their clients with."""
-    st = clients.join(final.select("client").distinct(), "client", "left_semi")
-    mixed = final.select(
-        "seq", "client", "ts", "is_auth", *[F.lit(None).cast("long").alias(c) for c in ("w", "c", "aw", "ac")], F.lit("hit").alias("kind")
-    ).unionByName(st.select(
-        F.lit(None).cast("long").alias("seq"), "client", F.lit(None).cast("long").alias("ts"), F.lit(None).cast("boolean").alias("is_auth"),
-        "w", "c", "aw", "ac", F.lit("state").alias("kind"),
-    ))
-    return mixed.groupBy("client").applyInPandas(_apply(window_us, limit, auth_limit), RESULT_SCHEMA)
-
-
-def _write_flags(limited: DataFrame, path: str) -> None:
-    limited.filter(F.col("kind") == "flag").select(*FLAGS_SCHEMA.names).write.mode("overwrite").parquet(path)
-
-
-def _finalise(spark, final, clients, still, new_seen, new_max, watermark, batch_id, state_root, out_root, window_us, limit, auth_limit):
-    res = _limited(final, clients, window_us, limit, auth_limit).checkpoint()
-    _write_flags(res, os.path.join(out_root, f"batch={batch_id}"))
-    touched = final.select("client").distinct()
-    new_states = res.filter(F.col("kind") == "state").select("client", "w", "c", "aw", "ac")
-    nxt = clients.join(touched, "client", "left_anti").unionByName(new_states)
-    if watermark is not None:
-        open_w = F.coalesce(F.col("w") + F.lit(window_us) > F.lit(watermark), F.lit(False))
-        open_a = F.coalesce(F.col("aw") + F.lit(window_us) > F.lit(watermark), F.lit(False))
-        nxt = nxt.filter(open_w | open_a)
-    write_version(nxt, state_root, "clients", batch_id)
-    write_version(still, state_root, "pending", batch_id)
-    write_version(spark.createDataFrame([(new_seen, new_max)], META_SCHEMA), state_root, "meta", batch_id)
-
-
-def run_quota_stream(spark: SparkSession, source_dir: str, work_dir: str, max_files: int = 1) -> str:
-    """Run the quota stream over Parquet files of the request log until all are processed."""
-    from chairside.session import checkpoint_dir
-
+HITS = "seq long, client string, ts long, is_auth boolean, time timestamp, clock long"
+
+
+def _kept(rows: DataFrame, clock: int | None, lateness_us: int, block: int = 1 << 14) -> DataFrame:
+    """Rows that aren't later than ``lateness_us`` behind the largest time before them, ``clock`` being that of earlier batches."""
+    rows = rows.withColumns({"_ts": F.unix_micros("requested_at"), "_block": F.floor(F.col("seq") / block)})
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("_block").agg(F.max("_ts").alias("_most")).select("_block", F.max("_most").over(earlier).alias("_carry"))
+    inside = Window.partitionBy("_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max("_ts").over(inside), F.col("_carry"), F.lit(clock).cast("long"))
+    placed = rows.join(blocks, "_block").withColumn("_before", before)
+    return placed.filter(F.coalesce(F.col("_ts") >= F.col("_before") - lateness_us, F.lit(True))).drop("_ts", "_block", "_carry", "_before")
+
+
+def hits_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_dir: str, lateness_us: int = HOUR_US) -> None:
+    """Write the hits of a micro-batch that aren't too late, and a row without a hit that has the largest time so far."""
+    folder, clock = f"{work_dir}/hits", None
+    if batch_id:
+        clock = spark.read.schema(HITS).parquet(f"{folder}/batch={batch_id - 1}").agg(F.max("clock")).first()[0]
+    rows = batch.dropDuplicates(["seq"])
+    hits = quota_hits(_kept(rows, clock, lateness_us)).withColumns({"time": F.timestamp_micros("ts"), "clock": F.lit(None).cast("long")})
+    latest = F.greatest(F.max(F.unix_micros("requested_at")), F.lit(clock).cast("long"))
+    empty = {c: F.lit(None).cast(hits.schema[c].dataType) for c in hits.columns}
+    marker = rows.agg(latest.alias("latest")).select(*[v.alias(c) if c != "clock" else F.col("latest").alias(c) for c, v in empty.items()])
+    hits.unionByName(marker).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+
+class ClientWindows(StatefulProcessor):
+    """One client's windows and its hits that slower ones can still precede."""
+
+    def __init__(self, limits: Limits):
+        self.limits = limits
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.windows = handle.getValueState("windows", "start long, hits long, auth_start long, auth_hits long")
+        self.open = handle.getListState("open", "ts long, seq long, is_auth boolean, limiter string")
+
+    def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
+        known = {seq: limiter for _, seq, _, limiter in self.open.get()} if self.open.exists() else {}
+        hits = {seq: (ts, seq, auth) for ts, seq, auth, _ in self.open.get()} if known else {}
+        for batch in rows:
+            for seq, ts, auth in zip(batch["seq"].tolist(), batch["ts"].tolist(), batch["is_auth"].tolist(), strict=True):
+                hits.setdefault(seq, (ts, seq, auth))
+        ts, seqs, auth = (np.array(c) for c in zip(*sorted(hits.values()), strict=True))
+        final = int(np.searchsorted(ts, timerValues.getCurrentWatermarkInMs() * 1000, "right"))
+        windows = Windows(*self.windows.get()) if self.windows.exists() else Windows()
+        settled, windows = limit_hits(ts[:final], auth[:final], self.limits, windows)
+        self.windows.update(tuple(windows))
+        limiters = [*settled, *limit_hits(ts[final:], auth[final:], self.limits, windows)[0]]
+        decided = list(zip(ts.tolist(), seqs.tolist(), auth.tolist(), limiters, strict=True))
+        self.open.put(decided[final:])
+        told = [(seq, key[0], limiter is not None, limiter) for _, seq, _, limiter in decided if seq not in known or known[seq] != limiter]
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        # once no kept hit can fall into the last windows, the client starts afresh
+        self.handle.registerTimer(int(ts[-1] + self.limits.window_us) // 1000 + 1)
+        yield pd.DataFrame(told, columns=FLAGS_SCHEMA.names)
+
+    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
+        self.windows.clear()
+        self.open.clear()
+        return iter([])
+
+
+def _state_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application whose streams keep their state in RocksDB, as keyed state needs."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    for name in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(name, spark.conf.get(name))
+    return session
+
+
+def run_quota_stream(
+    spark: SparkSession, source_dir: str, work_dir: str, max_files: int = 1,
+    window_minutes: int = WINDOW_MINUTES, limit: int = GLOBAL_LIMIT, auth_limit: int = AUTH_LIMIT,
+) -> None:
+    """Decide the hits in all files of the request log that have come since the last run."""
     checkpoint_dir(spark)
-    state_root, out_root = os.path.join(work_dir, "state"), os.path.join(work_dir, "out")
-    stream = spark.readStream.schema(API_REQUESTS).option("maxFilesPerTrigger", max_files).parquet(source_dir)
-    q = (
-        stream.writeStream.foreachBatch(lambda df, bid: quota_batch(spark, df, bid, state_root, out_root))
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+    log = spark.readStream.schema(API_REQUESTS).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+    query = log.writeStream.foreachBatch(lambda batch, batch_id: hits_batch(spark, batch, batch_id, work_dir))
+    query.option("checkpointLocation", f"{work_dir}/checkpoint-hits").trigger(availableNow=True).start().awaitTermination()
+
+    session = _state_session(spark)
+    hits = session.readStream.schema(HITS).parquet(f"{work_dir}/hits/batch=*")
+    # a hit exactly an hour late is kept
+    timely = hits.filter("seq is not null").withWatermark("time", "1 hour 1 millisecond")
+    flags = timely.groupBy("client").transformWithStateInPandas(
+        ClientWindows(Limits(window_minutes * 60_000_000, limit, auth_limit)), FLAGS_SCHEMA, "Update", "EventTime"
     )
-    q.awaitTermination()
-    return out_root
-
-
-def flush_quota_stream(spark: SparkSession, work_dir: str, window_minutes: int = WINDOW_MINUTES,
-                       limit: int = GLOBAL_LIMIT, auth_limit: int = AUTH_LIMIT) -> None:
-    """Decide the hits that still wait when the input has ended.
-
-    The stream's state stays as it is. If the stream goes on later, it decides
-    these hits itself, and the flushed decisions no longer count.
-    """
-    state_root = os.path.join(work_dir, "state")
-    last = last_version(spark, state_root, "meta")
-    pending = read_version(spark, state_root, "pending", last, PENDING_SCHEMA)
-    clients = read_version(spark, state_root, "clients", last, CLIENT_SCHEMA)
-    _write_flags(_limited(pending, clients, window_minutes * 60_000_000, limit, auth_limit), _flushed(work_dir, last))
-
-
-def _flushed(work_dir: str, batch_id: int) -> str:
-    return os.path.join(work_dir, "flushed", f"after={batch_id}")
+    query = flags.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{work_dir}/flags/batch={batch_id}"))
+    query.option("checkpointLocation", f"{work_dir}/checkpoint-flags").trigger(availableNow=True).start().awaitTermination()
 
 
 def quota_stream_output(spark: SparkSession, work_dir: str) -> DataFrame:
-    """All decisions so far: those of the batches, and those flushed after the latest batch."""
-    flushed = _flushed(work_dir, last_version(spark, os.path.join(work_dir, "state"), "meta"))
-    paths = [os.path.join(work_dir, "out", "batch=*"), *([flushed] if names_in(spark, flushed) else [])]
-    return spark.read.schema(FLAGS_SCHEMA).parquet(*paths)
+    """The latest decision for every hit so far."""
+    if not names_in(spark, f"{work_dir}/flags"):
+        return spark.createDataFrame([], FLAGS_SCHEMA)
+    told = spark.read.option("basePath", f"{work_dir}/flags").schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in FLAGS_SCHEMA)}, batch long").parquet(f"{work_dir}/flags")
+    return told.groupBy("seq").agg(F.max_by(F.struct("client", "refused", "limiter"), "batch").alias("last")).select("seq", "last.*")

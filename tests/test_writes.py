@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from chairside.plans import jobs
 from chairside.sources.export import current_table, reload_tables
-from chairside.sources.schemas import API_REQUESTS
-from chairside.streaming import quota as Q
-from chairside.streaming import quota_stream as S
 from conftest import sf_dir
 
 APPENDS = {
@@ -131,14 +128,3 @@ def test_failed_reload_leaves_readers_on_the_old_set(spark, tmp_path):
     assert current_table(spark, root, "a").count() == 3
     reload_tables(spark, {"a": spark.range(9), "b": spark.range(2)}, root)
     assert (current_table(spark, root, "a").count(), current_table(spark, root, "b").count()) == (9, 2)
-
-
-def test_quota_stream_goes_on_after_a_flush(spark, tmp_path):
-    log = spark.read.schema(API_REQUESTS).parquet(f"{sf_dir('sf0.001')}/api_requests.parquet")
-    middle = log.agg(F.median("seq")).first()[0]
-    for part in (log.filter(F.col("seq") <= middle), log.filter(F.col("seq") > middle)):
-        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
-        S.run_quota_stream(spark, f"{tmp_path}/log", f"{tmp_path}/work")
-        S.flush_quota_stream(spark, f"{tmp_path}/work")
-    got = sorted(tuple(r) for r in S.quota_stream_output(spark, f"{tmp_path}/work").collect())
-    assert got == sorted(tuple(r) for r in Q.request_quota(Q.kept_in_stream(log)).collect())
