@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from chairside.functions.expressions import (
+    BOOKING_STATUSES,
     SALON_STATUSES,
     STATUS_CHANGE_TARGETS,
+    USER_ROLES,
     clock_to_minutes,
     json_decimal,
     json_id_list,
@@ -235,18 +237,17 @@ def valid_service_patches(log: DataFrame, services: DataFrame, salons: DataFrame
     )
 
 
-def patch_services(log: DataFrame, services: DataFrame, salons: DataFrame) -> DataFrame:
+def patch_services(changes: DataFrame, services: DataFrame) -> DataFrame:
     """Final values of every service with a valid update; each column takes its latest non-NULL value."""
-    v = valid_service_patches(log, services, salons)
-    latest = v.groupBy("service_id").agg(*[latest_value(F.col(f"new_{c}"), f"set_{c}") for c in SERVICE_PATCH_COLUMNS])
+    latest = changes.groupBy("service_id").agg(*[latest_value(F.col(f"new_{c}"), f"set_{c}") for c in SERVICE_PATCH_COLUMNS])
     cur = services.select(F.col("id").alias("service_id"), *SERVICE_PATCH_COLUMNS)
     return latest.join(cur, "service_id").select(
         "service_id", *[F.coalesce(F.col(f"set_{c}"), F.col(c)).alias(c) for c in SERVICE_PATCH_COLUMNS]
     )
 
 
-def next_services(log, services, salons) -> DataFrame:
-    p = patch_services(log, services, salons)
+def next_services(changes: DataFrame, services: DataFrame) -> DataFrame:
+    p = patch_services(changes, services)
     kept = services.join(p.select(F.col("service_id").alias("id")), "id", "left_anti")
     changed = p.withColumnRenamed("service_id", "id").join(services.select("id", "salon_id", "created_at"), "id")
     return kept.unionByName(changed.select(*services.columns))
@@ -271,18 +272,17 @@ def valid_salon_patches(log: DataFrame, salons: DataFrame, users: DataFrame) ->
     )
 
 
-def next_salons_after_patches(log, salons, users) -> DataFrame:
+def next_salons_after_patches(changes: DataFrame, salons: DataFrame) -> DataFrame:
     """The whole salons table with every valid patch applied column by column."""
-    v = valid_salon_patches(log, salons, users)
-    latest = v.groupBy("salon_id").agg(*[latest_value(F.col(f"new_{c}"), f"set_{c}") for c in SALON_PATCH_COLUMNS])
+    latest = changes.groupBy("salon_id").agg(*[latest_value(F.col(f"new_{c}"), f"set_{c}") for c in SALON_PATCH_COLUMNS])
     j = salons.join(latest, salons.id == latest.salon_id, "left")
     return j.select(*[F.coalesce(F.col(f"set_{c}"), salons[c]).alias(c) if c in SALON_PATCH_COLUMNS else salons[c] for c in salons.columns])
 
 
-def patch_salons(log, salons, users) -> DataFrame:
-    touched = valid_salon_patches(log, salons, users).select(F.col("salon_id").alias("id")).distinct()
-    nxt = next_salons_after_patches(log, salons, users).join(touched, "id", "left_semi")
-    return nxt.select(F.col("id").alias("salon_id"), "name", "city", "phone", "category")
+def patch_salons(changes: DataFrame, next_salons: DataFrame) -> DataFrame:
+    """Salons with a valid patch, from the next table."""
+    touched = changes.select(F.col("salon_id").alias("id")).distinct()
+    return next_salons.join(touched, "id", "left_semi").select(F.col("id").alias("salon_id"), "name", "city", "phone", "category")
 
 
 STAFF_PATCH_COLUMNS = ("name", "phone", "email", "bio", "avatar_url", "is_active")
@@ -384,10 +384,9 @@ def valid_moderation(log: DataFrame, salons: DataFrame, users: DataFrame) -> Dat
     )
 
 
-def moderate_salons(log, salons, users) -> DataFrame:
+def moderate_salons(changes: DataFrame) -> DataFrame:
     """Latest valid moderation decision per salon; the reason always overwrites (NULL when empty)."""
-    v = valid_moderation(log, salons, users)
-    return v.groupBy("salon_id").agg(F.max_by(F.struct("status", "rejection_reason"), "seq").alias("d")).select(
+    return changes.groupBy("salon_id").agg(F.max_by(F.struct("status", "rejection_reason"), "seq").alias("d")).select(
         "salon_id", "d.status", "d.rejection_reason"
     )
 
@@ -403,21 +402,20 @@ def valid_commission_changes(log, salons, users) -> DataFrame:
     )
 
 
-def set_commission(log, salons, users) -> DataFrame:
+def set_commission(changes: DataFrame) -> DataFrame:
     """Latest valid commission rate per salon (0 to 100 inclusive, or NULL)."""
-    v = valid_commission_changes(log, salons, users)
-    return v.groupBy("salon_id").agg(F.max_by("commission_rate", "seq").alias("commission_rate"))
+    return changes.groupBy("salon_id").agg(F.max_by("commission_rate", "seq").alias("commission_rate"))
 
 
-def next_salons_after_moderation(log, salons, users) -> DataFrame:
-    m = moderate_salons(log, salons, users).select(F.col("salon_id").alias("id"), F.struct("status", "rejection_reason").alias("_m"))
+def next_salons_after_moderation(changes: DataFrame, salons: DataFrame) -> DataFrame:
+    m = moderate_salons(changes).select(F.col("salon_id").alias("id"), F.struct("status", "rejection_reason").alias("_m"))
     return salons.join(m, "id", "left").withColumns({
         c: F.when(F.col("_m").isNotNull(), F.col(f"_m.{c}")).otherwise(F.col(c)) for c in ("status", "rejection_reason")
     }).select(*salons.columns)
 
 
-def next_salons_after_commission(log, salons, users) -> DataFrame:
-    c = set_commission(log, salons, users).select(F.col("salon_id").alias("id"), F.struct("commission_rate").alias("_c"))
+def next_salons_after_commission(changes: DataFrame, salons: DataFrame) -> DataFrame:
+    c = set_commission(changes).select(F.col("salon_id").alias("id"), F.struct("commission_rate").alias("_c"))
     return salons.join(c, "id", "left").withColumn(
         "commission_rate", F.when(F.col("_c").isNotNull(), F.col("_c.commission_rate")).otherwise(F.col("commission_rate"))
     ).select(*salons.columns)
@@ -481,24 +479,22 @@ def valid_status_changes(log: DataFrame, bookings: DataFrame, salons: DataFrame,
     )
 
 
-def status_change_trail(log, bookings, salons, users) -> DataFrame:
+def status_change_trail(changes: DataFrame) -> DataFrame:
     """Each valid change with the status it moved from (the stored one or the previous change)."""
-    v = valid_status_changes(log, bookings, salons, users)
     prev = F.lag("status").over(Window.partitionBy("booking_id").orderBy("seq"))
-    return v.withColumn("status_from", F.coalesce(prev, F.col("stored_status"))).withColumnRenamed("status", "status_to")
+    return changes.withColumn("status_from", F.coalesce(prev, F.col("stored_status"))).withColumnRenamed("status", "status_to")
 
 
-def apply_status_changes(log, bookings, salons, users) -> DataFrame:
+def apply_status_changes(changes: DataFrame) -> DataFrame:
     """Per booking with valid changes: stored status, final status, number of valid changes."""
-    v = valid_status_changes(log, bookings, salons, users)
-    return v.groupBy("booking_id").agg(
+    return changes.groupBy("booking_id").agg(
         F.first("stored_status").alias("status_before"), F.max_by("status", "seq").alias("status_after"),
         F.count(F.lit(1)).alias("changes"),
     )
 
 
-def next_bookings_after_status(log, bookings, salons, users) -> DataFrame:
-    a = apply_status_changes(log, bookings, salons, users).select(F.col("booking_id").alias("id"), "status_after")
+def next_bookings_after_status(changes: DataFrame, bookings: DataFrame) -> DataFrame:
+    a = apply_status_changes(changes).select(F.col("booking_id").alias("id"), "status_after")
     return bookings.join(a, "id", "left").withColumn("status", F.coalesce("status_after", "status")).select(*bookings.columns)
 
 
@@ -541,36 +537,39 @@ def new_reviews(admitted: DataFrame, reviews: DataFrame) -> DataFrame:
 # --- audit ------------------------------------------------------------------------------------
 
 
-def audit_parts(log, salons, services, bookings, users) -> dict[str, DataFrame]:
-    """Audit rows of the eight audited writes, by write, with their metadata as JSON text."""
-    def row(df, action, entity, entity_id, meta, ip=None):
-        return df.select(
-            "seq", "actor_id", (action if isinstance(action, Column) else F.lit(action)).alias("action"),
-            F.lit(entity).alias("entity_type"), entity_id.cast("long").alias("entity_id"),
-            (ip if ip is not None else F.lit(None).cast("string")).alias("ip_address"),
-            F.col("requested_at").alias("created_at"), F.to_json(meta, {"ignoreNullFields": "false"}).alias("metadata_json"),
-        )
-
-    nul = F.lit(None).cast("long")
-    return {
-        "new salons": row(register_salons(log, users).withColumn("actor_id", F.col("owner_id")), "create", "salon", nul, F.struct("name")),
-        "salons": row(valid_salon_patches(log, salons, users), "update", "salon", F.col("salon_id"),
-                      F.struct(F.array_sort(F.map_keys("fields")).alias("fields"))),
-        "moderation": row(valid_moderation(log, salons, users), F.concat(F.lit("salon_"), F.col("status")), "salon", F.col("salon_id"),
-                          F.struct("salon_name", F.col("rejection_reason").alias("reason")), F.col("client")),
-        "commission": row(valid_commission_changes(log, salons, users), "update_commission", "salon", F.col("salon_id"),
-                          F.struct(F.col("commission_rate").alias("rate"))),
-        "bookings": row(status_change_trail(log, bookings, salons, users), "update", "booking", F.col("booking_id"),
-                        F.struct("status_from", "status_to")),
-        "new services": row(add_services(log, salons), "create", "service", nul, F.struct("name", "price")),
-        "services": row(_service_price_trail(log, services, salons), "update", "service", F.col("service_id"),
-                        F.struct("old_price", "new_price")),
-        "new staff": row(add_staff(log, salons, services), "create", "staff", nul, F.struct("name")),
-    }
+def audit_rows(write: str, changes: DataFrame) -> DataFrame:
+    """Audit rows for one of the eight audited writes, from its valid requests, with their metadata as JSON text."""
+    unknown, col = F.lit(None), F.col
+    action, entity, entity_id, metadata = {
+        "new salons": ("create", "salon", unknown, F.struct("name")),
+        "salons": ("update", "salon", col("salon_id"), F.struct(F.array_sort(F.map_keys("fields")).alias("fields"))),
+        "moderation": (F.concat(F.lit("salon_"), "status"), "salon", col("salon_id"), F.struct("salon_name", col("rejection_reason").alias("reason"))),
+        "commission": ("update_commission", "salon", col("salon_id"), F.struct(col("commission_rate").alias("rate"))),
+        "bookings": ("update", "booking", col("booking_id"), F.struct("status_from", "status_to")),
+        "new services": ("create", "service", unknown, F.struct("name", "price")),
+        "services": ("update", "service", col("service_id"), F.struct("old_price", "new_price")),
+        "new staff": ("create", "staff", unknown, F.struct("name")),
+    }[write]
+    return changes.select(
+        "seq", "actor_id", (action if isinstance(action, Column) else F.lit(action)).alias("action"),
+        F.lit(entity).alias("entity_type"), entity_id.cast("long").alias("entity_id"),
+        (col("client") if write == "moderation" else unknown).cast("string").alias("ip_address"),
+        col("requested_at").alias("created_at"), F.to_json(metadata, {"ignoreNullFields": "false"}).alias("metadata_json"),
+    )
 
 
 def audit_events(log, salons, services, bookings, users) -> DataFrame:
-    return reduce(DataFrame.unionByName, audit_parts(log, salons, services, bookings, users).values())
+    writes = {
+        "new salons": register_salons(log, users).withColumn("actor_id", F.col("owner_id")),
+        "salons": valid_salon_patches(log, salons, users),
+        "moderation": valid_moderation(log, salons, users),
+        "commission": valid_commission_changes(log, salons, users),
+        "bookings": status_change_trail(valid_status_changes(log, bookings, salons, users)),
+        "new services": add_services(log, salons),
+        "services": service_price_trail(valid_service_patches(log, services, salons), services),
+        "new staff": add_staff(log, salons, services),
+    }
+    return reduce(DataFrame.unionByName, [audit_rows(write, changes) for write, changes in writes.items()])
 
 
 def new_audit_rows(events: DataFrame, users: DataFrame, audit_logs: DataFrame) -> DataFrame:
@@ -579,9 +578,9 @@ def new_audit_rows(events: DataFrame, users: DataFrame, audit_logs: DataFrame) -
     return new_rows(events.join(names, "actor_id", "left"), audit_logs)
 
 
-def _service_price_trail(log, services, salons) -> DataFrame:
+def service_price_trail(changes: DataFrame, services: DataFrame) -> DataFrame:
     """Valid service updates with the price before and after each (old kept when the new is absent or 0)."""
-    v = valid_service_patches(log, services, salons).join(
+    v = changes.join(
         services.select(F.col("id").alias("service_id"), F.col("price").alias("_stored")), "service_id"
     )
     given = F.when(F.coalesce(F.col("new_price") != 0, F.lit(False)), F.col("new_price"))
@@ -632,77 +631,69 @@ def expand_template(parents: DataFrame, template: DataFrame, key: str = "id", on
 NOT_NULL_RULES = {
     "users": ("name", "email", "role"),
     "salons": ("name", "slug", "status"),
+    "salon_hours": ("day_of_week",),
     "services": ("name", "price", "duration_min"),
+    "staff": ("name",),
+    "staff_leaves": ("leave_date",),
     "bookings": ("booking_date", "start_min", "end_min", "status"),
     "reviews": ("rating",),
+    "coupons": ("code", "discount_type"),
 }
 UNIQUE_RULES = {
-    "users": (("email",),),
-    "salons": (("slug",),),
-    "salon_hours": (("salon_id", "day_of_week"),),
-    "reviews": (("booking_id",),),
-    "coupons": (("code",),),
+    "users": ("email",),
+    "salons": ("slug",),
+    "salon_hours": ("salon_id", "day_of_week"),
+    "reviews": ("booking_id",),
+    "coupons": ("code",),
+}
+# Columns that refer to another table's id, wherever they occur.
+REFERENCES = {
+    "owner_id": "users",
+    "customer_id": "users",
+    "actor_id": "users",
+    "salon_id": "salons",
+    "service_id": "services",
+    "staff_id": "staff",
+    "booking_id": "bookings",
 }
-# Foreign keys of the operational schema: (table, column, parent table).
-REFERENCES = (
-    ("salons", "owner_id", "users"),
-    ("salon_hours", "salon_id", "salons"),
-    ("services", "salon_id", "salons"),
-    ("staff", "salon_id", "salons"),
-    ("staff_leaves", "staff_id", "staff"),
-    ("bookings", "customer_id", "users"),
-    ("bookings", "salon_id", "salons"),
-    ("bookings", "staff_id", "staff"),
-    ("booking_services", "booking_id", "bookings"),
-    ("booking_services", "service_id", "services"),
-    ("reviews", "booking_id", "bookings"),
-    ("reviews", "customer_id", "users"),
-    ("reviews", "salon_id", "salons"),
-)
-
 
-def _check_rules() -> dict:
-    from chairside.functions.expressions import BOOKING_STATUSES, USER_ROLES
 
+def _allowed_values() -> dict[tuple[str, str], Column]:
+    """What a column may hold besides NULL."""
     return {
-        "users": [("role", F.col("role").isin(*USER_ROLES))],
-        "salons": [("status", F.col("status").isin(*SALON_STATUSES))],
-        "bookings": [("status", F.col("status").isin(*BOOKING_STATUSES))],
-        "salon_hours": [("day_of_week", F.col("day_of_week").between(0, 6))],
-        "reviews": [("rating", F.col("rating").between(1, 5))],
-        "coupons": [("discount_type", F.col("discount_type").isin("percent", "fixed"))],
+        ("users", "role"): F.col("role").isin(*USER_ROLES),
+        ("salons", "status"): F.col("status").isin(*SALON_STATUSES),
+        ("bookings", "status"): F.col("status").isin(*BOOKING_STATUSES),
+        ("salon_hours", "day_of_week"): F.col("day_of_week").between(0, 6),
+        ("reviews", "rating"): F.col("rating").between(1, 5),
+        ("coupons", "discount_type"): F.col("discount_type").isin("percent", "fixed"),
     }
 
 
+def _broken_rules(name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Every rule that a row of one table breaks, from a single pass over its rows besides the lookups of keys."""
+    rows = tables[name]
+    broken = [F.when(F.col(c).isNull(), f"not_null:{c}") for c in NOT_NULL_RULES.get(name, ())]
+    broken += [F.when(~allowed, f"check:{c}") for (table, c), allowed in _allowed_values().items() if table == name]
+    if unique := list(UNIQUE_RULES.get(name, ())):
+        shared = rows.dropna(subset=unique).groupBy(*unique).agg(F.count("*").alias("_times")).filter("_times > 1")
+        rows = rows.join(shared, unique, "left")
+        broken.append(F.when(F.col("_times").isNotNull(), "unique:" + "+".join(unique)))
+    for c, parent in REFERENCES.items():
+        if c in rows.columns and parent in tables:
+            known = tables[parent].select(F.col("id").alias(c)).distinct().withColumn(f"_{c}_known", F.lit(True))
+            rows = rows.join(known, c, "left")
+            broken.append(F.when(F.col(c).isNotNull() & F.col(f"_{c}_known").isNull(), f"ref:{c}"))
+    return rows.select(F.lit(name).alias("table_name"), F.explode(F.array_compact(F.array(*broken))).alias("rule"), F.col("id").alias("row_id"))
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, rule, row id) for every row that breaks a NOT NULL, UNIQUE, CHECK or reference rule.
 
-    NULL values pass CHECK and reference rules, as in SQL. For UNIQUE every
-    row sharing a repeated value is reported.
+    NULL values pass CHECK and reference rules, as in SQL. For UNIQUE every row sharing a repeated value is reported.
+    References to tables that aren't given are not checked.
     """
-    parts = []
-    for t, cols in NOT_NULL_RULES.items():
-        if t in tables:
-            for c in cols:
-                parts.append(tables[t].filter(F.col(c).isNull()).select(F.lit(t).alias("table_name"), F.lit(f"not_null:{c}").alias("rule"), F.col("id").alias("row_id")))
-    for t, keys in UNIQUE_RULES.items():
-        if t in tables:
-            for cols in keys:
-                df = tables[t]
-                nn = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-                dup = df.filter(nn).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
-                parts.append(df.join(dup, list(cols), "left_semi").select(
-                    F.lit(t).alias("table_name"), F.lit("unique:" + "+".join(cols)).alias("rule"), F.col("id").alias("row_id")))
-    for t, rules in _check_rules().items():
-        if t in tables:
-            for c, ok in rules:
-                parts.append(tables[t].filter(~ok).select(F.lit(t).alias("table_name"), F.lit(f"check:{c}").alias("rule"), F.col("id").alias("row_id")))
-    for t, c, parent in REFERENCES:
-        if t in tables and parent in tables:
-            keys = tables[parent].select(F.col("id").alias(c))
-            parts.append(tables[t].filter(F.col(c).isNotNull()).join(keys, c, "left_anti").select(
-                F.lit(t).alias("table_name"), F.lit(f"ref:{c}").alias("rule"), F.col("id").alias("row_id")))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, [_broken_rules(name, tables) for name in tables]).distinct()
 
 
 # Delete rules of the schema: child table, column, parent, and what a parent delete does.

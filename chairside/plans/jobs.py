@@ -312,9 +312,9 @@ def _write(folder: str, **tables: DataFrame) -> None:
         rows.write.mode("errorifexists").parquet(f"{folder}/{name}")
 
 
-def _audit(t: Tables, write: str) -> DataFrame:
+def _audit(t: Tables, write: str, changes: DataFrame) -> DataFrame:
     """Rows for the audit log about one kind of write."""
-    return M.new_audit_rows(M.audit_parts(_log(t), t.salons, t.services, t.bookings, t.users)[write], t.users, t.audit_logs)
+    return M.new_audit_rows(M.audit_rows(write, changes), t.users, t.audit_logs)
 
 
 # --- availability and intake ----------------------------------------------------------------
@@ -466,13 +466,13 @@ def ingest_api_requests(spark, path, out=None):
 def apply_status_changes(spark, path, out=None):
     t = _t(spark, path)
     out = out or scratch(spark, "status-changes")
-    log, known = _log(t), (t.bookings, t.salons, t.users)
+    changes = saved(M.valid_status_changes(_log(t), t.bookings, t.salons, t.users), f"{out}/changes")
     wanted = R.field("status").isin(*STATUS_CHANGE_TARGETS)
     _write(
-        out, bookings=M.next_bookings_after_status(log, *known), audit_logs=_audit(t, "bookings"),
-        rejects=M.rejects(log, R.STATUS_CHANGE, M.valid_status_changes(log, *known), _reason(wanted, "invalid_status", "not_found")),
+        out, bookings=M.next_bookings_after_status(changes, t.bookings), audit_logs=_audit(t, "bookings", M.status_change_trail(changes)),
+        rejects=M.rejects(_log(t), R.STATUS_CHANGE, changes, _reason(wanted, "invalid_status", "not_found")),
     )
-    return M.apply_status_changes(log, *known)
+    return M.apply_status_changes(changes)
 
 
 def _reason(fine: Column, wrong: str, otherwise: str) -> Column:
@@ -483,20 +483,21 @@ def _reason(fine: Column, wrong: str, otherwise: str) -> Column:
 def moderate_salons(spark, path, out=None):
     t = _t(spark, path)
     out = out or scratch(spark, "moderation")
-    log = _log(t)
+    changes = saved(M.valid_moderation(_log(t), t.salons, t.users), f"{out}/changes")
     wanted = R.field("status").isin(*SALON_STATUSES)
     _write(
-        out, salons=M.next_salons_after_moderation(log, t.salons, t.users), audit_logs=_audit(t, "moderation"),
-        rejects=M.rejects(log, R.MODERATION, M.valid_moderation(log, t.salons, t.users), _reason(wanted, "invalid_status", "not_allowed")),
+        out, salons=M.next_salons_after_moderation(changes, t.salons), audit_logs=_audit(t, "moderation", changes),
+        rejects=M.rejects(_log(t), R.MODERATION, changes, _reason(wanted, "invalid_status", "not_allowed")),
     )
-    return M.moderate_salons(log, t.salons, t.users)
+    return M.moderate_salons(changes)
 
 
 def set_commission(spark, path, out=None):
     t = _t(spark, path)
     out = out or scratch(spark, "commission")
-    _write(out, salons=M.next_salons_after_commission(_log(t), t.salons, t.users), audit_logs=_audit(t, "commission"))
-    return M.set_commission(_log(t), t.salons, t.users)
+    changes = saved(M.valid_commission_changes(_log(t), t.salons, t.users), f"{out}/changes")
+    _write(out, salons=M.next_salons_after_commission(changes, t.salons), audit_logs=_audit(t, "commission", changes))
+    return M.set_commission(changes)
 
 
 def upsert_hours(spark, path, out=None):
@@ -520,7 +521,7 @@ def register_salons(spark, path, out=None):
     out = out or scratch(spark, "new-salons")
     accepted = saved(M.register_salons(_log(t), t.users), f"{out}/accepted")
     _write(out, salons=M.new_salons(accepted, t.salons), salon_hours=M.new_salon_hours(accepted, t.salons, t.salon_hours),
-           audit_logs=_audit(t, "new salons"))
+           audit_logs=_audit(t, "new salons", accepted.withColumn("actor_id", F.col("owner_id"))))
     return accepted.select("seq", "owner_id", "name", "slug", "city", "category", "status")
 
 
@@ -537,7 +538,7 @@ def add_services(spark, path, out=None):
     out = out or scratch(spark, "new-services")
     accepted = saved(M.add_services(_log(t), t.salons), f"{out}/accepted")
     _write(
-        out, services=M.new_rows(accepted.withColumnRenamed("requested_at", "created_at"), t.services), audit_logs=_audit(t, "new services"),
+        out, services=M.new_rows(accepted.withColumnRenamed("requested_at", "created_at"), t.services), audit_logs=_audit(t, "new services", accepted),
         rejects=M.rejects(_log(t), R.SERVICE_CREATE, accepted, _reason(M.complete_service(), "missing_fields", "no_salon")),
     )
     return accepted.select("seq", "salon_id", "name", "category", "price", "duration_min", "is_active")
@@ -549,7 +550,7 @@ def add_staff(spark, path, out=None):
     accepted = saved(M.add_staff(_log(t), t.salons, t.services), f"{out}/accepted")
     rows = accepted.select("seq", "salon_id", "name", F.lit(True).alias("is_active"), F.col("requested_at").alias("created_at"))
     skills = M.new_ids(accepted, t.staff, "staff_id").select("staff_id", F.explode("skills").alias("service_id"))
-    _write(out, staff=M.new_rows(rows, t.staff), staff_services=skills, audit_logs=_audit(t, "new staff"))
+    _write(out, staff=M.new_rows(rows, t.staff), staff_services=skills, audit_logs=_audit(t, "new staff", accepted))
     return accepted.select("seq", "salon_id", "name", "skills")
 
 
@@ -565,19 +566,21 @@ def add_leaves(spark, path, out=None):
 def patch_services(spark, path, out=None):
     t = _t(spark, path)
     out = out or scratch(spark, "services")
-    log = _log(t)
+    changes = saved(M.valid_service_patches(_log(t), t.services, t.salons), f"{out}/changes")
     _write(
-        out, services=M.next_services(log, t.services, t.salons), audit_logs=_audit(t, "services"),
-        rejects=M.rejects(log, R.SERVICE_UPDATE, M.valid_service_patches(log, t.services, t.salons), F.lit("not_found")),
+        out, services=M.next_services(changes, t.services), audit_logs=_audit(t, "services", M.service_price_trail(changes, t.services)),
+        rejects=M.rejects(_log(t), R.SERVICE_UPDATE, changes, F.lit("not_found")),
     )
-    return M.patch_services(log, t.services, t.salons)
+    return M.patch_services(changes, t.services)
 
 
 def patch_salons(spark, path, out=None):
     t = _t(spark, path)
     out = out or scratch(spark, "salons")
-    _write(out, salons=M.next_salons_after_patches(_log(t), t.salons, t.users), audit_logs=_audit(t, "salons"))
-    return M.patch_salons(_log(t), t.salons, t.users)
+    changes = saved(M.valid_salon_patches(_log(t), t.salons, t.users), f"{out}/changes")
+    salons = saved(M.next_salons_after_patches(changes, t.salons), f"{out}/salons")
+    _write(out, audit_logs=_audit(t, "salons", changes))
+    return M.patch_salons(changes, salons)
 
 
 def patch_staff(spark, path, out=None):
@@ -657,7 +660,7 @@ def backfill_booking_lines(spark, path):
 
 def check_constraints(spark, path):
     t = _t(spark, path)
-    names = ("users", "salons", "salon_hours", "services", "staff", "staff_leaves", "bookings", "booking_services", "reviews", "coupons")
+    names = ("users", "salons", "salon_hours", "services", "staff", "staff_leaves", "bookings", "booking_services", "reviews", "coupons", "audit_logs")
     return M.check_constraints({n: t[n] for n in names})
 
 
@@ -682,15 +685,16 @@ def reload_tables(spark, path, out=None):
     """Write the next state of the maintained tables to new folders and switch readers to them."""
     t = _t(spark, path)
     log = _log(t)
-    salons = M.next_salons_after_patches(log, t.salons, t.users)
-    salons = M.next_salons_after_commission(log, M.next_salons_after_moderation(log, salons, t.users), t.users)
+    salons = M.next_salons_after_patches(M.valid_salon_patches(log, t.salons, t.users), t.salons)
+    salons = M.next_salons_after_moderation(M.valid_moderation(log, t.salons, t.users), salons)
+    salons = M.next_salons_after_commission(M.valid_commission_changes(log, t.salons, t.users), salons)
     services = M.last_active(log, t.services, t.salons, R.SERVICE_UPDATE, R.SERVICE_DELETE)
     staff = M.last_active(log, t.staff, t.salons, R.STAFF_UPDATE, R.STAFF_DELETE)
     nxt = {
-        "bookings": M.next_bookings_after_status(log, t.bookings, t.salons, t.users),
+        "bookings": M.next_bookings_after_status(M.valid_status_changes(log, t.bookings, t.salons, t.users), t.bookings),
         "salons": salons,
         "salon_hours": M.next_salon_hours(M.upsert_hours(log, t.salon_hours, t.salons), t.salon_hours),
-        "services": M.with_last_active(M.next_services(log, t.services, t.salons), services),
+        "services": M.with_last_active(M.next_services(M.valid_service_patches(log, t.services, t.salons), t.services), services),
         "staff": M.with_last_active(M.next_staff(M.valid_staff_patches(log, t.staff, t.salons), t.staff), staff),
         "staff_leaves": M.delete_leaves(log, t.staff_leaves, t.staff, t.salons),
     }
