@@ -6,14 +6,14 @@ the requests it accepted before. Two kinds of dependency make that order
 matter:
 
 * a request holds its staff member's interval, so later requests of the same
-  (staff, date) can clash with it; those groups are folded in ``seq`` order
-  with a JVM-side ``aggregate`` over a sorted list of the group's requests;
+  (staff, date) can clash with it; a JVM-side ``aggregate`` over a group's
+  requests keeps the disjoint intervals accepted so far;
 * a coupon's remaining uses tie groups together. The fold first assumes no
   cap binds. The earliest acceptance that overshoots some code's cap is then
   the first wrong decision, and everything before it is final, so that code
   is closed from there on and the groups are folded again. This repeats once
-  per code that runs out within the batch, with the static checks
-  checkpointed in between.
+  per code that runs out within the batch, with the static checks saved
+  before.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from chairside.functions.expressions import non_cancelled, non_empty
 from chairside.functions.ranking import seq_block, two_level_row_number
 from chairside.operators.availability import leave_days
+from chairside.sources.files import cut
 
 MONEY_T = "decimal(10,2)"
 
@@ -163,19 +164,20 @@ def coupon_uses(coupons: DataFrame, grants: DataFrame) -> DataFrame:
 
 # --- serial admission --------------------------------------------------------------------
 
-_FOLD = """
+# The requests of a group that get their interval, in seq order. They are disjoint, so a day holds few of them,
+# however many requests there are.
+_ACCEPTED = """
 aggregate(
-  rs,
-  named_struct('acc', cast(array() as array<struct<s:int,e:int>>),
-               'out', cast(array() as array<struct<seq:bigint,ov:boolean,ok:boolean>>)),
-  (st, r) -> named_struct(
-    'acc', IF(r.elig AND NOT exists(st.acc, a -> a.s < r.e AND a.e > r.s),
-              concat(st.acc, array(named_struct('s', r.s, 'e', r.e))), st.acc),
-    'out', concat(st.out, array(named_struct(
-              'seq', r.seq,
-              'ov', exists(st.acc, a -> a.s < r.e AND a.e > r.s),
-              'ok', r.elig AND NOT exists(st.acc, a -> a.s < r.e AND a.e > r.s))))),
-  st -> st.out)
+  filter(rs, r -> r.elig),
+  cast(array() as array<struct<seq:bigint,s:int,e:int,elig:boolean>>),
+  (taken, r) -> IF(exists(taken, a -> a.s < r.e AND a.e > r.s), taken, concat(taken, array(r))))
+"""
+# A request clashes with those accepted before it.
+_DECIDED = """
+transform(rs, r -> named_struct(
+  'seq', r.seq,
+  'elig', r.elig,
+  'ov', exists(taken, a -> a.seq < r.seq AND a.s < r.e AND a.e > r.s)))
 """
 
 
@@ -244,7 +246,8 @@ def _fold(checks: DataFrame, cutoffs: dict[str, int]) -> DataFrame:
             F.col("seq"), F.col("start_min").alias("s"), F.col("end_min").alias("e"), F.col("elig")
         ))).alias("rs")
     )
-    decided = groups.select(F.explode(F.expr(_FOLD)).alias("d")).select("d.*")
+    decided = groups.withColumn("taken", F.expr(_ACCEPTED)).select(F.explode(F.expr(_DECIDED)).alias("d"))
+    decided = decided.select("d.seq", "d.ov", (F.col("d.elig") & ~F.col("d.ov")).alias("ok"))
     unstaffed = rows.filter(F.col("resolved_staff").isNull()).select("seq", F.lit(False).alias("ov"), F.col("elig").alias("ok"))
     return decided.unionByName(unstaffed)
 
@@ -271,10 +274,7 @@ def admit_bookings_full(requests, salons, services, staff, staff_leaves, booking
     """Every request with its decision and the columns the writers need."""
     checks = admission_checks(requests, salons, services, staff, staff_leaves, bookings, coupons)
     if checkpoint:
-        from chairside.session import checkpoint_dir
-
-        checkpoint_dir(checks.sparkSession)
-        checks = checks.checkpoint()
+        checks = cut(checks)
     cutoffs: dict[str, int] = {}
     contested = _contested_codes(checks)
     if contested:
@@ -287,7 +287,7 @@ def admit_bookings_full(requests, salons, services, staff, staff_leaves, booking
         hot = in_groups.unionByName(checks.join(loose, "seq", "left_semi"))
         rest = checks.join(hot.select("seq"), "seq", "left_anti")
         if checkpoint:
-            hot = hot.checkpoint()
+            hot = cut(hot)
         while True:
             hit = _first_overshoot(hot, _fold(hot, cutoffs), contested)
             if hit is None:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chairside.session import checkpoint_dir
+
 
 def _open(spark: SparkSession, path: str):
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,3 +34,8 @@ def saved(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to a new folder and read back, so later steps neither repeat nor change its rows."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` saved to a new folder beneath the checkpoint folder: computed once, and safe from lost executors."""
+    return saved(df, f"{checkpoint_dir(df.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}")
