@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chairside.sources.files import cut
+
 
 def two_level_row_number(
     df: DataFrame,
@@ -60,13 +62,18 @@ def two_level_row_number(
     )
 
 
-def dimension_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Global row_number for a dimension-sized result (salons, plans).
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Row number over the whole table, without any task that sees all of it.
 
-    A single ordered window is the simplest exact plan for a few million
-    rows; fact-sized results use ``two_level_row_number`` instead.
+    Tasks sort ranges of rows, which are saved in that order. A row's number is its place in its range plus the rows in
+    the ranges before. ``order`` must leave no ties.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    ranges = df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    placed = cut(ranges.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    earlier = F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = sizes.select("_range", (earlier - F.col("_first") + 1).alias("_offset"))
+    return placed.join(offsets, "_range").withColumn(name, (F.col("_row") + F.col("_offset")).cast("int")).drop("_range", "_row", "_offset")
 
 
 def seq_block(seq: Column, block: int = 1 << 16) -> Column:

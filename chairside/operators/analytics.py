@@ -25,7 +25,7 @@ from chairside.functions.expressions import (
     non_cancelled,
     realised,
 )
-from chairside.functions.ranking import dimension_rank
+from chairside.functions.ranking import global_rank
 
 REVENUE = DecimalType(20, 2)
 
@@ -64,7 +64,7 @@ def salon_commission(salons: DataFrame, bookings: DataFrame) -> DataFrame:
         "commission",
         F.coalesce(F.col("revenue") * F.col("commission_rate") / F.lit(100), F.lit(0)).cast(DecimalType(30, 6)),
     )
-    return dimension_rank(out, [F.col("revenue").desc(), F.col("salon_id").asc()]).select(
+    return global_rank(out, [F.col("revenue").desc(), F.col("salon_id").asc()]).select(
         "salon_id", "commission_rate", "revenue", "commission", "rank"
     )
 

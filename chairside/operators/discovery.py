@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.expressions import DEFAULT_AS_OF, EARTH_RADIUS_KM, as_date, haversine_km
-from chairside.functions.ranking import dimension_rank
+from chairside.functions.ranking import global_rank
 
 
 def _approved(salons: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def salon_listing(salons: DataFrame, users: DataFrame, reviews: DataFrame, servi
 
 def ranked_listing(salons, users, reviews, services) -> DataFrame:
     lst = salon_listing(salons, users, reviews, services)
-    return dimension_rank(lst, [F.col("name").asc(), F.col("salon_id").asc()]).select(
+    return global_rank(lst, [F.col("name").asc(), F.col("salon_id").asc()]).select(
         "salon_id", "name", "owner_name", "avg_rating", "review_count", "min_price", "rank"
     )
 
@@ -135,7 +135,7 @@ def salon_search(
         order = [F.col("distance_km").asc(), *tail]
     else:
         order = tail
-    return dimension_rank(lst, order).select("salon_id", "avg_rating", "distance_km", "rank")
+    return global_rank(lst, order).select("salon_id", "avg_rating", "distance_km", "rank")
 
 
 # --- distance join for a whole table of search points --------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.functions.expressions import DEFAULT_AS_OF, as_date, json_object, minutes_to_clock
-from chairside.functions.ranking import two_level_row_number
+from chairside.functions.ranking import global_rank, two_level_row_number
 
 LINE_T = "array<struct<name:string,price:decimal(10,2)>>"
 
@@ -426,8 +426,6 @@ def plan_catalog(plans: DataFrame, salons: DataFrame | None = None) -> DataFrame
 
 def admin_salon_overview(salons, users, bookings, reviews, status: str | None = None) -> DataFrame:
     """Salons newest first with owner name and email, all-time booking count and mean rating."""
-    from chairside.functions.ranking import dimension_rank
-
     s = salons if status is None else salons.filter(F.col("status") == F.lit(status))
     owners = users.select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name"), F.col("email").alias("owner_email"))
     nb = bookings.groupBy("salon_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -439,7 +437,7 @@ def admin_salon_overview(salons, users, bookings, reviews, status: str | None =
         .join(rv, "salon_id", "left")
         .withColumn("total_bookings", F.coalesce("_n", F.lit(0)).cast("long"))
     )
-    return dimension_rank(j, [F.col("created_at").desc_nulls_last(), F.col("salon_id").asc()]).select(
+    return global_rank(j, [F.col("created_at").desc_nulls_last(), F.col("salon_id").asc()]).select(
         "salon_id", "owner_name", "owner_email", "total_bookings", "avg_rating", "rank"
     )
 
