@@ -5,14 +5,14 @@ member. The basket sets the slot length; the salon's hours for that weekday
 give 30-minute starts; each active staff member (or the one asked for) is
 then free, on leave, or busy with an overlapping non-cancelled booking.
 
-Busy intervals are gathered per (staff, date) only for the pairs that
-requests ask about, so the overlap test is an ``exists`` over one staff
-member's day, never a pairwise join of requests with bookings.
+Busy intervals are gathered per (staff, date), so the overlap test is an
+``exists`` over one staff member's day, never a pairwise join of requests with
+bookings. Starts stay in one list per request until each is decided.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.functions.expressions import non_cancelled, weekday_sun0
@@ -33,11 +33,10 @@ def basket_duration(slot_requests: DataFrame, services: DataFrame) -> DataFrame:
     )
 
 
-def slot_grid(slot_requests: DataFrame, services: DataFrame, salons: DataFrame, salon_hours: DataFrame) -> DataFrame:
-    """Candidate starts per request at approved salons: every 30 minutes from opening while the basket fits.
+def slot_starts(slot_requests: DataFrame, services: DataFrame, salons: DataFrame, salon_hours: DataFrame) -> DataFrame:
+    """The list of starts for each request at an approved salon: every 30 minutes from opening while the basket fits.
 
-    A closed, missing or incomplete hours row gives one row with a NULL start
-    and ``closed`` true; an open day where nothing fits gives no rows.
+    A closed, missing or incomplete hours row gives a single NULL start and ``closed`` true.
     """
     approved = salons.filter(F.col("status") == "approved").select(F.col("id").alias("salon_id"))
     req = (
@@ -56,7 +55,13 @@ def slot_grid(slot_requests: DataFrame, services: DataFrame, salons: DataFrame,
         .when(last >= F.col("open_min"), F.sequence(F.col("open_min"), last, F.lit(SLOT_STEP)))
         .otherwise(F.array().cast("array<int>"))
     )
-    return j.select("seq", "salon_id", "date", "staff_id", "minutes", F.explode(starts).alias("start_min"), closed.alias("closed"))
+    return j.select("seq", "salon_id", "date", "staff_id", "minutes", starts.alias("starts"), closed.alias("closed"))
+
+
+def slot_grid(slot_requests: DataFrame, services: DataFrame, salons: DataFrame, salon_hours: DataFrame) -> DataFrame:
+    """One row per request and start; an open day where nothing fits gives no rows."""
+    listed = slot_starts(slot_requests, services, salons, salon_hours)
+    return listed.select("seq", "salon_id", "date", "staff_id", "minutes", F.explode("starts").alias("start_min"), "closed")
 
 
 def leave_days(staff_leaves: DataFrame) -> DataFrame:
@@ -64,14 +69,12 @@ def leave_days(staff_leaves: DataFrame) -> DataFrame:
     return staff_leaves.select("staff_id", F.col("leave_date").alias("date")).distinct()
 
 
-def busy_intervals(bookings: DataFrame, keys: DataFrame) -> DataFrame:
-    """Non-cancelled booked intervals per (staff_id, date), only for the given keys."""
+def busy_intervals(bookings: DataFrame) -> DataFrame:
+    """Non-cancelled booked intervals per (staff_id, date)."""
     b = bookings.filter(non_cancelled() & F.col("staff_id").isNotNull()).select(
         "staff_id", F.col("booking_date").alias("date"), F.struct(F.col("start_min").alias("s"), F.col("end_min").alias("e")).alias("iv")
     )
-    return b.join(keys.distinct(), ["staff_id", "date"], "left_semi").groupBy("staff_id", "date").agg(
-        F.collect_list("iv").alias("busy")
-    )
+    return b.groupBy("staff_id", "date").agg(F.collect_list("iv").alias("busy"))
 
 
 def slot_availability(
@@ -84,24 +87,19 @@ def slot_availability(
     bookings: DataFrame,
 ) -> DataFrame:
     """Per open start and staff member: available, or not with reason 'on_leave' (leave) or NULL (busy)."""
-    grid = slot_grid(slot_requests, services, salons, salon_hours).filter(F.col("start_min").isNotNull())
-    active = staff.filter(F.col("is_active")).select(F.col("id").alias("_sid"), F.col("salon_id").alias("_ssalon"))
-    cand = grid.join(
-        active,
-        (grid.salon_id == active._ssalon) & (grid.staff_id.isNull() | (grid.staff_id == active._sid)),
-    ).select("seq", "start_min", "date", "minutes", F.col("_sid").alias("staff_id"))
-    keys = cand.select("staff_id", "date")
-    busy = busy_intervals(bookings, keys)
-    lv = leave_days(staff_leaves).withColumn("_leave", F.lit(True))
-    j = cand.join(lv, ["staff_id", "date"], "left").join(busy, ["staff_id", "date"], "left")
-    end = F.col("start_min") + F.col("minutes")
-    clash = F.coalesce(F.exists("busy", lambda iv: (iv["s"] < end) & (iv["e"] > F.col("start_min"))), F.lit(False))
-    on_leave = F.coalesce(F.col("_leave"), F.lit(False))
-    return j.select(
-        "seq", "start_min", "staff_id",
-        (~on_leave & ~clash).alias("available"),
-        F.when(on_leave, F.lit("on_leave")).alias("reason"),
-    )
+    asked = slot_starts(slot_requests, services, salons, salon_hours).filter("not closed").withColumnRenamed("staff_id", "wanted")
+    active = staff.filter(F.col("is_active")).select(F.col("id").alias("staff_id"), "salon_id")
+    team = asked.join(active, "salon_id").filter(F.col("wanted").isNull() | (F.col("wanted") == F.col("staff_id")))
+    leave = leave_days(staff_leaves).withColumn("_leave", F.lit(True))
+    days = team.join(leave, ["staff_id", "date"], "left").join(busy_intervals(bookings), ["staff_id", "date"], "left")
+    on_leave = F.coalesce("_leave", F.lit(False))
+
+    def decided(start: Column) -> Column:
+        clash = F.exists("busy", lambda iv: (iv["s"] < start + F.col("minutes")) & (iv["e"] > start))
+        return F.struct(start.alias("start_min"), (~on_leave & ~F.coalesce(clash, F.lit(False))).alias("available"))
+
+    slots = days.select("seq", "staff_id", F.explode(F.transform("starts", decided)).alias("slot"), F.when(on_leave, F.lit("on_leave")).alias("reason"))
+    return slots.select("seq", "slot.start_min", "staff_id", "slot.available", "reason")
 
 
 def slot_summary(availability: DataFrame) -> DataFrame:
