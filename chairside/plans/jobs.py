@@ -446,6 +446,20 @@ def rebooking_offers(spark, path):
     return N.rebooking_offers(decided, t.salon_hours, t.staff, t.staff_leaves, t.bookings)
 
 
+def salon_recommendations(spark, path):
+    t = _t(spark, path)
+    return N.salon_recommendations(t.bookings, t.salons)
+
+
+def customer_retention(spark, path):
+    return N.customer_retention(_t(spark, path).bookings)
+
+
+def staff_occupancy(spark, path):
+    t = _t(spark, path)
+    return N.staff_occupancy(t.staff, t.salon_hours, t.staff_leaves, t.bookings)
+
+
 def admit_reviews(spark, path, out=None):
     t = _t(spark, path)
     out = out or scratch(spark, "admit-reviews")

@@ -261,3 +261,61 @@ def test_every_broken_rule_is_reported_once(spark):
     tables = {name: spark.createDataFrame(data, schema) for name, (schema, data) in broken.items()}
     tables["coupons"] = tables["coupons"].union(tables["coupons"].where("id = 3"))
     same(M.check_constraints(tables), [(name, rule, i) for name, found in want.items() for i, rule in found])
+
+
+def test_recommendations(spark):
+    known, status = defaultdict(set), {s["id"]: s["status"] for s in table("salons")}
+    for b in table("bookings"):
+        if b["status"] != "cancelled" and b["customer_id"] is not None and b["salon_id"] is not None:
+            known[b["customer_id"]].add(b["salon_id"])
+    shared = defaultdict(lambda: defaultdict(int))
+    for salons in known.values():
+        for a in salons:
+            for b in salons - {a}:
+                shared[a][b] += 1
+    want = []
+    for who, salons in known.items():
+        score = defaultdict(int)
+        for a in salons:
+            for b, n in shared[a].items():
+                if b not in salons and status.get(b) == "approved":
+                    score[b] += n
+        best = sorted(score.items(), key=lambda x: (-x[1], x[0]))[:10]
+        want += [(who, rank, salon, n) for rank, (salon, n) in enumerate(best, 1)]
+    same(jobs.salon_recommendations(spark, sf_dir()), want)
+
+
+def test_retention(spark):
+    visits = defaultdict(lambda: defaultdict(Decimal))
+    for b in table("bookings"):
+        if b["status"] == "completed" and b["booking_date"] <= dt.date(2024, 12, 31) and b["customer_id"] is not None and b["salon_id"] is not None:
+            visits[b["salon_id"], b["customer_id"]][b["booking_date"].month] += b["total_price_snapshot"] or 0
+    came = defaultdict(list)
+    for (salon, _), months in visits.items():
+        for month, spent in months.items():
+            came[salon, min(months), month].append(spent)
+    cohorts = {k[:2] for k in came}
+    same(jobs.customer_retention(spark, sf_dir()), [
+        (salon, dt.date(2024, first, 1), month - first, len(came[salon, first, month]), sum(came[salon, first, month], Decimal("0.00")))
+        for salon, first in cohorts for month in range(first, 13)
+    ])
+
+
+def test_occupancy(spark):
+    hours = {(h["salon_id"], h["day_of_week"]): h for h in table("salon_hours")}
+    away, booked = {(x["staff_id"], x["leave_date"]) for x in table("staff_leaves")}, defaultdict(set)
+    for b in table("bookings"):
+        if b["status"] != "cancelled":
+            booked[b["staff_id"], b["booking_date"]] |= set(range(b["start_min"], b["end_min"]))
+    want = []
+    for s in table("staff"):
+        could, taken = defaultdict(int), defaultdict(int)
+        for k in range(366):
+            date = dt.date(2024, 1, 1) + dt.timedelta(k)
+            h = hours.get((s["salon_id"], date.isoweekday() % 7))
+            if h and not h["is_closed"] and None not in (h["open_min"], h["close_min"]) and (s["id"], date) not in away:
+                open_for = range(h["open_min"], h["close_min"])
+                could[date.month] += len(open_for)
+                taken[date.month] += len(booked[s["id"], date] & set(open_for))
+        want += [(s["id"], dt.date(2024, m, 1), could[m], taken[m], taken[m] / could[m] if could[m] else None) for m in range(1, 13)]
+    same(jobs.staff_occupancy(spark, sf_dir()), want)
