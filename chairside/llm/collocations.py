@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chairside.llm.numbering import numbered
 from chairside.llm.storage import materialised
-from chairside.llm.text import LOWER, Spans, Texts, mix, slices
+from chairside.llm.text import LOWER, Spans, Texts, mix, packed, slices, unpacked
 
 #: Bytes that end a piece of text; no phrase goes across.
 PIECE_ENDS = np.zeros(256, bool)
@@ -144,21 +144,6 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _packed(values: np.ndarray, bounds: np.ndarray, most: int) -> pa.Array:
-    """Numbers up to ``most`` as one binary value per sequence, in as few bytes as they need."""
-    data = values.astype(np.min_scalar_type(most))
-    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
-
-
-def _unpacked(column: pa.Array, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """What ``_packed`` was given."""
-    kind = np.min_scalar_type(most)
-    _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
-    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(kind)
-    return values.astype(np.int64), (bounds - bounds[0]).astype(np.int64) // kind.itemsize
-
-
 def _parts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Batches of sequences cut so that each part has at most ``PLACES`` places, or one sequence."""
     size = np.min_scalar_type(most).itemsize
@@ -184,8 +169,8 @@ class Sequences:
 
     def read(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Words, phrases, and where each text begins."""
-        words, bounds = _unpacked(batch.column(0), self.n_words)
-        return words, words if self.size == 1 else _unpacked(batch.column(1), self.n_phrases)[0], bounds
+        words, bounds = unpacked(batch.column(0), self.n_words)
+        return words, words if self.size == 1 else unpacked(batch.column(1), self.n_phrases)[0], bounds
 
     def longer(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """At each place, the key of the phrase of one more word if both its parts of ``size`` words are frequent, else 0."""
@@ -226,20 +211,20 @@ def _labelled(rows: DataFrame, cut: Callable, keys: Callable, words_of: Callable
             for args in cut(batches):
                 batch = args[0]
                 wanted, bounds = keys(*args)
-                found = np.zeros(len(wanted), np.int64) if not turn else _unpacked(batch.column(batch.num_columns - 1), n_listed)[0]
+                found = np.zeros(len(wanted), np.int64) if not turn else unpacked(batch.column(batch.num_columns - 1), n_listed)[0]
                 if len(known) and len(wanted):
                     at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
                     found = np.where((known[at] == wanted) & (wanted != 0), ids[at], found)
                 if turn < turns - 1:
                     columns = batch.columns[:-1] if turn else batch.columns
-                    yield pa.RecordBatch.from_arrays([*columns, _packed(found, bounds, n_listed)], [f"c{k}" for k in range(len(columns) + 1)])
+                    yield pa.RecordBatch.from_arrays([*columns, packed(found, bounds, n_listed)], [f"c{k}" for k in range(len(columns) + 1)])
                     continue
                 held = _held(found, size)
                 kept = held.copy()
                 kept[1:] |= held[:-1]
                 ends = np.concatenate([[0], np.cumsum(kept)])[bounds]
-                out = {"words": _packed(np.where(held, words_of(batch), 0)[kept], ends, n_words)} if words_of else {}
-                yield pa.RecordBatch.from_pydict(out | {"phrases" if words_of else "words": _packed(found[kept], ends, n_listed)})
+                out = {"words": packed(np.where(held, words_of(batch), 0)[kept], ends, n_words)} if words_of else {}
+                yield pa.RecordBatch.from_pydict(out | {"phrases" if words_of else "words": packed(found[kept], ends, n_listed)})
 
         last = "words binary, phrases binary" if words_of else "words binary"
         rows = materialised(rows.mapInArrow(label, last if turn == turns - 1 else schema))

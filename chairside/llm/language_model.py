@@ -1,33 +1,30 @@
-"""Log-probabilities of texts under a backoff model of up to three words.
-
-All words of the training corpus are counted, and all word pairs and triples
-seen often enough. A text's log-probability is a sum of one weight for each of
-its words, pairs and triples: an n-gram's weight is what it adds to backing off
-to its last words, and what it costs to back off from it later. The weights are a
-Spark table joined to the texts' n-grams by key. The most frequent ones are also
-sent to every task, so that common n-grams needn't be shuffled.
+"""Log-probabilities of texts under a backoff model that keeps every n-gram of its training corpus.
+
+The model is an automaton over words. Its states are the n-grams seen in training that are short enough to be a context;
+an arc leads from a state to the next for each word seen after it. Where a state lacks an arc for a word, its failure arc
+leads to the state without the first word, at a cost. Arcs are smoothed: a context trusts its own counts the more, the
+more often it was seen, and its shorter context for the rest, so all words' probabilities sum to one.
+
+No machine needs the whole automaton. Texts are kept in slices. Each slice sends its distinct n-grams and how often its
+own training texts hold them to the tasks that add these up, gets the totals back, and builds the part of the automaton
+that its texts can reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairside.llm.storage import materialised
-from chairside.llm.text import WHITESPACE, Texts, mix, slices
+from chairside.llm.text import WHITESPACE, Texts, mix, packed, slices, unpacked
 
 #: The key of the token that ends every text.
 END = np.uint64(0x0E0D0F7E87000001)
-ORDER = 3
-#: What each pair and triple gives up to the words not seen after its context.
-DISCOUNT = 0.75
-FILTER_BITS = 26
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -38,225 +35,178 @@ def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return out, words.of + np.arange(len(texts) + 1)
 
 
-def joined(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
-    """Keys of n-grams from the keys of all their words but the last, and of all but the first."""
-    return mix(mix(head) + tail)
-
-
-def ngrams(keys: np.ndarray, of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one token, two and so on up to ``ORDER``: the key from each position on, and whether it lies within one text."""
-    last, whole = np.zeros(len(keys), bool), np.ones(len(keys), bool)
-    last[of[1:] - 1] = True
-    yield keys, whole
-    for k in range(1, ORDER):
-        keys, whole = joined(keys[:-1], keys[1:]), whole[:-1] & ~last[k - 1 : len(last) - 1]
-        yield keys, whole
-
-
-def _tally(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Equal rows once, with the sums of their counts, which come last."""
-    *columns, n = (np.concatenate(c) for c in zip(*parts, strict=True))
-    keys = joined(*columns) if len(columns) > 1 else columns[0]
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return *(c[order[first]] for c in columns), np.add.reduceat(n[order], first) if len(first) else n
-
-
-def _counted(docs: DataFrame, find: Callable[[Texts], tuple[np.ndarray, ...]], names: list[str], most: int = 3_000_000) -> DataFrame:
-    """Counts of the rows of 64-bit keys that ``find`` gives for texts; a task adds them up until it holds ``most``."""
-
-    def batch(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        *columns, n = _tally(held)
-        return pa.RecordBatch.from_pydict({k: c.view(np.int64) for k, c in zip(names, columns, strict=True)} | {"n": n})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-        for _, texts in slices(batches):
-            found = find(texts)
-            held.append(_tally([(*found, np.ones(len(found[0]), np.int64))]))
-            if sum(len(x[0]) for x in held) > most:
-                yield batch(held)
-                held = []
-        if held:
-            yield batch(held)
-
-    return docs.select("text").mapInArrow(count, ", ".join(f"{k} long" for k in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("n"))
-
-
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """A Bloom filter of fixed size over the column key; the fuller it is, the more other keys it lets through."""
-    mask = (1 << FILTER_BITS) - 1
-    places = F.explode(F.array(*[F.shiftrightunsigned("key", k * FILTER_BITS).bitwiseAND(F.lit(mask)) for k in range(2)]))
-    bits = keys.select(places.alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-    return out.view(np.uint8)
-
-
-def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """True for all keys in the filter, and for few others."""
-    out = np.ones(len(keys), bool)
-    for k in range(2):
-        at = (keys >> np.uint64(k * FILTER_BITS)).view(np.int64) & ((1 << FILTER_BITS) - 1)
-        out &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-    return out
-
-
-def _count_ngrams(docs: DataFrame, size: int, shorter: DataFrame, least: int) -> DataFrame:
-    """All n-grams of ``size`` tokens seen ``least`` times or more: key, head, tail and n.
-
-    Their heads and tails are seen as often at least, so n-grams with others aren't counted.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(key_filter(shorter))
-
-    def find(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        levels = list(islice(ngrams(*tokens(texts)), size))
-        parts, whole = levels[size - 2][0], levels[size - 1][1]
-        often = may_hold(shared.value, parts)
-        good = whole & often[:-1] & often[1:]
-        return parts[:-1][good], parts[1:][good]
-
-    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            head, tail = (batch.column(k).to_numpy().view(np.uint64) for k in range(2))
-            yield pa.RecordBatch.from_arrays([pa.array(joined(head, tail).view(np.int64)), *batch.columns], ["key", "head", "tail", "n"])
-
-    counts = _counted(docs, find, ["head", "tail"]).where(F.col("n") >= least)
-    return materialised(counts.mapInArrow(add_keys, "key long, head long, tail long, n long"))
-
-
-def _weigh(grams: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(key, n, p, score) of n-grams, and (key, backoff) of the contexts they follow.
-
-    ``p`` is the last word's probability after the others, ``score`` its log10 less that of backing off. A context's
-    backoff weight spreads what the discount leaves over the words not seen after it, so probabilities sum to one.
-    """
-    least = F.lit(1e-12)
-    met = materialised(grams.join(shorter.select(F.col("key").alias("tail"), F.col("p").alias("lower")), "tail").drop("tail"))
-    after = met.groupBy("head").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"), F.sum("lower").alias("covered"))
-    left = (F.col("times") - F.col("followed") + DISCOUNT * F.col("kinds")) / F.col("times")
-    backoff = F.log10(F.greatest(left, least) / F.greatest(1 - F.col("covered"), least))
-    contexts = materialised(after.join(shorter.select(F.col("key").alias("head"), F.col("n").alias("times")), "head").select("head", "times", backoff.alias("backoff")))
-    p = (F.col("n") - DISCOUNT) / F.col("times")
-    weighed = met.join(contexts, "head").select("key", "n", p.alias("p"), (F.log10(p) - F.col("backoff") - F.log10("lower")).alias("score"))
-    return materialised(weighed), contexts.select(F.col("head").alias("key"), "backoff")
-
-
 @dataclass
-class LanguageModel:
-    """Totals of the training corpus, the weights of its most frequent n-grams by sorted key, and a filter of all pairs and triples.
+class Level:
+    """The distinct n-grams of one length in a slice: their keys, and which n-grams of one word less begin and end them.
 
-    ``seen`` is a word's count, 0 for longer n-grams; the weights of n-grams seen less than ``listed_from`` times are only in the table.
+    ``places`` has the n-gram from each token on, -1 where the text ends before.
     """
 
-    n_tokens: int
-    n_words: int
-    unseen: float
-    listed_from: int
     keys: np.ndarray
-    seen: np.ndarray
-    score: np.ndarray
-    bits: np.ndarray
-
-
-def _place(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Positions from 1 on in sorted keys, 0 for those not there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at + 1, 0)
-
-
-def _listed_from(weights: DataFrame, most: int) -> int:
-    """The lowest count that at most ``most`` n-grams reach."""
-    sizes = weights.groupBy(F.least("n", F.lit(1_000_000)).alias("n")).count().toPandas().sort_values("n", ascending=False)
-    fitting = sizes["n"][sizes["count"].cumsum() <= most]
-    return int(fitting.min()) if len(fitting) else 1 << 62
-
+    heads: np.ndarray
+    tails: np.ndarray
+    places: np.ndarray
+
+
+def levels(words: np.ndarray, text: np.ndarray, bounds: np.ndarray, order: int) -> list[Level]:
+    """The n-grams of up to ``order`` tokens in a slice, whose ``text`` numbers its distinct ``words``."""
+    # the lowest bit tells words from longer n-grams
+    none = np.zeros(len(words), np.int64)
+    out = [Level(words | np.uint64(1), none, none, text)]
+    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(text))
+    for size in range(2, order + 1):
+        last = out[-1]
+        at = np.flatnonzero(left >= size)
+        pairs, where = np.unique(last.places[at] * len(last.keys) + last.places[at + 1], return_inverse=True)
+        heads, tails = pairs // max(len(last.keys), 1), pairs % max(len(last.keys), 1)
+        places = np.full(len(text), -1)
+        places[at] = where
+        out.append(Level(mix(mix(last.keys[heads]) + last.keys[tails]) & ~np.uint64(1), heads, tails, places))
+    return out
 
-def train(docs: DataFrame, max_listed: int = 1_000_000, least: int = 4) -> tuple[LanguageModel, DataFrame]:
-    """The model and its weights (key, n, seen, score) from ``docs``, which has a column text.
 
-    All words count, and all pairs and triples seen ``least`` times or more. The
-    ``max_listed`` most frequent go to every task, which changes no result.
-    """
-    words = materialised(_counted(docs, lambda texts: (tokens(texts)[0],), ["key"]))
-    total, known, singles = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    # each known word gives up so much that unknown ones get as much as words seen once had
-    discount = min(max(singles / max(known, 1), 0.01), 0.99)
-    unseen = float(np.log10(max(discount * known / total, 1e-12))) if total else 0.0
-    p = (F.col("n") - discount) / max(total, 1)
-    shorter = words.select("key", "n", p.alias("p"), (F.log10(p) - unseen).alias("score"))
-    levels = []
-    for size in range(2, ORDER + 1):
-        grams, contexts = _weigh(_count_ngrams(docs, size, shorter.where(F.col("n") >= least), least), shorter)
-        levels.append(shorter.join(contexts, "key", "left").withColumn("score", F.col("score") + F.coalesce("backoff", F.lit(0.0))))
-        shorter = grams
-    levels.append(shorter)
-    weights = levels[0].select("key", "n", F.col("n").alias("seen"), "score")
-    for level in levels[1:]:
-        weights = weights.unionByName(level.select("key", "n", F.lit(0).cast("long").alias("seen"), "score"))
-    weights = materialised(weights)
-    listed_from = _listed_from(weights, max_listed)
-    listed = weights.where(F.col("n") >= listed_from).select("key", "seen", "score").toArrow()
-    keys = listed["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    seen, score = (np.concatenate([[0], listed[c].to_numpy()[order]]) for c in ("seen", "score"))
-    return LanguageModel(total, known, unseen, listed_from, keys[order], seen, score, key_filter(weights.where("seen = 0"))), weights
-
-
-def score_texts(docs: DataFrame, model: LanguageModel, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col``, n_tokens, n_known, train_tokens, base_score and score.
-
-    ``base_score`` adds log10 of each token's count plus 0.1, over all tokens plus
-    0.1 for every known word and one unknown; ``score`` is the backoff model's. Null
-    and empty texts consist of the end token. Repeated rows score alike, each by itself.
+class Automaton:
+    """What a slice's texts can reach: the weight of each arc, by the n-gram it completes."""
+
+    def __init__(self, grams: list[Level], counts: list[np.ndarray], n_tokens: int, n_words: int, trust: float):
+        self.grams = grams
+        #: From the state without context, any word can follow.
+        self.base = np.log10((counts[0] + 0.1) / (n_tokens + 0.1 * (n_words + 1)))
+        self.weights = [self.base]
+        for level, count, shorter in zip(grams[1:], counts[1:], counts, strict=False):
+            failure = np.log10(trust / (shorter[level.heads] + trust))
+            backed_off = failure + self.weights[-1][level.tails]
+            arc = np.log10(np.maximum(count, 1) / (shorter[level.heads] + trust) + 10.0**backed_off)
+            self.weights.append(np.where(count > 0, arc, backed_off))
+
+    def traverse(self, bounds: np.ndarray) -> np.ndarray:
+        """The log-probability of each text, read from left to right.
+
+        The state after a word is the longest context that ends there, so a text's first words take the arcs of shorter
+        n-grams and all others those of the longest. All texts are read at once.
+        """
+        n_texts, order = len(bounds) - 1, len(self.grams)
+        text = np.repeat(np.arange(n_texts), np.diff(bounds))
+        longest = self.grams[-1].places
+        full = longest >= 0
+        out = np.bincount(text[full], self.weights[-1][longest[full]], n_texts)
+        for level, weight in zip(self.grams[: order - 1], self.weights, strict=False):
+            first = level.places[bounds[:-1]]
+            out += np.where(first >= 0, weight[first], 0)
+        return out
+
+
+def _sliced(rows: DataFrame) -> DataFrame:
+    """Texts (id, text, trains) as slices: ids, their tokens as numbers of the slice's distinct words, and the words' keys."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in slices(batches):
+            keys, bounds = tokens(texts)
+            words, text = np.unique(keys, return_inverse=True)
+            whole = lambda values: np.array([0, len(values)])
+            yield pa.RecordBatch.from_pydict({
+                "ids": pa.ListArray.from_arrays(pa.array(whole(texts), pa.int32()), part.column(0)),
+                "trains": packed(np.asarray(part.column(2)).astype(np.int64), whole(texts), 1),
+                "lengths": packed(np.diff(bounds), whole(texts), 2**40),
+                "words": pa.array([words.tobytes()]),
+                "text": packed(text, whole(text), len(words)),
+                "n_tokens": [len(text)],
+            })
+
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = f"ids array<{kind}>, trains binary, lengths binary, words binary, text binary, n_tokens long"
+    return materialised(rows.mapInArrow(cut, schema).withColumn("slice", F.monotonically_increasing_id()))
+
+
+def _read(row: dict, order: int) -> tuple[np.ndarray, np.ndarray, list[Level]]:
+    """Whether each text of a slice trains the model, where it begins, and the slice's n-grams."""
+    words = np.frombuffer(row["words"], np.uint64)
+    number = lambda name, most: unpacked(pa.array([row[name]]), most)[0]
+    bounds = np.concatenate([[0], np.cumsum(number("lengths", 2**40))]).astype(np.int64)
+    return number("trains", 1) > 0, bounds, levels(words, number("text", len(words)), bounds, order)
+
+
+def _totals(table: DataFrame, order: int, n_tokens: int) -> tuple[DataFrame, int]:
+    """For each slice and range of keys, how often the training texts hold its n-grams; and how many words these know."""
+    range_bits = max(3, (n_tokens * order // 1_000_000).bit_length())
+    above = np.uint64(64 - range_bits)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                trains, bounds, grams = _read(row, order)
+                trains = np.repeat(trains, np.diff(bounds))
+                own = [np.bincount(g.places[trains & (g.places >= 0)], minlength=len(g.keys)) for g in grams]
+                keys, own = np.concatenate([g.keys for g in grams]), np.concatenate(own)
+                sort = np.argsort(keys)
+                keys, own = keys[sort], own[sort]
+                cuts = np.searchsorted(keys >> above, np.arange((1 << range_bits) + 1, dtype=np.uint64))
+                parts = np.flatnonzero(np.diff(cuts))
+                pieces = [slice(cuts[p], cuts[p + 1]) for p in parts]
+                yield pa.RecordBatch.from_pydict({
+                    "range": parts, "slice": np.full(len(parts), row["slice"]), "keys": pa.array([keys[p].tobytes() for p in pieces], pa.binary()),
+                    "most": [int(own[p].max()) for p in pieces],
+                    "own": pa.array([own[p].astype(np.min_scalar_type(int(own[p].max()))).tobytes() for p in pieces], pa.binary()),
+                })
+
+    def add_up(key: tuple, held: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint64) for k in held["keys"].to_pylist()]
+        own = [np.frombuffer(n, np.min_scalar_type(most)) for n, most in zip(held["own"].to_pylist(), held["most"].to_pylist(), strict=True)]
+        known, where = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(where, np.concatenate(own), len(known)).astype(np.int64)
+        words = int(((known & np.uint64(1) == 1) & (totals > 0)).sum())
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        found = np.split(totals[where], cuts)
+        return pa.table({
+            "range": held["range"], "slice": held["slice"], "most": [int(f.max()) for f in found],
+            "totals": pa.array([f.astype(np.min_scalar_type(int(f.max()))).tobytes() for f in found], pa.binary()),
+            "n_words": [words] + [0] * (len(found) - 1),
+        })
+
+    sent = table.mapInArrow(send, "range long, slice long, keys binary, most long, own binary")
+    totals = materialised(sent.groupBy("range").applyInArrow(add_up, "range long, slice long, most long, totals binary, n_words long"))
+    return totals, totals.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+
+
+def score_texts(docs: DataFrame, trains: Column, order: int = 3, trust: float = 10.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``id_col``, n_tokens, n_known, train_tokens, base_score and score, from a model of those that ``trains`` marks.
+
+    ``base_score`` adds log10 of each token's count plus 0.1, over all tokens plus 0.1 for every known word and one
+    unknown; ``score`` is that of the automaton with n-grams of up to ``order`` tokens. A context seen ``trust`` times
+    counts as much as the shorter one. Null and empty texts consist of the end token. Repeated rows count and score each
+    by itself; other columns of ``docs`` are ignored. A text is never cut, however long.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(docs[id_col].alias("__id"), docs[text_col].alias("__text"), F.monotonically_increasing_id().alias("__row"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        values = {"known": (model.seen > 0).astype(float), "base": np.log10(10 * model.seen + 1.0), "score": model.score}
-        for part, texts in slices(batches, "__text"):
-            keys, of = tokens(texts)
-            text_of = np.repeat(np.arange(len(texts)), np.diff(of))
-            sums = {k: np.zeros(len(texts)) for k in values}
-            row = np.asarray(part.column(2))
-            # the row's own number is a key too, so that every row has one
-            others, owners = [row], [row]
-            for size, (found, whole) in enumerate(ngrams(keys, of), 1):
-                at = np.flatnonzero(whole & may_hold(model.bits, found) if size > 1 else whole)
-                found, text = found[at], text_of[at]
-                place = _place(model.keys, found)
-                for k, value in values.items():
-                    sums[k] += np.bincount(text, value[place], len(texts))
-                others.append(found[place == 0].view(np.int64))
-                owners.append(row[text[place == 0]])
-            more = sum(map(len, others)) - len(texts)
-            out = {"__id": pa.concat_arrays([part.column(0), pa.nulls(more, part.column(0).type)]), "__row": np.concatenate(owners), "key": np.concatenate(others)}
-            out |= {k: np.concatenate([v, np.zeros(more, v.dtype)]) for k, v in ({"n_tokens": np.diff(of)} | sums).items()}
-            yield pa.RecordBatch.from_pydict(out)
-
-    schema = f"__id {rows.schema['__id'].dataType.simpleString()}, __row long, key long, n_tokens long, known double, base double, score double"
-    others = weights.where(F.col("n") < model.listed_from).select("key", "seen", F.col("score").alias("weight"))
-    found = rows.mapInArrow(score, schema).join(others, "key", "left")
-    seen = F.coalesce("seen", F.lit(0))
-    parts = found.groupBy("__row").agg(
-        F.any_value("__id", True).alias("__id"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("known") + (seen > 0).cast("double")).cast("long").alias("n_known"),
-        F.sum(F.col("base") + F.log10(10 * seen + 1)).alias("base"),
-        F.sum(F.col("score") + F.coalesce("weight", F.lit(0.0))).alias("score"),
-    )
-    # the sums are relative to texts of unknown words
-    unseen_base = float(np.log10(0.1 / (model.n_tokens + 0.1 * (model.n_words + 1))))
-    return parts.select(
-        F.col("__id").alias(id_col),
-        "n_tokens",
-        "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("n_tokens") * unseen_base).alias("base_score"),
-        (F.col("score") + F.col("n_tokens") * model.unseen).alias("score"),
-    )
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
+    table = _sliced(rows)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = [int(np.frombuffer(b, np.int64) @ np.frombuffer(a, np.uint8)) for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_pydict({"n": n})
+
+    n_all = table.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    n_tokens = table.select("trains", "lengths").mapInArrow(count, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    totals, n_words = _totals(table, order, n_all)
+
+    def score(key: tuple, held: pa.Table, found: pa.Table) -> pa.Table:
+        row = held.to_pylist()[0]
+        _, bounds, grams = _read(row, order)
+        found = found.sort_by("range")
+        parts = [np.frombuffer(n, np.min_scalar_type(most)) for n, most in zip(found["totals"].to_pylist(), found["most"].to_pylist(), strict=True)]
+        counts = np.zeros(sum(len(g.keys) for g in grams), np.int64)
+        counts[np.argsort(np.concatenate([g.keys for g in grams]))] = np.concatenate(parts)
+        counts = np.split(counts, np.cumsum([len(g.keys) for g in grams])[:-1])
+        automaton = Automaton(grams, counts, n_tokens, n_words, trust)
+        text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        words = grams[0].places
+        return pa.table({
+            "id": held["ids"].combine_chunks().flatten(), "n_tokens": np.diff(bounds),
+            "n_known": np.bincount(text, counts[0][words] > 0, len(bounds) - 1).astype(np.int64),
+            "train_tokens": np.full(len(bounds) - 1, n_tokens), "base_score": np.bincount(text, automaton.base[words], len(bounds) - 1),
+            "score": automaton.traverse(bounds),
+        })
+
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return table.groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(score, schema).withColumnRenamed("id", id_col)

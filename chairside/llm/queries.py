@@ -87,8 +87,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability under a model learnt from nine tenths of all documents, and under word counts alone."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    model, counts = language_model.train(docs.where(fold(F.col("doc_id"), 10) != 0))
-    scored = language_model.score_texts(docs, model, counts)
+    scored = language_model.score_texts(docs, fold(F.col("doc_id"), 10) != 0)
     return scored.select("doc_id", (fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

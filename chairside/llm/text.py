@@ -160,3 +160,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             first, last = texts.bounds[at], texts.bounds[to]
             yield batch.slice(at, to - at), Texts(texts.data[first:last], texts.bounds[at : to + 1] - first)
             at = to
+
+
+def packed(values: np.ndarray, bounds: np.ndarray, most: int) -> pa.Array:
+    """Numbers up to ``most`` as one binary value per sequence, in as few bytes as they need."""
+    data = values.astype(np.min_scalar_type(most))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
+
+
+def unpacked(column: pa.Array, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``packed`` was given."""
+    kind = np.min_scalar_type(most)
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(kind)
+    return values.astype(np.int64), (bounds - bounds[0]).astype(np.int64) // kind.itemsize

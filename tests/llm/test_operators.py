@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chairside.llm import decontamination, language_model, line_cleaning, line_dedup, mixing, near_duplicates, quality_model, secrets, toxicity, warc
 from chairside.llm.components import connected_components
 from chairside.llm.storage import new_folder
+from chairside.llm.text import slices as text_slices
 
 from corpus import SCHEMA, lower, rows, words
 
@@ -173,52 +174,31 @@ def test_components_of_chains_and_stars(spark):
     assert got == {k: 100 for k in range(100, 161)} | {k: 7 for k in range(7, 60)} | {200: 200, 201: 200}
 
 
-@pytest.mark.parametrize("listed", [1_000_000, 20])
-def test_word_counts_and_probabilities(docs, listed):
-    train = docs.where("doc_id % 5 != 0")
-    model, counts = language_model.train(train, max_listed=listed, least=2)
-    got = by_id(language_model.score_texts(docs, model, counts))
-    own = {i: [*words(t), None] for i, t, *_ in rows()}
-    seen = collections.Counter(w for i, ws in own.items() if i % 5 for w in ws)
-    total = sum(seen.values())
-    for i, ws in own.items():
-        base = sum(math.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in ws)
-        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(ws), sum(w in seen for w in ws), total)
-        assert math.isclose(got[i].base_score, base, rel_tol=1e-9)
-    assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
-
-
-@pytest.mark.parametrize("listed", [1_000_000, 20])
-def test_all_frequent_ngrams_count(spark, listed):
-    # more words, pairs and triples than go to every task, all equally frequent
-    texts = [None, "", "new words"] + [f"a{k} b{k} c{k} d{k % 7}" for k in range(300)] * 3 + [f"a{k} c{k} b{k}" for k in range(100)] * 2
-    own = [[*words(t), None] for t in texts]
-    seen = collections.Counter(tuple(ws[k : k + size]) for ws in own for size in (1, 2, 3) for k in range(len(ws) - size + 1))
-    known = [g[0] for g in seen if len(g) == 1]
-    total, discount = sum(seen[w,] for w in known), max(sum(seen[w,] == 1 for w in known) / len(known), 0.01)
-    after = collections.defaultdict(list)
-    for g, n in seen.items():
-        if len(g) > 1 and n >= 2:
-            after[g[:-1]].append(g[-1])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_likelihoods_match_a_plain_backoff_model(spark, monkeypatch, order):
+    monkeypatch.setattr(language_model, "slices", lambda batches: text_slices(batches, most=9_000))
+    table = [(i, t) for i, t, *_ in rows()] + [(1000, "unknown a5 b5 words w1 w2 w3"), (1001, "w1"), (None, "w1 w2")]
+    own = [[*words(t), None] for _, t in table]
+    trains = [i is not None and i < 1000 and i % 5 != 0 for i, _ in table]
+    seen = collections.Counter(tuple(ws[k : k + n]) for ws, t in zip(own, trains, strict=True) if t for n in range(1, order + 1) for k in range(len(ws) - n + 1))
+    known = {g[0] for g in seen if len(g) == 1}
+    total = sum(seen[w,] for w in known)
 
     def chance(word, context):
         if not context:
-            return (seen[word,] - discount) / total if (word,) in seen else discount * len(known) / total
-        if word in after[context]:
-            return (seen[*context, word] - 0.75) / seen[context]
-        if not after[context]:
-            return chance(word, context[1:])
-        left = [1 - sum(chance(w, c) for w in after[context]) for c in (context, context[1:])]
-        return left[0] / left[1] * chance(word, context[1:])
-
-    for context in [(), (b"a1",), (b"a1", b"b1"), (b"b1", b"c1"), (b"d3",), (b"x", b"a2")]:
+            return (seen[word,] + 0.1) / (total + 0.1 * (len(known) + 1))
+        return (seen[*context, word] + 10 * chance(word, context[1:])) / (seen[context] + 10)
+
+    for context in [(b"w1",), (b"w2", b"w3"), (b"word", b"word"), (b"unseen",)][: 4 * (order > 2)]:
         assert math.isclose(sum(chance(w, context) for w in [*known, b"unknown"]), 1, abs_tol=1e-9)
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    more = spark.createDataFrame([(-1, "a5 b5 unknown c5 d5 a5 c5 b5 x")], table.schema)
-    model, weights = language_model.train(table, max_listed=listed, least=2)
-    got = by_id(language_model.score_texts(table.union(more), model, weights))
-    for i, ws in [*enumerate(own), (-1, [*words("a5 b5 unknown c5 d5 a5 c5 b5 x"), None])]:
-        assert math.isclose(got[i].score, sum(math.log10(chance(w, tuple(ws[max(k - 2, 0) : k]))) for k, w in enumerate(ws)), rel_tol=1e-9)
+    docs = spark.createDataFrame([(*r, 0) for r in table], "doc_id long, text string, score int").repartition(3)
+    got = {r.doc_id: r for r in language_model.score_texts(docs, (F.col("doc_id") < 1000) & (F.col("doc_id") % 5 != 0), order).collect()}
+    assert len(got) == len(table)
+    for (i, _), ws in zip(table, own, strict=True):
+        r = got[i]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(ws), sum(w in known for w in ws), total)
+        assert math.isclose(r.base_score, sum(math.log10(chance(w, ())) for w in ws), rel_tol=1e-9)
+        assert math.isclose(r.score, sum(math.log10(chance(w, tuple(ws[max(k - order + 1, 0) : k]))) for k, w in enumerate(ws)), rel_tol=1e-9)
 
 
 def test_archives_give_back_every_page(spark):
