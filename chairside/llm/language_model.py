@@ -169,7 +169,7 @@ def _totals(table: DataFrame, order: int, n_tokens: int) -> tuple[DataFrame, int
     return totals, totals.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
 
 
-def score_texts(docs: DataFrame, trains: Column, order: int = 3, trust: float = 10.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, trains: Column, order: int = 3, trust: float = 100.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id_col``, n_tokens, n_known, train_tokens, base_score and score, from a model of those that ``trains`` marks.
 
     ``base_score`` adds log10 of each token's count plus 0.1, over all tokens plus 0.1 for every known word and one

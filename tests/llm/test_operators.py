@@ -192,7 +192,7 @@ def test_likelihoods_match_a_plain_backoff_model(spark, monkeypatch, order):
     for context in [(b"w1",), (b"w2", b"w3"), (b"word", b"word"), (b"unseen",)][: 4 * (order > 2)]:
         assert math.isclose(sum(chance(w, context) for w in [*known, b"unknown"]), 1, abs_tol=1e-9)
     docs = spark.createDataFrame([(*r, 0) for r in table], "doc_id long, text string, score int").repartition(3)
-    got = {r.doc_id: r for r in language_model.score_texts(docs, (F.col("doc_id") < 1000) & (F.col("doc_id") % 5 != 0), order).collect()}
+    got = {r.doc_id: r for r in language_model.score_texts(docs, (F.col("doc_id") < 1000) & (F.col("doc_id") % 5 != 0), order, trust=10).collect()}
     assert len(got) == len(table)
     for (i, _), ws in zip(table, own, strict=True):
         r = got[i]
