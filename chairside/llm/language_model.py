@@ -7,12 +7,13 @@ more often it was seen, and its shorter context for the rest, so all words' prob
 
 No machine needs the whole automaton. Texts are kept in slices. Each slice sends its distinct n-grams and how often its
 own training texts hold them to the tasks that add these up, gets the totals back, and builds the part of the automaton
-that its texts can reach.
+that its texts can reach. An n-gram of three tokens or more isn't sent if a part of it is in no other slice: then it is in
+no other slice either, and the slice's own count is the total.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,9 +51,8 @@ class Level:
 
 def levels(words: np.ndarray, text: np.ndarray, bounds: np.ndarray, order: int) -> list[Level]:
     """The n-grams of up to ``order`` tokens in a slice, whose ``text`` numbers its distinct ``words``."""
-    # the lowest bit tells words from longer n-grams
     none = np.zeros(len(words), np.int64)
-    out = [Level(words | np.uint64(1), none, none, text)]
+    out = [Level(words, none, none, text)]
     left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(text))
     for size in range(2, order + 1):
         last = out[-1]
@@ -61,7 +61,7 @@ def levels(words: np.ndarray, text: np.ndarray, bounds: np.ndarray, order: int)
         heads, tails = pairs // max(len(last.keys), 1), pairs % max(len(last.keys), 1)
         places = np.full(len(text), -1)
         places[at] = where
-        out.append(Level(mix(mix(last.keys[heads]) + last.keys[tails]) & ~np.uint64(1), heads, tails, places))
+        out.append(Level(mix(mix(last.keys[heads]) + last.keys[tails]), heads, tails, places))
     return out
 
 
@@ -118,55 +118,101 @@ def _sliced(rows: DataFrame) -> DataFrame:
     return materialised(rows.mapInArrow(cut, schema).withColumn("slice", F.monotonically_increasing_id()))
 
 
-def _read(row: dict, order: int) -> tuple[np.ndarray, np.ndarray, list[Level]]:
-    """Whether each text of a slice trains the model, where it begins, and the slice's n-grams."""
-    words = np.frombuffer(row["words"], np.uint64)
-    number = lambda name, most: unpacked(pa.array([row[name]]), most)[0]
-    bounds = np.concatenate([[0], np.cumsum(number("lengths", 2**40))]).astype(np.int64)
-    return number("trains", 1) > 0, bounds, levels(words, number("text", len(words)), bounds, order)
+#: Of an n-gram's key, as many bytes are sent as follow the bits that name its range.
+SENT_BYTES = 6
 
 
-def _totals(table: DataFrame, order: int, n_tokens: int) -> tuple[DataFrame, int]:
-    """For each slice and range of keys, how often the training texts hold its n-grams; and how many words these know."""
-    range_bits = max(3, (n_tokens * order // 1_000_000).bit_length())
-    above = np.uint64(64 - range_bits)
+class Slice:
+    """A slice of texts with its n-grams, their counts in the whole training corpus and whether other slices hold them too.
+
+    Counts come in rounds: first those of words and pairs, then those of one longer length at a time.
+    """
+
+    def __init__(self, row: dict, order: int):
+        words = np.frombuffer(row["words"], np.uint64)
+        number = lambda name, most: unpacked(pa.array([row[name]]), most)[0]
+        self.bounds = np.concatenate([[0], np.cumsum(number("lengths", 2**40))]).astype(np.int64)
+        self.grams = levels(words, number("text", len(words)), self.bounds, order)
+        trains = np.repeat(number("trains", 1) > 0, np.diff(self.bounds))
+        self.counts = [np.bincount(g.places[trains & (g.places >= 0)], minlength=len(g.keys)) for g in self.grams]
+        self.elsewhere = [np.zeros(len(g.keys), bool) for g in self.grams]
+
+    def asked(self, turn: int) -> list[tuple[int, np.ndarray]]:
+        """The n-grams whose totals the slice doesn't know before a round, by length, and in the order of their keys."""
+        if not turn:
+            return [(k, np.argsort(g.keys)) for k, g in enumerate(self.grams[:2])]
+        level, shared = self.grams[turn + 1], self.elsewhere[turn]
+        open_ones = np.flatnonzero(shared[level.heads] & shared[level.tails])
+        return [(turn + 1, open_ones[np.argsort(level.keys[open_ones])])]
+
+    def learn(self, found: pa.Table) -> None:
+        """Take in the answers of all rounds so far."""
+        found = found.sort_by([("turn", "ascending"), ("size", "ascending"), ("range", "ascending")])
+        answers: dict[tuple[int, int], list[np.ndarray]] = {}
+        for row in found.select(["turn", "size", "most", "totals"]).to_pylist():
+            answers.setdefault((row["turn"], row["size"]), []).append(np.frombuffer(row["totals"], np.min_scalar_type(row["most"])))
+        for turn, size in answers:
+            wanted = dict(self.asked(turn))[size]
+            got = np.concatenate(answers[turn, size]).astype(np.int64)
+            self.counts[size][wanted], self.elsewhere[size][wanted] = got >> 1, (got & 1).astype(bool)
+
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _totals(table: DataFrame, order: int, n_tokens: int) -> tuple[DataFrame, int]:
+    """The answers to all rounds, by slice, length and range of keys; and how many words the training texts hold."""
+    range_bits = max(3, (n_tokens // 500_000).bit_length())
+    shift = np.uint64(64 - range_bits)
+
+    def sent(row: dict, known: Slice, turn: int) -> pa.Table:
+        out: dict[str, list] = {c: [] for c in ("range", "slice", "size", "keys", "most", "own")}
+        for size, wanted in known.asked(turn):
+            keys, own = known.grams[size].keys[wanted], known.counts[size][wanted]
+            cuts = np.searchsorted(keys >> shift, np.arange((1 << range_bits) + 1, dtype=np.uint64))
+            short = ((keys << np.uint64(range_bits)) >> np.uint64(64 - 8 * SENT_BYTES)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
+            for part in np.flatnonzero(np.diff(cuts)).tolist():
+                piece = slice(cuts[part], cuts[part + 1])
+                most = int(own[piece].max())
+                for c, value in zip(out, (part, row["slice"], size, short[piece].tobytes(), most, own[piece].astype(np.min_scalar_type(most)).tobytes()), strict=True):
+                    out[c].append(value)
+        kinds = {"keys": pa.binary(), "own": pa.binary()}
+        return pa.table({c: pa.array(v, kinds.get(c, pa.int64())) for c, v in out.items()})
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
-                trains, bounds, grams = _read(row, order)
-                trains = np.repeat(trains, np.diff(bounds))
-                own = [np.bincount(g.places[trains & (g.places >= 0)], minlength=len(g.keys)) for g in grams]
-                keys, own = np.concatenate([g.keys for g in grams]), np.concatenate(own)
-                sort = np.argsort(keys)
-                keys, own = keys[sort], own[sort]
-                cuts = np.searchsorted(keys >> above, np.arange((1 << range_bits) + 1, dtype=np.uint64))
-                parts = np.flatnonzero(np.diff(cuts))
-                pieces = [slice(cuts[p], cuts[p + 1]) for p in parts]
-                yield pa.RecordBatch.from_pydict({
-                    "range": parts, "slice": np.full(len(parts), row["slice"]), "keys": pa.array([keys[p].tobytes() for p in pieces], pa.binary()),
-                    "most": [int(own[p].max()) for p in pieces],
-                    "own": pa.array([own[p].astype(np.min_scalar_type(int(own[p].max()))).tobytes() for p in pieces], pa.binary()),
-                })
+                yield from sent(row, Slice(row, min(order, 2)), 0).to_batches()
 
     def add_up(key: tuple, held: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in held["keys"].to_pylist()]
+        short = [np.frombuffer(k, np.uint8).reshape(-1, SENT_BYTES) for k in held["keys"].to_pylist()]
         own = [np.frombuffer(n, np.min_scalar_type(most)) for n, most in zip(held["own"].to_pylist(), held["most"].to_pylist(), strict=True)]
-        known, where = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(where, np.concatenate(own), len(known)).astype(np.int64)
-        words = int(((known & np.uint64(1) == 1) & (totals > 0)).sum())
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        found = np.split(totals[where], cuts)
-        return pa.table({
-            "range": held["range"], "slice": held["slice"], "most": [int(f.max()) for f in found],
-            "totals": pa.array([f.astype(np.min_scalar_type(int(f.max()))).tobytes() for f in found], pa.binary()),
-            "n_words": [words] + [0] * (len(found) - 1),
-        })
-
-    sent = table.mapInArrow(send, "range long, slice long, keys binary, most long, own binary")
-    totals = materialised(sent.groupBy("range").applyInArrow(add_up, "range long, slice long, most long, totals binary, n_words long"))
-    return totals, totals.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+        keys = np.zeros((sum(map(len, short)), 8), np.uint8)
+        keys[:, :SENT_BYTES] = np.concatenate(short)
+        _, where, slices_with = np.unique(keys.view("<u8").ravel(), return_inverse=True, return_counts=True)
+        totals = np.bincount(where, np.concatenate(own)).astype(np.int64)
+        known = int((totals > 0).sum()) if key[1].as_py() == 0 else 0
+        found = np.split((totals * 2 + (slices_with > 1))[where], np.cumsum([len(k) for k in short])[:-1])
+        most = [int(f.max()) for f in found]
+        packed_totals = pa.array([f.astype(np.min_scalar_type(m)).tobytes() for f, m in zip(found, most, strict=True)], pa.binary())
+        return pa.table({"range": held["range"], "slice": held["slice"], "size": held["size"], "most": most, "totals": packed_totals, "n_words": [known] + [0] * (len(found) - 1)})
+
+    def later(turn: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+        def ask(key: tuple, held: pa.Table, found: pa.Table) -> pa.Table:
+            row = held.to_pylist()[0]
+            known = Slice(row, turn + 2)
+            known.learn(found)
+            return sent(row, known, turn)
+
+        return ask
+
+    message = "range long, slice long, size long, keys binary, most long, own binary"
+    answer = "range long, slice long, size long, most long, totals binary, n_words long"
+    answers, asked = None, table.mapInArrow(first, message)
+    for turn in range(max(order - 1, 1)):
+        if turn:
+            asked = table.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(later(turn), message)
+        new = materialised(asked.groupBy("range", "size").applyInArrow(add_up, answer).withColumn("turn", F.lit(turn)))
+        answers = answers.unionByName(new) if turn else new
+    return answers, answers.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
 
 
 def score_texts(docs: DataFrame, trains: Column, order: int = 3, trust: float = 100.0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,16 +236,12 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 3, trust: float =
     totals, n_words = _totals(table, order, n_all)
 
     def score(key: tuple, held: pa.Table, found: pa.Table) -> pa.Table:
-        row = held.to_pylist()[0]
-        _, bounds, grams = _read(row, order)
-        found = found.sort_by("range")
-        parts = [np.frombuffer(n, np.min_scalar_type(most)) for n, most in zip(found["totals"].to_pylist(), found["most"].to_pylist(), strict=True)]
-        counts = np.zeros(sum(len(g.keys) for g in grams), np.int64)
-        counts[np.argsort(np.concatenate([g.keys for g in grams]))] = np.concatenate(parts)
-        counts = np.split(counts, np.cumsum([len(g.keys) for g in grams])[:-1])
-        automaton = Automaton(grams, counts, n_tokens, n_words, trust)
+        known = Slice(held.to_pylist()[0], order)
+        known.learn(found)
+        bounds, counts = known.bounds, known.counts
+        automaton = Automaton(known.grams, counts, n_tokens, n_words, trust)
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        words = grams[0].places
+        words = known.grams[0].places
         return pa.table({
             "id": held["ids"].combine_chunks().flatten(), "n_tokens": np.diff(bounds),
             "n_known": np.bincount(text, counts[0][words] > 0, len(bounds) - 1).astype(np.int64),
