@@ -109,7 +109,7 @@ def _sliced(rows: DataFrame) -> DataFrame:
                 "trains": packed(np.asarray(part.column(2)).astype(np.int64), whole(texts), 1),
                 "lengths": packed(np.diff(bounds), whole(texts), 2**40),
                 "words": pa.array([words.tobytes()]),
-                "text": packed(text, whole(text), len(words)),
+                "text": [pa.compress(text.astype(np.min_scalar_type(len(words))).tobytes(), "zstd", asbytes=True)],
                 "n_tokens": [len(text)],
             })
 
@@ -132,7 +132,9 @@ class Slice:
         words = np.frombuffer(row["words"], np.uint64)
         number = lambda name, most: unpacked(pa.array([row[name]]), most)[0]
         self.bounds = np.concatenate([[0], np.cumsum(number("lengths", 2**40))]).astype(np.int64)
-        self.grams = levels(words, number("text", len(words)), self.bounds, order)
+        kind = np.min_scalar_type(len(words))
+        text = np.frombuffer(pa.decompress(row["text"], int(self.bounds[-1]) * kind.itemsize, "zstd", asbytes=True), kind)
+        self.grams = levels(words, text.astype(np.int64), self.bounds, order)
         trains = np.repeat(number("trains", 1) > 0, np.diff(self.bounds))
         self.counts = [np.bincount(g.places[trains & (g.places >= 0)], minlength=len(g.keys)) for g in self.grams]
         self.elsewhere = [np.zeros(len(g.keys), bool) for g in self.grams]
