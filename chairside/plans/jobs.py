@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.functions.expressions import DEFAULT_AS_OF, SALON_STATUSES, STATUS_CHANGE_TARGETS
+from chairside.functions.expressions import SALON_STATUSES, STATUS_CHANGE_TARGETS
 from chairside.operators import analytics as A
 from chairside.operators import availability as V
 from chairside.operators import console as C
