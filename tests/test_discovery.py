@@ -1,6 +1,7 @@
 """Distance join against brute force, text search literalness, and hours edge cases."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -47,6 +48,25 @@ def test_grid_join_equals_brute_force(spark):
     assert rows_of_spark(D.salons_near(pts, salons)) == rows_of_spark(salons_near_brute_force(pts, salons))
 
 
+def exchanged(df, capsys) -> list[set[str]]:
+    """The columns of each set of rows that moves between tasks."""
+    df.explain("formatted")
+    found = re.findall(r"\) (?:Broadcast)?Exchange\s*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert found
+    return [set(re.findall(r"(\w+)#", columns)) for columns in found]
+
+
+def test_pairs_of_points_and_salons_stay_in_their_task(spark, capsys):
+    pts = spark.createDataFrame([(1, 10.45, 20.2, 50.0)], POINTS)
+    assert not any("distance_km" in columns for columns in exchanged(D.salons_near(pts, _salons(spark)), capsys))
+
+
+def test_many_equal_points_each_get_their_salons(spark):
+    pts = spark.range(2500).selectExpr("id as seq", "10.45D as lat", "20.2D as lng", "if(id % 2 = 0, 50D, 20000D) as radius_km")
+    salons = _salons(spark)
+    assert rows_of_spark(D.salons_near(pts, salons)) == rows_of_spark(salons_near_brute_force(pts, salons))
+
+
 def test_text_search_is_literal_and_ignores_case(spark):
     s = _salons(spark)
     assert {r.salon_id for r in D.salon_text_search(s, "100%").collect()} == {1}
