@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from chairside.functions.expressions import haversine_km
 from chairside.operators import discovery as D
+from chairside.sources import requests as R
 from chairside.sources.schemas import SALON_HOURS, SALONS
 from oracle import rows_of_spark
 
@@ -67,6 +68,18 @@ def test_many_equal_points_each_get_their_salons(spark):
     assert rows_of_spark(D.salons_near(pts, salons)) == rows_of_spark(salons_near_brute_force(pts, salons))
 
 
+def test_found_salons_stay_in_their_task(spark, capsys):
+    path = "/api/salons?search=&category=&sort=nearest"
+    searches = R.salon_searches(R.request_log(spark.createDataFrame(
+        [(1, T0, "a", "GET", path, None, None), (2, T0, "a", "GET", f"{path}&lat=10.5&lng=20.2", None, None)],
+        "seq long, requested_at timestamp, client string, method string, path string, actor_id long, body string",
+    )))
+    reviews = spark.createDataFrame([(1, 1, 5)], "id long, salon_id long, rating int")
+    found = D.salon_search_log(searches, _salons(spark), reviews)
+    assert {r.seq: r.salon_ids for r in found.collect()} == {1: [1, 5, 2, 3], 2: [1]}
+    assert not any({"query", "salon_id"} <= columns or {"seq", "salon_id"} <= columns for columns in exchanged(found, capsys))
+
+
 def test_text_search_is_literal_and_ignores_case(spark):
     s = _salons(spark)
     assert {r.salon_id for r in D.salon_text_search(s, "100%").collect()} == {1}
