@@ -1,7 +1,6 @@
 """Distance join against brute force, text search literalness, and hours edge cases."""
 
 import datetime as dt
-import re
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +11,7 @@ from chairside.functions.expressions import haversine_km
 from chairside.operators import discovery as D
 from chairside.sources import requests as R
 from chairside.sources.schemas import SALON_HOURS, SALONS
-from oracle import rows_of_spark
+from oracle import exchanged, rows_of_spark
 
 T0 = dt.datetime(2024, 1, 1)
 POINTS = StructType([StructField("seq", LongType()), StructField("lat", DoubleType()), StructField("lng", DoubleType()),
@@ -49,14 +48,6 @@ def test_grid_join_equals_brute_force(spark):
     assert rows_of_spark(D.salons_near(pts, salons)) == rows_of_spark(salons_near_brute_force(pts, salons))
 
 
-def exchanged(df, capsys) -> list[set[str]]:
-    """The columns of each set of rows that moves between tasks."""
-    df.explain("formatted")
-    found = re.findall(r"\) (?:Broadcast)?Exchange\s*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
-    assert found
-    return [set(re.findall(r"(\w+)#", columns)) for columns in found]
-
-
 def test_pairs_of_points_and_salons_stay_in_their_task(spark, capsys):
     pts = spark.createDataFrame([(1, 10.45, 20.2, 50.0)], POINTS)
     assert not any("distance_km" in columns for columns in exchanged(D.salons_near(pts, _salons(spark)), capsys))

@@ -9,8 +9,10 @@ from decimal import Decimal, InvalidOperation
 import pandas as pd
 import pytest
 
+from chairside.operators.insights import salon_recommendations
 from chairside.plans import jobs
 from conftest import sf_dir
+from oracle import exchanged
 
 
 def _rows(name):
@@ -129,3 +131,20 @@ def test_rebooking_offers(spark, decided):
     got = {r.seq: tuple(r)[1:] for r in jobs.rebooking_offers(spark, sf_dir()).collect()}
     assert got == want
     assert any(offer[0] is not None for offer in got.values())
+
+
+def test_recommendations_over_many_salons(spark, capsys):
+    known = {c: {1 + c * k * k % 300 for k in range(1, 3 + c % 7)} for c in range(1, 80)} | {90: {300}, 91: {300}, 92: {7}}
+    bookings = spark.createDataFrame([(c, s, "completed") for c, salons in known.items() for s in salons], "customer_id long, salon_id long, status string")
+    salons = spark.range(1, 301).selectExpr("id", "if(id % 11 = 0, 'pending', 'approved') as status")
+    want = []
+    for who, mine in known.items():
+        score = defaultdict(int)
+        for other in known.values():
+            for s in other - mine:
+                score[s] += len(mine & other) * (s % 11 > 0)
+        best = sorted((-n, s) for s, n in score.items() if n)[:10]
+        want += [(who, rank, s, -n) for rank, (n, s) in enumerate(best, 1)]
+    got = salon_recommendations(bookings, salons)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    assert not any({"known", "salon_id"} <= columns for columns in exchanged(got, capsys))
