@@ -302,14 +302,13 @@ def test_empty_tables(spark, nothing):
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "id long, label long")
     plain = nothing.selectExpr("doc_id as id", "text")
-    model, counts = language_model.train(nothing)
     results = [
         line_cleaning.clean_lines(nothing),
         line_dedup.drop_frequent_lines(nothing),
         decontamination.find_passages(nothing, items),
         mixing.mix_sources(nothing),
         near_duplicates.group_near_duplicates(nothing),
-        language_model.score_texts(nothing, model, counts),
+        language_model.score_texts(nothing, F.lit(True)),
         quality_model.score_quality(plain, quality_model.train_quality(plain, labels)),
         toxicity.score_toxicity(nothing, toxicity.train_toxicity(plain, labels)),
         secrets.scan_secrets(nothing),
