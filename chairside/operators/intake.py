admit_bookings_stream: read each micro-batch and decide each group once

Symptom: every micro-batch of the booking log was read and parsed twice, and its groups of requests were decided again for the coupon counts.
Evidence: with 0.15 million logged requests, 8 micro-batches read 2,610,049 rows in all and shuffled 10 MB; with 1.5 million, the run ended above 1500 MB of driver memory.
Fix: save a micro-batch's requests before use, read stored bookings and earlier decisions only for its days and sequence numbers, save the last decisions of groups that hold scarce coupons, and skip the coupon count if no code can run out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2342 -> 1331 s, shuffle 1.08 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.56 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 775 -> 671 MB; at 6 GB of input CPU 5368 -> 3613 s, shuffle 11.36 -> 8.34 GB, spill 0.00 -> 0.00 GB, read 15.55 -> 12.72 GB, longest task 62 -> 46 s, peak JVM execution memory of a task 2684 -> 2684 MB; with hot keys, at 1 GB of input CPU 1639 -> 1403 s, shuffle 0.99 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.41 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 751 -> 671 MB.

@@ -240,29 +240,28 @@ def _fold(checks: DataFrame, cutoffs: dict[str, int]) -> DataFrame:
         cut = F.create_map(*[x for k, v in cutoffs.items() for x in (F.lit(k), F.lit(v))])
         elig = elig & ~F.coalesce(F.col("seq") >= F.try_element_at(cut, F.col("code")), F.lit(False))
     rows = checks.filter(F.col("early_reason").isNull()).withColumn("elig", elig)
-    staffed = rows.filter(F.col("resolved_staff").isNotNull())
-    groups = staffed.groupBy("resolved_staff", "booking_date").agg(
+    # a request without a staff member clashes with none, so it is a group of its own
+    alone = F.when(F.col("resolved_staff").isNull(), F.col("seq"))
+    groups = rows.groupBy("resolved_staff", "booking_date", alone.alias("alone")).agg(
         F.array_sort(F.collect_list(F.struct(
             F.col("seq"), F.col("start_min").alias("s"), F.col("end_min").alias("e"), F.col("elig")
         ))).alias("rs")
     )
     decided = groups.withColumn("taken", F.expr(_ACCEPTED)).select(F.explode(F.expr(_DECIDED)).alias("d"))
-    decided = decided.select("d.seq", "d.ov", (F.col("d.elig") & ~F.col("d.ov")).alias("ok"))
-    unstaffed = rows.filter(F.col("resolved_staff").isNull()).select("seq", F.lit(False).alias("ov"), F.col("elig").alias("ok"))
-    return decided.unionByName(unstaffed)
+    return decided.select("d.seq", "d.ov", (F.col("d.elig") & ~F.col("d.ov")).alias("ok"))
 
 
-def _contested_codes(checks: DataFrame) -> list[str]:
-    """Codes whose otherwise eligible requests outnumber their remaining uses; only these can bind."""
+def _scarce_codes(checks: DataFrame) -> list[str]:
+    """Codes whose otherwise eligible requests could take all their remaining uses; only these can run out."""
     demand = checks.filter(F.col("eligible") & F.col("has_code")).groupBy("code").agg(
         F.count(F.lit(1)).alias("_demand"), F.max("room").alias("_room")
     )
-    return [r["code"] for r in demand.filter(F.col("_demand") > F.col("_room")).select("code").collect()]
+    return [r["code"] for r in demand.filter(F.col("_demand") >= F.col("_room")).select("code").collect()]
 
 
-def _first_overshoot(checks: DataFrame, decided: DataFrame, contested: list[str]):
+def _first_overshoot(checks: DataFrame, decided: DataFrame, scarce: list[str]):
     """The earliest accepted request that takes some code past its cap, as (code, seq), or None."""
-    coded = checks.filter(F.col("has_code") & F.col("code").isin(*contested)).select("seq", "code", "room")
+    coded = checks.filter(F.col("has_code") & F.col("code").isin(*scarce)).select("seq", "code", "room")
     used = decided.filter("ok").join(coded, "seq")
     ranked = two_level_row_number(used, ["code"], seq_block(F.col("seq")), False, [F.col("seq").asc()], "_n")
     over = ranked.filter(F.col("_n") == F.col("room") + 1).select("code", "seq")
@@ -276,11 +275,11 @@ def admit_bookings_full(requests, salons, services, staff, staff_leaves, booking
     if checkpoint:
         checks = cut(checks)
     cutoffs: dict[str, int] = {}
-    contested = _contested_codes(checks)
-    if contested:
+    scarce = _scarce_codes(checks)
+    if scarce:
         # A group's fold depends only on the cut-offs of the codes it holds, so groups (and unstaffed
-        # requests) without a contested code are decided once; only the others are refolded.
-        touch = checks.filter(F.col("has_code") & F.col("code").isin(*contested) & F.col("early_reason").isNull())
+        # requests) without a scarce code are decided once; only the others are refolded.
+        touch = checks.filter(F.col("has_code") & F.col("code").isin(*scarce) & F.col("early_reason").isNull())
         keys = touch.filter(F.col("resolved_staff").isNotNull()).select("resolved_staff", "booking_date").distinct()
         loose = touch.filter(F.col("resolved_staff").isNull()).select("seq")
         in_groups = checks.join(keys, ["resolved_staff", "booking_date"], "left_semi")
@@ -289,19 +288,20 @@ def admit_bookings_full(requests, salons, services, staff, staff_leaves, booking
         if checkpoint:
             hot = cut(hot)
         while True:
-            hit = _first_overshoot(hot, _fold(hot, cutoffs), contested)
+            folded = _fold(hot, cutoffs)
+            if checkpoint:
+                folded = cut(folded)
+            hit = _first_overshoot(hot, folded, scarce)
             if hit is None:
                 break
             cutoffs[hit[0]] = hit[1]
-        decided = _fold(rest, {}).unionByName(_fold(hot, cutoffs))
+        uses = folded.filter("ok").join(hot.filter(F.col("has_code") & F.col("code").isin(*scarce)).select("seq", "code"), "seq")
+        spent = uses.groupBy("code").agg(F.count(F.lit(1)).alias("_used"), F.max("seq").alias("_last"))
+        d = checks.join(_fold(rest, {}).unionByName(folded), "seq", "left").join(F.broadcast(spent), "code", "left")
+        exhausted = F.col("has_code") & F.col("_used").isNotNull() & (F.col("_used") >= F.col("room")) & (F.col("seq") > F.col("_last"))
     else:
-        decided = _fold(checks, cutoffs)
-    d = checks.join(decided, "seq", "left")
-    accepted_coded = d.filter(F.col("ok") & F.col("has_code")).groupBy("code").agg(
-        F.count(F.lit(1)).alias("_used"), F.max("seq").alias("_last")
-    )
-    d = d.join(F.broadcast(accepted_coded), "code", "left")
-    exhausted = F.col("has_code") & F.col("_used").isNotNull() & (F.col("_used") >= F.col("room")) & (F.col("seq") > F.col("_last"))
+        d = checks.join(_fold(checks, cutoffs), "seq", "left")
+        exhausted = F.lit(False)
     reason = (
         F.when(F.col("early_reason").isNotNull(), F.col("early_reason"))
         .when(F.col("stored_overlap") | F.coalesce(F.col("ov"), F.lit(False)), F.lit("overlap"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chairside.operators import intake as I
 from chairside.session import checkpoint_dir
 from chairside.sources import requests as R
-from chairside.sources.files import names_in
+from chairside.sources.files import cut, names_in
 from chairside.sources.schemas import API_REQUESTS
 
 
@@ -30,14 +30,19 @@ def _decided(spark: SparkSession, work_dir: str, before: int | None = None) -> D
 def admission_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: dict[str, DataFrame], work_dir: str) -> None:
     """Decide one micro-batch of the request log."""
     earlier, tables = _decided(spark, work_dir, batch_id), dict(tables)
-    fresh = batch.dropDuplicates(["seq"])
+    # saved, since every use of a micro-batch reads its files again
+    requests = cut(R.booking_requests(R.request_log(batch.dropDuplicates(["seq"]))))
+    first, last, from_day, to_day = requests.agg(F.min("seq"), F.max("seq"), F.min("booking_date"), F.max("booking_date")).first()
+    asked_days = F.col("booking_date").between(F.lit(from_day), F.lit(to_day))
+    tables["bookings"] = tables["bookings"].filter(asked_days)
     if earlier is not None:
-        fresh = fresh.join(earlier.select("seq"), "seq", "left_anti")
+        requests = requests.join(earlier.filter(F.col("seq").between(F.lit(first), F.lit(last))).select("seq"), "seq", "left_anti")
         taken = earlier.filter("accepted")
-        slots = taken.select(F.lit(None).cast("long").alias("id"), "staff_id", "booking_date", "start_min", "end_min", F.lit("confirmed").alias("status"))
+        slots = taken.filter(asked_days).select(
+            F.lit(None).cast("long").alias("id"), "staff_id", "booking_date", "start_min", "end_min", F.lit("confirmed").alias("status")
+        )
         tables["bookings"] = tables["bookings"].select(*slots.columns).unionByName(slots)
         tables["coupons"] = I.admitted_coupon_uses(tables["coupons"], taken)
-    requests = R.booking_requests(R.request_log(fresh))
     decided = I.admit_bookings_full(requests, *[tables[t] for t in ("salons", "services", "staff", "staff_leaves", "bookings", "coupons")])
     decided.write.mode("overwrite").parquet(f"{work_dir}/decisions/batch={batch_id}")
 

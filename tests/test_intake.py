@@ -68,6 +68,19 @@ def test_null_cap_is_always_used_up_and_inactive_service_rejected(spark):
     assert got[4].accepted and got[4].end_min == 1470
 
 
+def test_a_code_with_just_enough_uses_is_used_up_for_later_requests(spark):
+    # the last request names an unknown staff member, but its code is found to be used up first
+    got = _decide(spark, [_body("10:00", "ONCE"), _body("12:00"), _body("14:00", "ONCE").replace('"staff_id": 7', '"staff_id": 8')])
+    assert [got[i].reason for i in (1, 2, 3)] == [None, None, "coupon"]
+
+
+def test_requests_without_staff_never_clash(spark):
+    salons, services, staff, *others = _salon_tables(spark)
+    bodies = [_body("10:00", code).replace('"staff_id": 7, ', "") for code in (None, "ONCE", "ONCE")]
+    out = I.admit_bookings(R.booking_requests(_log(spark, bodies)), salons, services, staff.limit(0), *others)
+    assert [(r.reason, r.staff_id) for r in out.orderBy("seq").collect()] == [(None, None), (None, None), ("coupon", None)]
+
+
 def test_whole_log_equals_serial_model(spark, tables):
     reqs = R.booking_requests(R.request_log(tables.api_requests))
     out = I.admit_bookings(reqs, tables.salons, tables.services, tables.staff, tables.staff_leaves, tables.bookings, tables.coupons)

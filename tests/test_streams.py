@@ -59,3 +59,25 @@ def test_admission_stream_equals_the_batch_job(spark, log, tmp_path):
     _in_parts(log, f"{tmp_path}/log", lambda: A.run_admission_stream(spark, f"{tmp_path}/log", tables, f"{tmp_path}/work"))
     want = I.admit_bookings(R.booking_requests(R.request_log(log)), *tables.values())
     assert sorted(A.admission_output(spark, f"{tmp_path}/work").collect()) == sorted(want.collect())
+
+
+def test_admission_reads_a_micro_batch_once_and_decides_repeated_rows_once(spark, tmp_path):
+    t = Tables(spark, sf_dir("sf0.001"))
+    tables = {n: t[n] for n in ("salons", "services", "staff", "staff_leaves", "bookings", "coupons")}
+    # made-up requests: some without a date or a body, and seq 2 and 3 again in the second batch
+    body = '{"salon_id": 1, "booking_date": "2024-12-20", "start_time": "%s", "service_ids": [1]}'
+    bodies = [body % "10:00", body % "10:00", '{"salon_id": 1}', None, body % "12:00", body % "12:00"]
+    rows = [(seq, T0, "10.0.0.9", "POST", "/api/bookings", 1, b) for seq, b in enumerate(bodies, 1)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    for k, part in enumerate([rows[:3], rows[1:]]):
+        batch = spark.createDataFrame(part, API_REQUESTS).mapInPandas(counted, API_REQUESTS)
+        A.admission_batch(spark, batch, k, tables, str(tmp_path))
+    assert read.value == 3 + 5
+    want = I.admit_bookings(R.booking_requests(R.request_log(spark.createDataFrame(rows, API_REQUESTS))), *tables.values())
+    assert sorted(A.admission_output(spark, str(tmp_path)).collect(), key=str) == sorted(want.collect(), key=str)
