@@ -37,20 +37,24 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     """
     words = texts.spans(WHITESPACE)
     keys = words.fingerprints()
-    grams, at = windows(keys, words.of, size)
-    text = words.text_index()[at]
     n_words = np.diff(words.of)
-    for n in range(1, size):
-        short = np.flatnonzero(n_words == n)
-        if len(short):
-            whole = np.full(len(short), np.uint64(n))
-            for k in range(n):
-                whole = mix(whole + keys[words.of[short] + k])
-            grams, text = np.concatenate([grams, whole]), np.concatenate([text, short])
-    order = np.lexsort((grams, text))
-    grams, text = grams[order], text[order]
-    first = np.concatenate([[True], (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])])[: len(grams)]
-    return grams[first], np.searchsorted(text[first], np.arange(len(texts) + 1))
+    n = np.where(n_words < size, np.minimum(n_words, 1), n_words - size + 1)
+    of = np.concatenate([[0], np.cumsum(n)])
+    grams = np.empty(of[-1], np.uint64)
+    grams[np.repeat(n_words >= size, n)] = windows(keys, words.of, size)[0]
+    for k in range(1, size):
+        short = np.flatnonzero(n_words == k)
+        whole = np.full(len(short), np.uint64(k))
+        for i in range(k):
+            whole = mix(whole + keys[words.of[short] + i])
+        grams[of[short]] = whole
+    # a text's shingles are together already, so each text is sorted on its own, not all by text and value
+    for start, end in zip(of[:-1].tolist(), of[1:].tolist(), strict=True):
+        grams[start:end].sort()
+    first = np.ones(len(grams), bool)
+    first[1:] = grams[1:] != grams[:-1]
+    first[of[:-1][n > 0]] = True
+    return grams[first], np.concatenate([[0], np.cumsum(first)])[of]
 
 
 def _set_keys(grams: np.ndarray, of: np.ndarray) -> np.ndarray:

@@ -8,12 +8,14 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chairside.llm import decontamination, language_model, line_cleaning, line_dedup, mixing, near_duplicates, quality_model, secrets, toxicity, warc
 from chairside.llm.components import connected_components
 from chairside.llm.storage import new_folder
+from chairside.llm.text import Texts
 from chairside.llm.text import slices as text_slices
 
 from corpus import SCHEMA, lower, rows, words
@@ -150,6 +152,16 @@ def test_mix_meets_targets_and_repeats_itself(docs):
     assert {r.doc_id: r.n for r in written.collect()} == {i: r.taken for i, r in got.items() if r.taken}
 
 
+def test_shingle_sets_hold_each_text_s_distinct_shingles():
+    texts = [None, "a b c d e a b c d e", "a b c d e", "", "A b", "a b", " \n", "x", "a b c d e f", "a a a a a a a"]
+    grams, of = near_duplicates.shingle_sets(Texts.of(pa.array(texts)), 5)
+    got = [grams[a:b].tolist() for a, b in zip(of[:-1], of[1:])]
+    assert [len(x) for x in got] == [0, 5, 1, 0, 1, 1, 0, 1, 2, 1]
+    assert all(x == sorted(set(x)) for x in got)
+    assert got[4] == got[5] and got[2][0] in got[1] and got[2][0] in got[8]
+    assert [len(x) for x in near_duplicates.shingle_sets(Texts.of(pa.array([], pa.string())), 5)] == [0, 1]
+
+
 def test_near_duplicate_groups_match_all_pairs(docs, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE", 4)
     sets = {}
