slot_search_answers: deal free slots out by request before grouping them

Symptom: with little memory, answering 0.22 million slot searches spilled 180 MB to disk.
Evidence: the stage that joins requests with staff, leave and bookings also grouped slots by request, though a request's slots lie in many tasks; a task held 242 MB there, and each row carried its whole list of starts.
Fix: send requests through the joins with their first and last start, keep only available slots, and deal them out by request once, so that both groupings happen in the same place.
Effect: at 1 GB of input CPU 1286 -> 1114 s, shuffle 2.16 -> 1.22 GB, spill 0.09 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 898 -> 727 MB; at 6 GB of input CPU 6025 -> 4073 s, shuffle 16.28 -> 7.79 GB, spill 7.03 -> 0.00 GB, read 4.69 -> 4.69 GB, longest task 135 -> 65 s, peak JVM execution memory of a task 2186 -> 886 MB; with hot keys, at 1 GB of input CPU 1075 -> 708 s, shuffle 1.45 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 528 -> 690 MB.

@@ -7,7 +7,7 @@ then free, on leave, or busy with an overlapping non-cancelled booking.
 
 Busy intervals are gathered per (staff, date), so the overlap test is an
 ``exists`` over one staff member's day, never a pairwise join of requests with
-bookings. Starts stay in one list per request until each is decided.
+bookings. A request goes through the joins with its first and last start only.
 """
 
 from __future__ import annotations
@@ -87,7 +87,9 @@ def slot_availability(
     bookings: DataFrame,
 ) -> DataFrame:
     """Per open start and staff member: available, or not with reason 'on_leave' (leave) or NULL (busy)."""
-    asked = slot_starts(slot_requests, services, salons, salon_hours).filter("not closed").withColumnRenamed("staff_id", "wanted")
+    asked = slot_starts(slot_requests, services, salons, salon_hours).filter("not closed").select(
+        "seq", "salon_id", "date", F.col("staff_id").alias("wanted"), "minutes", F.array_min("starts").alias("first"), F.array_max("starts").alias("last")
+    )
     active = staff.filter(F.col("is_active")).select(F.col("id").alias("staff_id"), "salon_id")
     team = asked.join(active, "salon_id").filter(F.col("wanted").isNull() | (F.col("wanted") == F.col("staff_id")))
     leave = leave_days(staff_leaves).withColumn("_leave", F.lit(True))
@@ -98,7 +100,8 @@ def slot_availability(
         clash = F.exists("busy", lambda iv: (iv["s"] < start + F.col("minutes")) & (iv["e"] > start))
         return F.struct(start.alias("start_min"), (~on_leave & ~F.coalesce(clash, F.lit(False))).alias("available"))
 
-    slots = days.select("seq", "staff_id", F.explode(F.transform("starts", decided)).alias("slot"), F.when(on_leave, F.lit("on_leave")).alias("reason"))
+    starts = F.sequence("first", "last", F.lit(SLOT_STEP))
+    slots = days.select("seq", "staff_id", F.explode(F.transform(starts, decided)).alias("slot"), F.when(on_leave, F.lit("on_leave")).alias("reason"))
     return slots.select("seq", "slot.start_min", "staff_id", "slot.available", "reason")
 
 
@@ -115,7 +118,10 @@ def slot_search_answers(slot_requests: DataFrame, salons: DataFrame, grid: DataF
 
     ``closed`` is NULL when the salon isn't an approved one or the date isn't a date.
     """
-    free = slot_summary(availability).filter("any_free").groupBy("seq").agg(
+    # A request's slots come from many tasks, so grouping them there would only fill memory. Dealt out by request, they
+    # are grouped by start and then into lists without being moved again.
+    slots = availability.filter("available").repartition("seq")
+    free = slot_summary(slots).groupBy("seq").agg(
         F.sort_array(F.collect_list(F.struct("start_min", F.col("first_free_staff").alias("staff_id")))).alias("free")
     )
     shut = grid.filter("closed").select("seq", F.lit(True).alias("_shut"))

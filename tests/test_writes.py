@@ -1,13 +1,16 @@
 """Jobs that change tables, read back from what they wrote, and log searches against plain loops."""
 
+import datetime as dt
 import json
 import math
+import re
 from urllib.parse import parse_qs
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from chairside.operators import availability
 from chairside.plans import jobs
 from chairside.sources.export import current_table, reload_tables
 from conftest import sf_dir
@@ -119,6 +122,18 @@ def test_slot_answers_agree_with_availability(spark):
     assert all(not r.free for r in answers if r.closed or r.closed is None)
 
 
+def test_slot_answers_group_slots_without_moving_them_again(spark):
+    schema = "seq long, start_min int, staff_id long, available boolean, reason string"
+    slots = spark.createDataFrame([(1, 600, 8, True, None), (1, 600, 7, False, None), (1, 540, 9, True, None), (2, 600, 7, False, "on_leave")], schema)
+    requests = spark.createDataFrame([(k, 5, dt.date(2024, 12, 20), None) for k in (1, 2, 3)], "seq long, salon_id long, date date, staff_id long")
+    salons, grid = spark.createDataFrame([(5, "approved")], "id long, status string"), spark.createDataFrame([(3, True)], "seq long, closed boolean")
+    answers = availability.slot_search_answers(requests, salons, grid, slots)
+    got = {r.seq: (r.closed, [tuple(x) for x in r.free]) for r in answers.collect()}
+    assert got == {1: (False, [(540, 9), (600, 8)]), 2: (False, []), 3: (True, [])}
+    plan = answers._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "REPARTITION_BY_COL" in plan and not re.search(r"hashpartitioning\(seq#\w+, start_min", plan)
+
+
 def test_failed_reload_leaves_readers_on_the_old_set(spark, tmp_path):
     root = f"{tmp_path}/tables"
     reload_tables(spark, {"a": spark.range(3), "b": spark.range(4)}, root)
